@@ -27,8 +27,8 @@ def judge_columns(http_status: Column, body: Column) -> dict[str, Column]:
     parsed = F.from_json(body, _BODY_SCHEMA)
     is_object = F.coalesce(F.ltrim(body).startswith("{"), F.lit(False))
     status = parsed.getField("status")
-    lat = F.try_cast(parsed.getField("latitude"), "double")
-    lon = F.try_cast(parsed.getField("longitude"), "double")
+    lat = parsed.getField("latitude").try_cast("double")
+    lon = parsed.getField("longitude").try_cast("double")
     position_ok = F.coalesce(is_finite(lat) & is_finite(lon), F.lit(False))
     error = (F.when(http_status >= 400, F.concat(F.lit("http status "), http_status.cast("string")))
              .when(~is_object | status.isNull(), F.lit("invalid json"))

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from . import storage
 from .functions.bbox import LONDON, BoundingBox
 from .functions.bng import reproject
-from .operators.converters import ArithmeticConverter, GridConverter, build_converter
-from .plans import audits, enrichment, usage
+from .operators.converters import ArithmeticConverter, GridConverter, build_converter, plugged_converter
+from .operators.remote_lookup import (HttpLookupConverter, RecordedLookupConverter, ReplaySession,
+                                      keys_with_recorded_answers)
+from .plans import audits, enrichment, feed, lookup, refresh, usage
+from .streaming import feed_stream
 from .sources.tables import TableSet
 
 
@@ -253,3 +256,125 @@ def enrich_then_report(spark: SparkSession, folder: str) -> DataFrame:
     enriched = spark.read.parquet(result.output_path)
     export = usage.generate_report(t.groups, t.devices, enriched, storage.join(run, "report"))
     return spark.read.parquet(export.rows_path).orderBy("group_name", "group_id")
+
+
+# ---------------------------------------------------------------- remote lookup
+
+def lookup_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolve pending coordinates from the recorded service answers; rejects are written too."""
+    t = _tables(spark, folder)
+    run = storage.new_run_dir(spark, "lookup")
+    lookup.lookup_rejects(t.captures, t.lookup_responses).write.parquet(storage.join(run, "rejects"))
+    return lookup.lookup_outcomes(t.captures, t.lookup_responses)
+
+
+def enrich_via_lookup_service(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    _, result = _enrich(spark, t.captures, RecordedLookupConverter(t.lookup_responses), "enrich-lookup")
+    return spark.read.parquet(result.output_path)
+
+
+def enrich_lookup_retry_rounds(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    run = storage.new_run_dir(spark, "lookup-rounds")
+    result = lookup.lookup_retry_rounds(t.captures, t.lookup_responses, storage.join(run, "work"),
+                                        storage.join(run, "enriched"))
+    return spark.read.parquet(result.coordinates_path)
+
+
+def remote_lookup_live(spark: SparkSession, folder: str) -> DataFrame:
+    """The live HTTP client, answered by a session that replays the recorded service answers."""
+    t = _tables(spark, folder)
+    keys = keys_with_recorded_answers(lookup.pending_lookup_keys(t.captures), t.lookup_responses, 3)
+    client = HttpLookupConverter("replay://recorded", max_retries=3, pause_s=0.0,
+                                 sleep=lambda s: None, session_for_batch=ReplaySession.from_batch,
+                                 concurrency=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    run = storage.new_run_dir(spark, "remote-lookup")
+    client.lookup(keys).write.parquet(storage.join(run, "outcomes"))
+    return spark.read.parquet(storage.join(run, "outcomes"))
+
+
+def enrich_with_plugged_converter(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrich through the plug-in path: pyproj when installed, else a user-style function."""
+    _, result = _enrich(spark, _tables(spark, folder).captures, plugged_converter(), "enrich-plugged")
+    return spark.read.parquet(result.output_path)
+
+
+# ---------------------------------------------------------------- upload feed
+
+def dedup_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.first_deliveries(_tables(spark, folder).uploads)
+
+
+def late_uploads(spark: SparkSession, folder: str, lateness_s: float = 3600.0) -> DataFrame:
+    return feed.late_uploads(_tables(spark, folder).uploads, lateness_s)
+
+
+def upload_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.upload_delay_quantiles(_tables(spark, folder).uploads)
+
+
+def device_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.device_daily_activity(_tables(spark, folder).uploads)
+
+
+def hourly_box_activity(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return feed.hourly_box_activity(t.uploads, t.devices, t.groups)
+
+
+def redelivered_captures(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return feed.redelivered_captures(t.uploads, t.captures)
+
+
+def merge_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Conflicting deliveries of stored captures; also written to a quarantine table."""
+    t = _tables(spark, folder)
+    run = storage.new_run_dir(spark, "conflicts")
+    path = storage.join(run, "quarantine")
+    feed.merge_conflicts(t.captures, t.uploads).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def merge_uploads_into_captures(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    run = storage.new_run_dir(spark, "merge")
+    result = feed.merge_uploads(t.captures, t.uploads, storage.join(run, "merged"))
+    return spark.read.parquet(result.output_path)
+
+
+def scheduled_refresh(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    t = _tables(spark, folder)
+    run = storage.new_run_dir(spark, "refresh")
+    result = refresh.scheduled_refresh(t.groups, t.devices, t.captures, t.uploads, run, strict=strict)
+    return spark.read.parquet(result.export.rows_path).orderBy("group_name", "group_id")
+
+
+# ---------------------------------------------------------------- streaming
+
+def stream_merge_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    run = storage.new_run_dir(spark, "stream-merge")
+    q = feed_stream.stream_merge_uploads(spark, t.path("uploads"), t.captures, storage.join(run, "out"),
+                                         storage.join(run, "checkpoint"))
+    q.awaitTermination()
+    return feed_stream.merged_captures(spark, t.captures, storage.join(run, "out"))
+
+
+def stream_enrich_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    run = storage.new_run_dir(spark, "stream-enrich")
+    q = feed_stream.stream_enrich_uploads(spark, t.path("uploads"), storage.join(run, "out"),
+                                          storage.join(run, "checkpoint"))
+    q.awaitTermination()
+    return feed_stream.enriched_uploads(spark, storage.join(run, "out"))
+
+
+def stream_hourly_box_activity(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    run = storage.new_run_dir(spark, "stream-hourly")
+    q = feed_stream.stream_hourly_box_activity(spark, t.path("uploads"), t.devices, t.groups,
+                                               storage.join(run, "out"), storage.join(run, "checkpoint"))
+    q.awaitTermination()
+    return feed_stream.hourly_activity(spark, storage.join(run, "out"))

@@ -91,8 +91,8 @@ def _whole_metres(c: Column, source_type: T.DataType) -> Column:
     if isinstance(source_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         return c.cast("bigint")
     # Fractional, decimal or text sources: parse as double, then truncate toward zero.
-    as_double = F.try_cast(c, "double") if isinstance(source_type, T.StringType) else c.cast("double")
-    return F.when(F.isnan(as_double), F.lit(None)).otherwise(F.try_cast(as_double, "bigint"))
+    as_double = c.try_cast("double") if isinstance(source_type, T.StringType) else c.cast("double")
+    return F.when(F.isnan(as_double), F.lit(None)).otherwise(as_double.try_cast("bigint"))
 
 
 def conform(df: DataFrame, schema: T.StructType, *, optional: tuple[str, ...] = (),
