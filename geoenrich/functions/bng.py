@@ -84,13 +84,16 @@ def _lit(x: float) -> Column:
 
 def reproject(df: DataFrame, easting: str = "easting", northing: str = "northing",
               latitude: str = "latitude", longitude: str = "longitude",
-              finite: str | None = None) -> DataFrame:
+              finite: str | None = None, datum: str = "WGS84") -> DataFrame:
     """Add WGS84 ``latitude``/``longitude`` columns converted from grid ``easting``/``northing``.
 
     Null coordinates give null positions; absurd ones give NaN (there is no range check). With
     ``finite`` set, also add a boolean that is true when both results are finite numbers, and
     null the positions that are not. Existing ``latitude``/``longitude`` columns are replaced.
+    ``datum="OSGB36"`` stops before the datum shift and returns OSGB36 latitude and longitude.
     """
+    if datum not in ("WGS84", "OSGB36"):
+        raise ValueError(f"datum must be WGS84 or OSGB36, not {datum!r}")
     p = "__bng_"
     c = K
     E = F.col(easting).cast("double")
@@ -126,6 +129,8 @@ def reproject(df: DataFrame, easting: str = "easting", northing: str = "northing
         + _lit(c["d3"]) * F.sin(6 * chi),
     )
     phi, lam = col("phi"), col("lam")
+    if datum == "OSGB36":
+        return _finish(df, staged, F.degrees(phi), F.degrees(lam), latitude, longitude, finite)
     staged = staged.withColumn(p + "nu", _lit(c["a"]) / F.sqrt(1 - _lit(c["e2"]) * F.pow(F.sin(phi), 2)))
     nu = col("nu")
     staged = staged.withColumns({
@@ -148,6 +153,12 @@ def reproject(df: DataFrame, easting: str = "easting", northing: str = "northing
     lat = F.degrees(F.atan2(Z + _lit(c["ep2"] * c["bw"]) * F.pow(F.sin(th), 3),
                             pp - _lit(c["ew2"] * c["aw"]) * F.pow(F.cos(th), 3)))
     lon = F.degrees(F.atan2(Y, X))
+    return _finish(df, staged, lat, lon, latitude, longitude, finite)
+
+
+def _finish(df: DataFrame, staged: DataFrame, lat: Column, lon: Column, latitude: str, longitude: str,
+            finite: str | None) -> DataFrame:
+    """Project the results through the generator barrier and drop the working columns."""
     keep = [F.col(f"`{name}`") for name in df.columns if name not in (latitude, longitude)]
     fields = [lat.alias(latitude), lon.alias(longitude)]
     out = staged.select(*keep, F.inline(F.array(F.struct(*fields))))

@@ -15,7 +15,7 @@ from . import storage
 from .functions.bbox import LONDON, BoundingBox
 from .functions.bng import reproject
 from .operators.converters import ArithmeticConverter, GridConverter, build_converter, plugged_converter
-from .operators.remote_lookup import (HttpLookupConverter, RecordedLookupConverter, ReplaySession,
+from .operators.remote_lookup import (LOOKUP_SCHEMA, HttpLookupConverter, RecordedLookupConverter, ReplaySession,
                                       keys_with_recorded_answers)
 from .plans import audits, enrichment, feed, lookup, refresh, usage
 from .streaming import feed_stream
@@ -88,7 +88,7 @@ def area_usage_report(spark: SparkSession, folder: str, box: BoundingBox = LONDO
     t = _tables(spark, folder)
     out = storage.new_run_dir(spark, "report")
     result = usage.generate_report(t.groups, t.devices, t.captures, out, box=box, strict=strict)
-    return spark.read.parquet(result.rows_path).orderBy("group_name", "group_id")
+    return usage.read_report_rows(spark, result.rows_path)
 
 
 def area_usage_report_box(spark: SparkSession, folder: str, north: float = LONDON.north,
@@ -212,7 +212,7 @@ def _enrich(spark: SparkSession, captures: DataFrame, converter, label: str, **k
 
 def enrich_captures(spark: SparkSession, folder: str) -> DataFrame:
     _, result = _enrich(spark, _tables(spark, folder).captures, GridConverter(), "enrich")
-    return spark.read.parquet(result.output_path)
+    return enrichment.read_enriched(spark, result.output_path)
 
 
 def enrich_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,7 +223,7 @@ def enrich_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_second_run(spark: SparkSession, folder: str) -> DataFrame:
     """Enrich, then enrich the output again; returns the second run's counts."""
     _, first = _enrich(spark, _tables(spark, folder).captures, GridConverter(), "enrich")
-    _, second = _enrich(spark, spark.read.parquet(first.output_path), GridConverter(), "enrich-again")
+    _, second = _enrich(spark, enrichment.read_enriched(spark, first.output_path), GridConverter(), "enrich-again")
     return enrichment.metrics_frame(spark, second)
 
 
@@ -236,12 +236,12 @@ def enrich_resume_after_stop(spark: SparkSession, folder: str, batches: int = 4,
     stopped = enrichment.run_enrichment(captures, GridConverter(), max_batches=stop_after, **kwargs)
     assert not stopped.finished or stop_after >= batches
     result = enrichment.run_enrichment(captures, GridConverter(), **kwargs)
-    return spark.read.parquet(result.output_path)
+    return enrichment.read_enriched(spark, result.output_path)
 
 
 def enrich_with_test_converter(spark: SparkSession, folder: str) -> DataFrame:
     _, result = _enrich(spark, _tables(spark, folder).captures, build_converter("arithmetic"), "enrich-test")
-    return spark.read.parquet(result.output_path)
+    return enrichment.read_enriched(spark, result.output_path)
 
 
 def enrich_test_converter_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,9 +253,9 @@ def enrich_then_report(spark: SparkSession, folder: str) -> DataFrame:
     """Enrich pending captures, then export the London usage report from the result."""
     t = _tables(spark, folder)
     run, result = _enrich(spark, t.captures, GridConverter(), "enrich-report")
-    enriched = spark.read.parquet(result.output_path)
+    enriched = enrichment.read_enriched(spark, result.output_path)
     export = usage.generate_report(t.groups, t.devices, enriched, storage.join(run, "report"))
-    return spark.read.parquet(export.rows_path).orderBy("group_name", "group_id")
+    return usage.read_report_rows(spark, export.rows_path)
 
 
 # ---------------------------------------------------------------- remote lookup
@@ -271,7 +271,7 @@ def lookup_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_via_lookup_service(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     _, result = _enrich(spark, t.captures, RecordedLookupConverter(t.lookup_responses), "enrich-lookup")
-    return spark.read.parquet(result.output_path)
+    return enrichment.read_enriched(spark, result.output_path)
 
 
 def enrich_lookup_retry_rounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,7 +279,7 @@ def enrich_lookup_retry_rounds(spark: SparkSession, folder: str) -> DataFrame:
     run = storage.new_run_dir(spark, "lookup-rounds")
     result = lookup.lookup_retry_rounds(t.captures, t.lookup_responses, storage.join(run, "work"),
                                         storage.join(run, "enriched"))
-    return spark.read.parquet(result.coordinates_path)
+    return spark.read.schema(lookup.ROUNDS_SCHEMA).parquet(result.coordinates_path)
 
 
 def remote_lookup_live(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,13 +291,13 @@ def remote_lookup_live(spark: SparkSession, folder: str) -> DataFrame:
                                  concurrency=int(spark.conf.get("spark.sql.shuffle.partitions")))
     run = storage.new_run_dir(spark, "remote-lookup")
     client.lookup(keys).write.parquet(storage.join(run, "outcomes"))
-    return spark.read.parquet(storage.join(run, "outcomes"))
+    return spark.read.schema(LOOKUP_SCHEMA).parquet(storage.join(run, "outcomes"))
 
 
 def enrich_with_plugged_converter(spark: SparkSession, folder: str) -> DataFrame:
     """Enrich through the plug-in path: pyproj when installed, else a user-style function."""
     _, result = _enrich(spark, _tables(spark, folder).captures, plugged_converter(), "enrich-plugged")
-    return spark.read.parquet(result.output_path)
+    return enrichment.read_enriched(spark, result.output_path)
 
 
 # ---------------------------------------------------------------- upload feed
@@ -334,21 +334,21 @@ def merge_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     run = storage.new_run_dir(spark, "conflicts")
     path = storage.join(run, "quarantine")
     feed.merge_conflicts(t.captures, t.uploads).write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema("capture_id bigint, received_at timestamp, which_differ string").parquet(path)
 
 
 def merge_uploads_into_captures(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     run = storage.new_run_dir(spark, "merge")
     result = feed.merge_uploads(t.captures, t.uploads, storage.join(run, "merged"))
-    return spark.read.parquet(result.output_path)
+    return enrichment.read_enriched(spark, result.output_path)
 
 
 def scheduled_refresh(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     t = _tables(spark, folder)
     run = storage.new_run_dir(spark, "refresh")
     result = refresh.scheduled_refresh(t.groups, t.devices, t.captures, t.uploads, run, strict=strict)
-    return spark.read.parquet(result.export.rows_path).orderBy("group_name", "group_id")
+    return usage.read_report_rows(spark, result.export.rows_path)
 
 
 # ---------------------------------------------------------------- streaming

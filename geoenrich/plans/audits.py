@@ -44,7 +44,9 @@ def quarantine_captures(captures: DataFrame, quarantine_path: str, clean_path: s
     tagged.where(F.col("issues").isNotNull()).write.parquet(quarantine_path)
     tagged.where(F.col("issues").isNull()).drop("issues").write.parquet(clean_path)
     spark = captures.sparkSession
-    return spark.read.parquet(quarantine_path).count(), spark.read.parquet(clean_path).count()
+    flagged = spark.read.schema(tagged.schema).parquet(quarantine_path).count()
+    clean = spark.read.schema(captures.schema).parquet(clean_path).count()
+    return flagged, clean
 
 
 def orphan_captures(captures: DataFrame, devices: DataFrame, groups: DataFrame) -> DataFrame:

@@ -38,6 +38,13 @@ log = logging.getLogger(__name__)
 
 KEY = ["easting", "northing"]
 
+# Schemas of the stored work list and conversions, so empty outputs read back too.
+KEYS_SCHEMA = "easting bigint, northing bigint, pending_rows bigint, batch int"
+CONVERSIONS_SCHEMA = ("easting bigint, northing bigint, latitude double, longitude double, error string, "
+                      "pending_rows bigint")
+ENRICHED_SCHEMA = ("id bigint, device_id bigint, easting bigint, northing bigint, latitude double, "
+                   "longitude double")
+
 
 def is_pending() -> Column:
     """A row still needs a position while either position column is null (NaN is not null)."""
@@ -217,14 +224,14 @@ def run_enrichment(captures: DataFrame, converter: Converter, output_path: str,
             if max_batches is not None and newly_done >= max_batches:
                 log.info("stopping after %d new batch(es); %s resumes the rest", newly_done, work_dir)
                 return EnrichResult(0, 0, 0, finished=False)
-            keys = spark.read.parquet(keys_path).where(F.col("batch") == b).drop("batch")
+            keys = spark.read.schema(KEYS_SCHEMA).parquet(keys_path).where(F.col("batch") == b).drop("batch")
             done = _new_attempt(batch_dir)
             convert_keys(keys, converter).write.parquet(done)
             newly_done += 1
             log.info("batch %d of %d converted", b + 1, batches)
         converted_paths.append(done)
 
-    conversions = spark.read.parquet(*converted_paths)
+    conversions = spark.read.schema(CONVERSIONS_SCHEMA).parquet(*converted_paths)
     counts = conversions.agg(
         F.count_if(F.col("error").isNull()).alias("ok"),
         F.count_if(F.col("error").isNotNull()).alias("failed"),
@@ -259,6 +266,11 @@ def rejected_coordinates(captures: DataFrame, converter: Converter) -> DataFrame
         *KEY, F.col("error").alias("reason"), "pending_rows")
 
 
+def read_enriched(spark: SparkSession, path: str) -> DataFrame:
+    """Read an enriched capture table written by :func:`run_enrichment`."""
+    return spark.read.schema(ENRICHED_SCHEMA).parquet(path)
+
+
 def metrics_frame(spark: SparkSession, result: EnrichResult) -> DataFrame:
     """The run counts as a one-row DataFrame."""
     return spark.createDataFrame([result.as_row()],

@@ -14,6 +14,11 @@ from .enrichment import KEY, apply_positions, pending_captures
 
 log = logging.getLogger(__name__)
 
+_KEYS = "easting bigint, northing bigint"
+_ROUND = ("easting bigint, northing bigint, latitude double, longitude double, error string, attempts int, "
+          "round int")
+ROUNDS_SCHEMA = "easting bigint, northing bigint, round int, latitude double, longitude double"
+
 
 def pending_lookup_keys(captures: DataFrame) -> DataFrame:
     """Distinct pending coordinates with both parts non-null: what the service is asked for."""
@@ -52,7 +57,7 @@ def lookup_retry_rounds(captures: DataFrame, responses: DataFrame, work_dir: str
     spark = captures.sparkSession
     keys_path = storage.join(work_dir, "keys")
     pending_lookup_keys(captures).write.parquet(keys_path)
-    remaining = spark.read.parquet(keys_path)
+    remaining = spark.read.schema(_KEYS).parquet(keys_path)
     round_paths = []
     r = 0
     while True:
@@ -61,7 +66,7 @@ def lookup_retry_rounds(captures: DataFrame, responses: DataFrame, work_dir: str
         path = storage.join(work_dir, f"round={r}")
         (recorded_outcomes(remaining, responses, first, attempts_per_round)
          .withColumn("round", F.lit(r)).write.parquet(path))
-        done = spark.read.parquet(path)
+        done = spark.read.schema(_ROUND).parquet(path)
         counts = done.agg(F.count_if(F.col("error").isNull()).alias("ok"),
                           F.count_if(F.col("error").isNotNull()).alias("left")).first()
         round_paths.append(path)
@@ -70,14 +75,14 @@ def lookup_retry_rounds(captures: DataFrame, responses: DataFrame, work_dir: str
             break
         remaining = done.where(F.col("error").isNotNull()).select(*KEY)
 
-    won = (spark.read.parquet(*round_paths).where(F.col("error").isNull())
+    won = (spark.read.schema(_ROUND).parquet(*round_paths).where(F.col("error").isNull())
            .select(*KEY, "round", "latitude", "longitude"))
-    coords = (spark.read.parquet(keys_path).join(won, KEY, "left")
+    coords = (spark.read.schema(_KEYS).parquet(keys_path).join(won, KEY, "left")
               .select(*KEY, F.col("round").cast("int"), "latitude", "longitude"))
     coords_path = storage.join(work_dir, "coordinates")
     coords.write.parquet(coords_path)
     updated = Observation("rounds_updated")
-    ok = spark.read.parquet(coords_path).where(F.col("round").isNotNull())
+    ok = spark.read.schema(ROUNDS_SCHEMA).parquet(coords_path).where(F.col("round").isNotNull())
     (apply_positions(captures, ok).observe(updated, F.count_if(F.col("__matched")).alias("n"))
      .drop("__matched").write.mode("errorifexists").parquet(output_path))
     return RoundsResult(rounds=r, coordinates_path=coords_path, output_path=output_path,

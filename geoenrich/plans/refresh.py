@@ -45,7 +45,7 @@ def enrich_and_report(groups: DataFrame, devices: DataFrame, captures: DataFrame
             work_dir=storage.join(run_dir, "enrich-work"), rejects_path=storage.join(run_dir, "rejects"),
             batches=batches)
         log.info("enrichment: %s", result.as_row())
-    enriched = spark.read.parquet(enriched_path)
+    enriched = enrichment.read_enriched(spark, enriched_path)
     gate = usage.completeness_gate(enriched, strict=strict)
     report_dir = storage.join(run_dir, "report")
     export = usage.export_usage_report(usage.usage_report(groups, devices, enriched, box), report_dir)
@@ -61,6 +61,6 @@ def scheduled_refresh(groups: DataFrame, devices: DataFrame, captures: DataFrame
     if not _done(spark, merged_path):
         merge = feed.merge_uploads(captures, uploads, merged_path)
         log.info("merge: %d inserted, %d deliveries ignored", merge.rows_inserted, merge.deliveries_ignored)
-    merged = spark.read.parquet(merged_path)
+    merged = enrichment.read_enriched(spark, merged_path)
     result, gate, export = enrich_and_report(groups, devices, merged, run_dir, converter, box, strict, batches)
     return RefreshResult(merged_path=merged_path, enrich=result, gate=gate, export=export)

@@ -157,13 +157,21 @@ def export_usage_report(report: DataFrame, output_dir: str) -> ExportResult:
     version = csv_report.new_version_dir(output_dir)
     rows_path = f"{version}/rows"
     report.write.parquet(rows_path)
-    rows = spark.read.parquet(rows_path)
+    rows = read_report_rows(spark, rows_path)
     csv_path = f"{version}/csv"
     csv_report.write_csv(rows, ["group_name", "devices", "captures"], ["group_name", "group_id"],
                          csv_path, REPORT_HEADER)
     return ExportResult(rows=rows.count(), csv_path=csv_path, rows_path=rows_path)
 
 
+REPORT_SCHEMA = "group_id bigint, group_name string, devices bigint, captures bigint"
+
+
+def read_report_rows(spark, path: str) -> DataFrame:
+    """Stored report rows, in report order."""
+    return spark.read.schema(REPORT_SCHEMA).parquet(path).orderBy("group_name", "group_id")
+
+
 def generate_report(groups: DataFrame, devices: DataFrame, captures: DataFrame, output_dir: str,
                     box: BoundingBox = LONDON, strict: bool = False) -> ExportResult:
     """The report job: completeness gate first, then the export."""
