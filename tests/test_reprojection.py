@@ -50,7 +50,7 @@ def test_null_and_absurd_inputs(spark):
 
 
 def test_plan_has_no_python_and_stays_small_under_a_filter(spark):
-    df = spark.range(1000).selectExpr("500000 + id AS easting", "180000 + id AS northing")
+    df = spark.range(1000).selectExpr("530000 + id AS easting", "180000 + id AS northing")
     filtered = reproject(df).where("latitude BETWEEN 51.2868 AND 51.6919 AND longitude > -0.5104")
     plan = filtered._jdf.queryExecution().optimizedPlan().toString()
     physical = filtered._jdf.queryExecution().executedPlan().toString()
