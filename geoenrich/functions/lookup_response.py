@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .bng import is_finite
@@ -22,27 +22,33 @@ from .bng import is_finite
 _BODY_SCHEMA = "status string, latitude string, longitude string, error string"
 
 
-def judge_columns(http_status: Column, body: Column) -> dict[str, Column]:
-    """Columns ``ok``, ``latitude``, ``longitude`` and ``error`` for one recorded answer."""
-    parsed = F.from_json(body, _BODY_SCHEMA)
-    is_object = F.coalesce(F.ltrim(body).startswith("{"), F.lit(False))
-    status = parsed.getField("status")
-    lat = parsed.getField("latitude").try_cast("double")
-    lon = parsed.getField("longitude").try_cast("double")
+def judge_answers(df: DataFrame, http_status: str = "http_status", body: str = "body") -> DataFrame:
+    """Add ``ok``, ``latitude``, ``longitude`` and ``error`` for each recorded answer row.
+
+    The body is parsed once into a struct column; the verdict is computed from that column in
+    a second projection, so the JSON parser runs once per row.
+    """
+    parsed = df.withColumns({
+        "__j": F.from_json(F.col(body), _BODY_SCHEMA),
+        "__obj": F.coalesce(F.ltrim(F.col(body)).startswith("{"), F.lit(False)),
+    })
+    j = F.col("__j")
+    status = j.getField("status")
+    lat = j.getField("latitude").try_cast("double")
+    lon = j.getField("longitude").try_cast("double")
     position_ok = F.coalesce(is_finite(lat) & is_finite(lon), F.lit(False))
-    error = (F.when(http_status >= 400, F.concat(F.lit("http status "), http_status.cast("string")))
-             .when(~is_object | status.isNull(), F.lit("invalid json"))
+    code = F.col(http_status)
+    error = (F.when(code >= 400, F.concat(F.lit("http status "), code.cast("string")))
+             .when(~F.col("__obj") | status.isNull(), F.lit("invalid json"))
              .when(status != F.lit("ok"),
                    F.concat(F.lit("service status "), status,
-                            F.coalesce(F.concat(F.lit(": "), parsed.getField("error")), F.lit(""))))
+                            F.coalesce(F.concat(F.lit(": "), j.getField("error")), F.lit(""))))
              .when(~position_ok, F.lit("position not finite")))
-    ok = error.isNull()
-    return {
-        "ok": ok,
-        "latitude": F.when(ok, lat),
-        "longitude": F.when(ok, lon),
-        "error": error,
-    }
+    judged = parsed.withColumns({"error": error, "__lat": lat, "__lon": lon})
+    ok = F.col("error").isNull()
+    return judged.withColumns({
+        "ok": ok, "latitude": F.when(ok, F.col("__lat")), "longitude": F.when(ok, F.col("__lon")),
+    }).drop("__j", "__obj", "__lat", "__lon")
 
 
 def _number(value: object) -> float:

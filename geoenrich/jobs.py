@@ -264,8 +264,9 @@ def lookup_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Resolve pending coordinates from the recorded service answers; rejects are written too."""
     t = _tables(spark, folder)
     run = storage.new_run_dir(spark, "lookup")
-    lookup.lookup_rejects(t.captures, t.lookup_responses).write.parquet(storage.join(run, "rejects"))
-    return lookup.lookup_outcomes(t.captures, t.lookup_responses)
+    outcomes = lookup.write_lookup_outcomes(t.captures, t.lookup_responses, storage.join(run, "outcomes"),
+                                            storage.join(run, "rejects"))
+    return outcomes.drop("error")
 
 
 def enrich_via_lookup_service(spark: SparkSession, folder: str) -> DataFrame:

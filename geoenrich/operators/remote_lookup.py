@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.lookup_response import judge_columns, judge_response
+from ..functions.lookup_response import judge_answers, judge_response
 
 LOOKUP_SCHEMA = ("easting bigint, northing bigint, latitude double, longitude double, error string, "
                  "attempts int")
@@ -35,7 +35,7 @@ def judged_attempts(responses: DataFrame, first_attempt: int = 1, attempts: int
     """One judged answer per (easting, northing, attempt) within the attempt window."""
     last = first_attempt + attempts - 1
     window = responses.where(F.col("attempt").between(first_attempt, last))
-    judged = window.withColumns(judge_columns(F.col("http_status"), F.col("body")))
+    judged = judge_answers(window.select("response_id", "easting", "northing", "attempt", "http_status", "body"))
     verdict = F.struct("ok", "latitude", "longitude", "error")
     return (judged.groupBy("easting", "northing", "attempt")
             .agg(F.min_by(verdict, "response_id").alias("a"))

@@ -38,6 +38,23 @@ def lookup_rejects(captures: DataFrame, responses: DataFrame, attempts: int = 3)
     return out.where(F.col("error").isNotNull()).select(*KEY, F.col("error").alias("last_error"), "attempts")
 
 
+OUTCOMES_SCHEMA = ("easting bigint, northing bigint, attempts int, succeeded boolean, latitude double, "
+                   "longitude double, error string")
+
+
+def write_lookup_outcomes(captures: DataFrame, responses: DataFrame, outcomes_path: str, rejects_path: str,
+                          attempts: int = 3) -> DataFrame:
+    """Store the outcome of every pending coordinate once, then its rejects (with the last error)."""
+    spark = captures.sparkSession
+    out = recorded_outcomes(pending_lookup_keys(captures), responses, 1, attempts)
+    (out.select(*KEY, "attempts", F.col("error").isNull().alias("succeeded"), "latitude", "longitude", "error")
+     .write.parquet(outcomes_path))
+    stored = spark.read.schema(OUTCOMES_SCHEMA).parquet(outcomes_path)
+    (stored.where(~F.col("succeeded")).select(*KEY, F.col("error").alias("last_error"), "attempts")
+     .write.parquet(rejects_path))
+    return stored
+
+
 @dataclass(frozen=True)
 class RoundsResult:
     rounds: int

@@ -4,9 +4,7 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
-
-from geoenrich.functions.lookup_response import judge_columns, judge_response
+from geoenrich.functions.lookup_response import judge_answers, judge_response
 from geoenrich.operators.remote_lookup import (HttpLookupConverter, LookupClient, RecordedLookupConverter,
                                                ReplaySession, keys_with_recorded_answers, recorded_outcomes)
 
@@ -104,7 +102,7 @@ def test_spark_and_python_judges_agree(spark, status, body, ok):
     lat, lon, error = judge_response(status, body)
     assert (error is None) == ok
     df = spark.createDataFrame([(status, body)], "http_status int, body string")
-    row = df.select(*[c.alias(k) for k, c in judge_columns(F.col("http_status"), F.col("body")).items()]).first()
+    row = judge_answers(df).first()
     assert row.ok == ok
     if ok:
         assert (row.latitude, row.longitude) == (lat, lon)
@@ -112,8 +110,7 @@ def test_spark_and_python_judges_agree(spark, status, body, ok):
 
 def test_judges_agree_on_every_recorded_body(spark, data_root):
     responses = spark.read.parquet(os.path.join(data_root, "sf0.01", "lookup_responses.parquet"))
-    judged = responses.select("http_status", "body", *[c.alias(k) for k, c in
-                                                        judge_columns(F.col("http_status"), F.col("body")).items()])
+    judged = judge_answers(responses.select("http_status", "body"))
     mismatches = 0
     for r in judged.toLocalIterator():
         lat, lon, error = judge_response(r.http_status, r.body)
