@@ -90,15 +90,22 @@ def convert_keys(keys: DataFrame, converter: Converter) -> DataFrame:
 
 
 def apply_positions(captures: DataFrame, converted_ok: DataFrame,
-                    matched: str = "__matched") -> DataFrame:
+                    matched: str = "__matched", broadcast: bool | None = None) -> DataFrame:
     """The keyed update: rows whose coordinate converted take both new values.
 
     ``converted_ok`` must hold one row per key. Plain equality, so a null part never matches.
-    Adds the boolean column ``matched``; callers count or drop it.
+    Adds the boolean column ``matched``; callers count or drop it. ``broadcast=True`` ships the
+    conversions to every task (the captures are then never shuffled); ``False`` asks for a
+    sort-merge join, where adaptive execution splits the partitions of hot coordinates; ``None``
+    leaves the choice to the planner.
     """
     right = converted_ok.select(
         *KEY, F.col("latitude").alias("__new_lat"), F.col("longitude").alias("__new_lon"),
         F.lit(True).alias(matched))
+    if broadcast is True:
+        right = F.broadcast(right)
+    elif broadcast is False:
+        right = right.hint("merge")
     cols = [c for c in captures.columns]
     joined = captures.join(right, KEY, "left")
     hit = F.coalesce(F.col(matched), F.lit(False))
@@ -187,9 +194,15 @@ def _check_manifest(spark: SparkSession, work_dir: str, manifest: dict) -> None:
         raise CheckpointMismatch(f"{work_dir} holds progress for another {', '.join(diff)}")
 
 
+# Converted coordinates up to this many rows (about 40 bytes each in a hash table) are broadcast
+# to the keyed update; beyond it the update is a sort-merge join.
+MAX_BROADCAST_CONVERSIONS = 2_000_000
+
+
 def run_enrichment(captures: DataFrame, converter: Converter, output_path: str, work_dir: str,
                    rejects_path: str | None = None, batches: int = 1,
-                   max_batches: int | None = None, strict: bool = False) -> EnrichResult:
+                   max_batches: int | None = None, strict: bool = False,
+                   max_broadcast_conversions: int = MAX_BROADCAST_CONVERSIONS) -> EnrichResult:
     """Enrich ``captures`` and write the result to ``output_path`` (which must not exist).
 
     ``work_dir`` holds the durable progress; reuse it to resume a stopped run. ``batches``
@@ -242,7 +255,7 @@ def run_enrichment(captures: DataFrame, converter: Converter, output_path: str,
 
     ok = conversions.where(F.col("error").isNull()).select(*KEY, "latitude", "longitude")
     updated = Observation("captures_updated")
-    enriched = apply_positions(captures, ok)
+    enriched = apply_positions(captures, ok, broadcast=int(counts["ok"]) <= max_broadcast_conversions)
     (enriched.observe(updated, F.count_if(F.col("__matched")).alias("n"))
      .drop("__matched").write.mode("errorifexists").parquet(output_path))
     result = EnrichResult(

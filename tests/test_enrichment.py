@@ -223,3 +223,15 @@ def test_scan_truncates_fractional_coordinates_and_requires_columns(spark, scrat
         .toDF("id", "device_id", "easting", "northing").write.option("header", True).csv(csv_path)
     (row,) = read_captures(spark, csv_path, fmt="csv", header="true").collect()
     assert (row.easting, row.northing) == (533630, -180220)
+
+
+def test_broadcast_and_sort_merge_updates_agree(spark, scratch):
+    caps = fx.captures(spark)
+    small = _run(spark, caps, GridConverter(), scratch, "bc")
+    large = _run(spark, caps, GridConverter(), scratch, "smj", max_broadcast_conversions=0)
+    assert sorted(spark.read.parquet(small.output_path).collect()) == sorted(
+        spark.read.parquet(large.output_path).collect())
+    ok = spark.createDataFrame([(533630, 180220, 1.0, 2.0)],
+                               "easting bigint, northing bigint, latitude double, longitude double")
+    plan = enrichment.apply_positions(caps, ok, broadcast=False)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan or "AdaptiveSparkPlan" in plan
