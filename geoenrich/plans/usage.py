@@ -65,12 +65,16 @@ def group_rollup(devices: DataFrame, captures: DataFrame, box: BoundingBox = LON
 
 def group_totals(groups: DataFrame, devices: DataFrame, captures: DataFrame) -> DataFrame:
     """Device and capture totals for every group, 0 where there is nothing to count."""
-    per_device = devices.join(captures.groupBy("device_id").agg(F.count(F.lit(1)).alias("n")),
-                              devices["id"] == F.col("device_id"), "left")
-    rollup = (per_device.where(devices["group_id"].isNotNull()).groupBy(devices["group_id"])
-              .agg(F.count(F.lit(1)).alias("devices"), F.sum(F.coalesce(F.col("n"), F.lit(0))).alias("captures")))
-    joined = groups.join(rollup, groups["id"] == rollup["group_id"], "left")
-    return joined.select(
+    return _group_totals(groups, devices, captures.groupBy("device_id").agg(F.count(F.lit(1)).alias("n")))
+
+
+def _group_totals(groups: DataFrame, devices: DataFrame, per_device: DataFrame) -> DataFrame:
+    """Group totals from capture counts per ``device_id`` (column ``n``)."""
+    joined = devices.join(per_device, devices["id"] == per_device["device_id"], "left")
+    rollup = (joined.where(devices["group_id"].isNotNull()).groupBy(devices["group_id"])
+              .agg(F.count(F.lit(1)).alias("devices"), F.sum(F.coalesce(per_device["n"], F.lit(0))).alias("captures")))
+    out = groups.join(rollup, groups["id"] == rollup["group_id"], "left")
+    return out.select(
         groups["id"].alias("group_id"), groups["name"],
         F.coalesce(rollup["devices"], F.lit(0)).cast("bigint").alias("devices"),
         F.coalesce(rollup["captures"], F.lit(0)).cast("bigint").alias("captures"),
@@ -190,22 +194,27 @@ def invalid_areas(areas: DataFrame) -> DataFrame:
 
 
 def _positions_by_device(captures: DataFrame) -> DataFrame:
-    """Positioned captures collapsed to one row per (device, position) with a count."""
-    return (captures.where(positioned()).groupBy("device_id", "latitude", "longitude")
-            .agg(F.count(F.lit(1)).alias("n")))
+    """Captures collapsed to one row per (device, stored position) with a count ``n``.
+
+    Stationary devices repeat positions, so this is much smaller than the captures and the
+    range join runs on far fewer rows.
+    """
+    return captures.groupBy("device_id", "latitude", "longitude").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _area_hits(areas: DataFrame, captures: DataFrame, cell: float) -> DataFrame:
+def _area_hits(areas: DataFrame, by_position: DataFrame, cell: float) -> DataFrame:
     boxes = valid_areas(areas).select("area_id", "north", "south", "west", "east")
-    return points_in_boxes(_positions_by_device(captures), boxes, cell=cell).select("area_id", "device_id", "n")
+    return points_in_boxes(by_position.where(positioned()), boxes, cell=cell).select("area_id", "device_id", "n")
 
 
 def multi_area_usage_report(areas: DataFrame, groups: DataFrame, devices: DataFrame,
                             captures: DataFrame, cell: float = 0.1) -> DataFrame:
     """Per valid area, the groups used inside it, with unrestricted group totals."""
-    hits = _area_hits(areas, captures, cell).select("area_id", "device_id").distinct()
+    by_position = _positions_by_device(captures)
+    hits = _area_hits(areas, by_position, cell).select("area_id", "device_id").distinct()
     dev = devices.where(F.col("group_id").isNotNull()).select(F.col("id").alias("device_id"), "group_id")
     area_groups = hits.join(dev, "device_id", "inner").select("area_id", "group_id").distinct()
+    # Totals read only device_id from the captures, a narrow second scan.
     totals = group_totals(groups, devices, captures)
     names = areas.select("area_id", F.col("name").alias("area_name"))
     return (area_groups.join(totals, "group_id", "inner").join(names, "area_id", "inner")
@@ -216,7 +225,7 @@ def multi_area_usage_report(areas: DataFrame, groups: DataFrame, devices: DataFr
 def area_capture_summary(areas: DataFrame, groups: DataFrame, devices: DataFrame,
                          captures: DataFrame, cell: float = 0.1) -> DataFrame:
     """Per valid area: stored positions inside it, their distinct devices and groups."""
-    hits = _area_hits(areas, captures, cell)
+    hits = _area_hits(areas, _positions_by_device(captures), cell)
     per_device = hits.groupBy("area_id", "device_id").agg(F.sum("n").alias("n"))
     dev = (devices.where(F.col("group_id").isNotNull())
            .join(groups.select(F.col("id").alias("group_id")), "group_id", "left_semi")
