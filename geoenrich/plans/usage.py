@@ -163,9 +163,9 @@ def export_usage_report(report: DataFrame, output_dir: str) -> ExportResult:
     report.write.parquet(rows_path)
     rows = read_report_rows(spark, rows_path)
     csv_path = f"{version}/csv"
-    csv_report.write_csv(rows, ["group_name", "devices", "captures"], ["group_name", "group_id"],
-                         csv_path, REPORT_HEADER)
-    return ExportResult(rows=rows.count(), csv_path=csv_path, rows_path=rows_path)
+    n = csv_report.write_csv(rows, ["group_name", "devices", "captures"], ["group_name", "group_id"],
+                             csv_path, REPORT_HEADER)
+    return ExportResult(rows=n, csv_path=csv_path, rows_path=rows_path)
 
 
 REPORT_SCHEMA = "group_id bigint, group_name string, devices bigint, captures bigint"

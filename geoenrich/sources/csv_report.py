@@ -12,6 +12,7 @@ of the folder.
 
 from __future__ import annotations
 
+import math
 import uuid
 from datetime import datetime, timezone
 
@@ -53,19 +54,25 @@ def latest_version(spark: SparkSession, output_dir: str) -> str | None:
 
 
 def write_csv(rows: DataFrame, columns: list[str], order_by: list[str], path: str,
-              header: tuple[str, ...]) -> None:
-    """Write ``columns`` of ``rows`` as one CSV file in ``path``, in ``order_by`` order.
+              header: tuple[str, ...], rows_per_file: int = 1_000_000) -> int:
+    """Write ``columns`` of ``rows`` as CSV under ``path``, in ``order_by`` order; returns the row count.
 
-    ``rows`` must be small (a report): it is written by a single task so the file is one
-    ordered stream. The header is written even when ``rows`` is empty.
+    The rows are range-partitioned on the sort keys into ``ceil(rows / rows_per_file)`` ordered
+    part files, each sorted, with the header first in the first file; a report of normal size is
+    one file, and a huge one never funnels through a single task. The header is written even
+    when ``rows`` is empty. ``order_by`` should end in a unique key so the order is total.
     """
     spark = rows.sparkSession
+    n_rows = rows.count()
+    files = max(1, math.ceil(n_rows / rows_per_file))
     line = F.concat_ws(",", *[csv_field(F.col(c).cast("string")) for c in columns])
-    body = rows.select(F.lit(1).alias("__part"), *[F.col(c).alias(f"__k{i}") for i, c in enumerate(order_by)],
+    keys = [f"__k{i}" for i in range(len(order_by))]
+    body = rows.select(F.lit(1).alias("__part"), *[F.col(c).alias(k) for c, k in zip(order_by, keys)],
                        line.alias("value"))
-    head_schema = ", ".join(["__part int"] + [f"__k{i} {rows.schema[c].dataType.simpleString()}"
-                                               for i, c in enumerate(order_by)] + ["value string"])
+    head_schema = ", ".join(["__part int"] + [f"{k} {rows.schema[c].dataType.simpleString()}"
+                                               for c, k in zip(order_by, keys)] + ["value string"])
     head = spark.createDataFrame([(0, *([None] * len(order_by)), _header_line(header))], head_schema)
-    ordered = (head.unionByName(body).repartition(1)
-               .sortWithinPartitions("__part", *[f"__k{i}" for i in range(len(order_by))]))
+    order = ["__part", *keys]
+    ordered = head.unionByName(body).repartitionByRange(files, *order).sortWithinPartitions(*order)
     ordered.select("value").write.option("lineSep", "\r\n").text(path)
+    return n_rows
