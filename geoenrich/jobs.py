@@ -234,13 +234,15 @@ def enrich_resume_after_stop(spark: SparkSession, folder: str, batches: int = 4,
     kwargs = dict(output_path=storage.join(run, "enriched"), work_dir=storage.join(run, "work"),
                   rejects_path=storage.join(run, "rejects"), batches=batches)
     stopped = enrichment.run_enrichment(captures, GridConverter(), max_batches=stop_after, **kwargs)
-    assert not stopped.finished or stop_after >= batches
+    if stopped.finished and stop_after < batches:
+        raise RuntimeError("the first invocation should have stopped before its last batch")
     result = enrichment.run_enrichment(captures, GridConverter(), **kwargs)
     return enrichment.read_enriched(spark, result.output_path)
 
 
 def enrich_with_test_converter(spark: SparkSession, folder: str) -> DataFrame:
-    _, result = _enrich(spark, _tables(spark, folder).captures, build_converter("arithmetic"), "enrich-test")
+    converter = build_converter("arithmetic")  # an unknown name fails here, before any data is read
+    _, result = _enrich(spark, _tables(spark, folder).captures, converter, "enrich-test")
     return enrichment.read_enriched(spark, result.output_path)
 
 
@@ -283,6 +285,12 @@ def enrich_lookup_retry_rounds(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(lookup.ROUNDS_SCHEMA).parquet(result.coordinates_path)
 
 
+def lookup_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Pending coordinates the recorded service could not resolve, with the last error."""
+    t = _tables(spark, folder)
+    return lookup.lookup_rejects(t.captures, t.lookup_responses)
+
+
 def remote_lookup_live(spark: SparkSession, folder: str) -> DataFrame:
     """The live HTTP client, answered by a session that replays the recorded service answers."""
     t = _tables(spark, folder)

@@ -83,7 +83,8 @@ def redelivered_captures(uploads: DataFrame, captures: DataFrame) -> DataFrame:
     repeated = (uploads.groupBy("capture_id")
                 .agg(F.count(F.lit(1)).alias("deliveries"), F.min("received_at").alias("first_received_at"),
                      F.max("received_at").alias("last_received_at"))
-                .where(F.col("deliveries") >= 2))
+                .where(F.col("deliveries") >= 2)
+                .checkpoint(eager=True))
     stored = rows_with_key_in(captures.select(F.col("id")), "id", repeated, "capture_id")
     flagged = repeated.join(stored.select(F.col("id").alias("capture_id"), F.lit(True).alias("s")),
                             "capture_id", "left")
@@ -111,24 +112,29 @@ class MergeResult:
     output_path: str
 
 
-def new_captures(captures: DataFrame, uploads: DataFrame) -> DataFrame:
-    """First deliveries of captures not stored yet, shaped as capture rows (no position)."""
-    first = first_deliveries(uploads)
+def _new_from_first(captures: DataFrame, first: DataFrame) -> DataFrame:
     stored = rows_with_key_in(captures.select("id"), "id", first, "capture_id")
     fresh = first.join(stored.select(F.col("id").alias("capture_id")), "capture_id", "left_anti")
     return fresh.select(F.col("capture_id").alias("id"), "device_id", "easting", "northing",
                         F.lit(None).cast("double").alias("latitude"), F.lit(None).cast("double").alias("longitude"))
 
 
+def new_captures(captures: DataFrame, uploads: DataFrame) -> DataFrame:
+    """First deliveries of captures not stored yet, shaped as capture rows (no position)."""
+    return _new_from_first(captures, first_deliveries(uploads))
+
+
 def merge_uploads(captures: DataFrame, uploads: DataFrame, output_path: str) -> MergeResult:
     """Upsert the feed: stored captures unchanged, plus one row per new capture.
 
     Writes the merged table to ``output_path`` (a new location; it must not exist). Merging the
-    same feed into the result again adds nothing.
+    same feed into the result again adds nothing. The feed is read once: its first deliveries
+    are stored, and the stored-id lookup, the insert and the counts all use that copy.
     """
-    fresh = new_captures(captures, uploads).checkpoint(eager=True)
+    first = first_deliveries(uploads).checkpoint(eager=True)
+    fresh = _new_from_first(captures, first).checkpoint(eager=True)
     merged = captures.select("id", "device_id", "easting", "northing", "latitude", "longitude").unionByName(fresh)
     merged.write.mode("errorifexists").parquet(output_path)
     inserted = fresh.count()
-    total = uploads.count()
-    return MergeResult(rows_inserted=inserted, deliveries_ignored=total - inserted, output_path=output_path)
+    total = first.agg(F.coalesce(F.sum("deliveries"), F.lit(0)).alias("n")).first()["n"]
+    return MergeResult(rows_inserted=inserted, deliveries_ignored=int(total) - inserted, output_path=output_path)

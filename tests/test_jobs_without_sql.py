@@ -169,3 +169,21 @@ def test_merge_is_idempotent(spark, odd, scratch):
     assert merged.count() == spark.read.parquet(twice.output_path).count()
     assert once.rows_inserted + once.deliveries_ignored == t.uploads.count()
     assert merged.groupBy("id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_lookup_rejects_carry_the_last_attempts_error(spark, odd):
+    keys, first = _first_success_attempts(odd)
+    answers = {}
+    for rid, e, n, attempt, status, body in _duck(odd).sql(
+            "SELECT response_id, easting, northing, attempt, http_status, body FROM lookup_responses "
+            "ORDER BY response_id").fetchall():
+        answers.setdefault((e, n, attempt), (status, body))
+    expected = {}
+    for k in keys:
+        if k in first and first[k][0] <= 3:
+            continue
+        third = answers.get((*k, 3))
+        expected[k] = judge_response(*third)[2] if third else "no answer (timed out)"
+    got = {(r.easting, r.northing): r.last_error for r in jobs.lookup_rejects(spark, odd).collect()}
+    assert got.keys() == expected.keys()
+    assert all(got[k] == expected[k] for k in got)
