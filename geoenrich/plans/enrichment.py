@@ -220,13 +220,16 @@ def run_enrichment(captures: DataFrame, converter: Converter, output_path: str,
         "input": input_identity(captures), "converter": converter.identity, "batches": batches,
     })
 
-    keys_dir = storage.join(work_dir, "keys")
-    keys_path = _finished_attempt(spark, keys_dir)
-    if keys_path is None:
-        keys_path = _new_attempt(keys_dir)
-        (pending_coordinates(captures)
-         .withColumn("batch", F.pmod(F.xxhash64(*KEY), F.lit(batches)).cast("int"))
-         .write.partitionBy("batch").parquet(keys_path))
+    keys_path = None
+    if batches > 1:
+        # Several batches read one stored work list; a single batch converts it straight away.
+        keys_dir = storage.join(work_dir, "keys")
+        keys_path = _finished_attempt(spark, keys_dir)
+        if keys_path is None:
+            keys_path = _new_attempt(keys_dir)
+            (pending_coordinates(captures)
+             .withColumn("batch", F.pmod(F.xxhash64(*KEY), F.lit(batches)).cast("int"))
+             .write.partitionBy("batch").parquet(keys_path))
 
     converted_paths = []
     newly_done = 0
@@ -237,7 +240,10 @@ def run_enrichment(captures: DataFrame, converter: Converter, output_path: str,
             if max_batches is not None and newly_done >= max_batches:
                 log.info("stopping after %d new batch(es); %s resumes the rest", newly_done, work_dir)
                 return EnrichResult(0, 0, 0, finished=False)
-            keys = spark.read.schema(KEYS_SCHEMA).parquet(keys_path).where(F.col("batch") == b).drop("batch")
+            if keys_path is None:
+                keys = pending_coordinates(captures)
+            else:
+                keys = spark.read.schema(KEYS_SCHEMA).parquet(keys_path).where(F.col("batch") == b).drop("batch")
             done = _new_attempt(batch_dir)
             convert_keys(keys, converter).write.parquet(done)
             newly_done += 1
@@ -245,13 +251,14 @@ def run_enrichment(captures: DataFrame, converter: Converter, output_path: str,
         converted_paths.append(done)
 
     conversions = spark.read.schema(CONVERSIONS_SCHEMA).parquet(*converted_paths)
-    counts = conversions.agg(
-        F.count_if(F.col("error").isNull()).alias("ok"),
-        F.count_if(F.col("error").isNotNull()).alias("failed"),
-    ).first()
-    (conversions.where(F.col("error").isNotNull())
+    # The run counts are observed while the rejects are written: one pass over the conversions.
+    tally = Observation("conversions")
+    (conversions.observe(tally, F.count_if(F.col("error").isNull()).alias("ok"),
+                         F.count_if(F.col("error").isNotNull()).alias("failed"))
+     .where(F.col("error").isNotNull())
      .select(*KEY, F.col("error").alias("reason"), "pending_rows")
      .write.parquet(rejects_path))
+    counts = tally.get
 
     ok = conversions.where(F.col("error").isNull()).select(*KEY, "latitude", "longitude")
     updated = Observation("captures_updated")
