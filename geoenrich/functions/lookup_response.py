@@ -28,9 +28,11 @@ def judge_answers(df: DataFrame, http_status: str = "http_status", body: str = "
     The body is parsed once into a struct column; the verdict is computed from that column in
     a second projection, so the JSON parser runs once per row.
     """
+    is_object = F.coalesce(F.ltrim(F.col(body)).startswith("{"), F.lit(False))
+    # Only answers that can still pass are parsed: HTML pages and error statuses are skipped.
     parsed = df.withColumns({
-        "__j": F.from_json(F.col(body), _BODY_SCHEMA),
-        "__obj": F.coalesce(F.ltrim(F.col(body)).startswith("{"), F.lit(False)),
+        "__j": F.when(is_object & (F.col(http_status) < 400), F.from_json(F.col(body), _BODY_SCHEMA)),
+        "__obj": is_object,
     })
     j = F.col("__j")
     status = j.getField("status")
