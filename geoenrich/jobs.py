@@ -147,7 +147,7 @@ def capture_quality_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Issues per capture; the flagged rows are also written to a quarantine table."""
     t = _tables(spark, folder)
     run = storage.new_run_dir(spark, "quality")
-    audits.quarantine_captures(t.captures, storage.join(run, "quarantine"), storage.join(run, "clean"))
+    audits.quarantine_captures(t.captures, storage.join(run, "split"))
     return audits.capture_quality_issues(t.captures)
 
 

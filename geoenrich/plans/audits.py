@@ -16,8 +16,8 @@ GRID_MAX_NORTHING = 1300000
 AREA_OF_USE = {"south": 49.75, "north": 61.01, "west": -9.01, "east": 2.01}
 
 
-def capture_quality_issues(captures: DataFrame) -> DataFrame:
-    """One row per (capture, issue): coordinate_null, off_grid, position_partial, position_off_area."""
+def quality_issue_list(captures: DataFrame) -> F.Column:
+    """The issues of one capture row as an array (empty when the row is clean)."""
     e, n = F.col("easting"), F.col("northing")
     lat, lon = F.col("latitude"), F.col("longitude")
     both_coords = e.isNotNull() & n.isNotNull()
@@ -29,24 +29,25 @@ def capture_quality_issues(captures: DataFrame) -> DataFrame:
         ("position_off_area", both_pos & (~lat.between(AREA_OF_USE["south"], AREA_OF_USE["north"])
                                           | ~lon.between(AREA_OF_USE["west"], AREA_OF_USE["east"]))),
     ]
-    issues = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda x: x.isNotNull())
-    return captures.select(F.col("id").alias("capture_id"), F.explode(issues).alias("issue"))
+    return F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda x: x.isNotNull())
+
+
+def capture_quality_issues(captures: DataFrame) -> DataFrame:
+    """One row per (capture, issue): coordinate_null, off_grid, position_partial, position_off_area."""
+    return captures.select(F.col("id").alias("capture_id"), F.explode(quality_issue_list(captures)).alias("issue"))
 
 
-def quarantine_captures(captures: DataFrame, quarantine_path: str, clean_path: str) -> tuple[int, int]:
-    """Write flagged captures (with their issues) apart from clean ones; returns both counts.
+def quarantine_captures(captures: DataFrame, output_dir: str) -> tuple[str, str]:
+    """Split captures into a quarantine table (rows with issues, and their issue list) and a
+    clean table, in one pass and one write without any shuffle.
 
-    The issue list is computed once per row, and the split is two writes of one stored scan.
+    The split is one Parquet table partitioned by ``quarantined``; returns the paths of the
+    quarantined and the clean part.
     """
-    issues = capture_quality_issues(captures)
-    per_capture = issues.groupBy("capture_id").agg(F.sort_array(F.collect_set("issue")).alias("issues"))
-    tagged = captures.join(per_capture, captures["id"] == per_capture["capture_id"], "left").drop("capture_id")
-    tagged.where(F.col("issues").isNotNull()).write.parquet(quarantine_path)
-    tagged.where(F.col("issues").isNull()).drop("issues").write.parquet(clean_path)
-    spark = captures.sparkSession
-    flagged = spark.read.schema(tagged.schema).parquet(quarantine_path).count()
-    clean = spark.read.schema(captures.schema).parquet(clean_path).count()
-    return flagged, clean
+    issues = quality_issue_list(captures)
+    tagged = captures.withColumn("issues", issues).withColumn("quarantined", F.size("issues") > 0)
+    tagged.write.partitionBy("quarantined").parquet(output_dir)
+    return f"{output_dir}/quarantined=true", f"{output_dir}/quarantined=false"
 
 
 def orphan_captures(captures: DataFrame, devices: DataFrame, groups: DataFrame) -> DataFrame:
