@@ -15,6 +15,7 @@ from . import storage
 from .functions.bbox import LONDON, BoundingBox
 from .functions.bng import reproject
 from .operators.converters import ArithmeticConverter, GridConverter, build_converter, plugged_converter
+from .operators.joins import join_checked
 from .operators.remote_lookup import (LOOKUP_SCHEMA, HttpLookupConverter, RecordedLookupConverter, ReplaySession,
                                       keys_with_recorded_answers)
 from .plans import audits, enrichment, feed, lookup, refresh, usage
@@ -47,10 +48,9 @@ def captures_in_box(spark: SparkSession, folder: str, box: BoundingBox = LONDON)
 
 def captures_with_group(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    c, d = t.captures, t.devices
-    return c.join(d, c["device_id"] == d["id"], "inner").select(
-        c["id"].alias("capture_id"), c["device_id"], d["group_id"], c["easting"], c["northing"],
-        c["latitude"], c["longitude"])
+    links = t.devices.select(F.col("id").alias("device_id"), "group_id")
+    joined = join_checked(t.captures.withColumnRenamed("id", "capture_id"), links, ["device_id"], "inner")
+    return joined.select("capture_id", "device_id", "group_id", "easting", "northing", "latitude", "longitude")
 
 
 def devices_per_group(spark: SparkSession, folder: str) -> DataFrame:

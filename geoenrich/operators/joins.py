@@ -1,9 +1,11 @@
-"""Joins of a large table against a key set that is usually small.
+"""Joins of a large table against a side that is usually small.
 
 The upload feed is small next to the stored capture table, so looking feed ids up among stored
 ids is best done by broadcasting the feed's keys and streaming the stored ids past them, which
 never shuffles the large table. The key set is stored once and counted first; only when it is
 within ``max_broadcast_rows`` is it broadcast, otherwise the join falls back to a shuffle.
+:func:`join_checked` does the same for any small side (a dimension table, a set of broken
+references), so a large fact table is only shuffled when the other side really is large.
 """
 
 from __future__ import annotations
@@ -28,3 +30,12 @@ def rows_with_key_in(big: DataFrame, big_column: str, keys: DataFrame, key_colum
     key_set, small = checked_key_set(keys, key_column, max_broadcast_rows)
     right = F.broadcast(key_set) if small else key_set
     return big.join(right, big[big_column] == right["__key"], "left_semi")
+
+
+def join_checked(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
+                 max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` with ``small`` on the shared columns ``on``, broadcasting ``small`` only
+    after storing and counting it; beyond ``max_broadcast_rows`` it is a shuffle join."""
+    stored = small.checkpoint(eager=True)
+    right = F.broadcast(stored) if stored.count() <= max_broadcast_rows else stored
+    return big.join(right, on, how)

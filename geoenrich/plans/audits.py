@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.bng import reproject
 from ..functions.geodesy import haversine_m
+from ..operators.joins import join_checked
 from .enrichment import KEY, is_pending
 
 # The National Grid's extent in metres, ends inclusive.
@@ -51,17 +52,27 @@ def quarantine_captures(captures: DataFrame, output_dir: str) -> tuple[str, str]
 
 
 def orphan_captures(captures: DataFrame, devices: DataFrame, groups: DataFrame) -> DataFrame:
-    """Captures that reach no group, with the first broken link."""
+    """Captures that reach no group, with the first broken link.
+
+    The device references in the captures are reduced first (map-side) to the few that are
+    broken, so the row-level join is against that small, counted set rather than the whole
+    device table, and the captures are not shuffled.
+    """
     device_link = devices.join(groups.select(F.col("id").alias("gid"), F.lit(True).alias("group_known")),
                                devices["group_id"] == F.col("gid"), "left").select(
-        F.col("id").alias("did"), "group_id", F.coalesce("group_known", F.lit(False)).alias("group_known"))
-    joined = captures.select("id", "device_id").join(device_link, F.col("device_id") == F.col("did"), "left")
-    reason = (F.when(F.col("device_id").isNull(), F.lit("device_null"))
-              .when(F.col("did").isNull(), F.lit("device_unknown"))
-              .when(F.col("group_id").isNull(), F.lit("group_null"))
-              .when(~F.col("group_known"), F.lit("group_unknown")))
-    return joined.select(F.col("id").alias("capture_id"), "device_id", reason.alias("reason")).where(
-        F.col("reason").isNotNull())
+        F.col("id").alias("device_id"), F.col("group_id"),
+        F.coalesce("group_known", F.lit(False)).alias("group_known"), F.lit(True).alias("device_known"))
+    referenced = captures.where(F.col("device_id").isNotNull()).select("device_id").distinct()
+    reasons = referenced.join(device_link, "device_id", "left").select(
+        "device_id",
+        F.when(F.col("device_known").isNull(), F.lit("device_unknown"))
+        .when(F.col("group_id").isNull(), F.lit("group_null"))
+        .when(~F.col("group_known"), F.lit("group_unknown")).alias("reason"),
+    ).where(F.col("reason").isNotNull())
+    broken = join_checked(captures.select("id", "device_id"), reasons, ["device_id"], "inner")
+    no_device = captures.where(F.col("device_id").isNull()).select("id", "device_id", F.lit("device_null").alias("reason"))
+    return broken.select("id", "device_id", "reason").unionByName(no_device).select(
+        F.col("id").alias("capture_id"), "device_id", "reason")
 
 
 def orphan_devices(devices: DataFrame, groups: DataFrame) -> DataFrame:
