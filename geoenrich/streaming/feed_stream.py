@@ -165,34 +165,47 @@ def enriched_uploads(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 ACCEPTED_SCHEMA = "capture_id bigint, window_start timestamp, device_id bigint, group_id bigint"
-HOURLY_SCHEMA = ("window_start timestamp, captures bigint, devices bigint, groups bigint, closed boolean, "
-                 "batch_id bigint")
+HOURLY_SCHEMA = "window_start timestamp, captures bigint, devices bigint, groups bigint, batch_id bigint"
+PROGRESS_SCHEMA = "batch_id bigint, max_captured_at timestamp, late_dropped bigint"
+DEFAULT_LATENESS_S = 4 * 24 * 3600
 
 
 def stream_hourly_box_activity(spark: SparkSession, feed_path: str, devices: DataFrame, groups: DataFrame,
                                output_dir: str, checkpoint_dir: str, box: BoundingBox = LONDON,
-                               lateness_s: int = 4 * 24 * 3600, max_files_per_trigger: int | None = None,
+                               lateness_s: int = DEFAULT_LATENESS_S, max_files_per_trigger: int | None = None,
                                available_now: bool = True) -> StreamingQuery:
     """Hourly inside-box counts, updated for the hours each micro-batch touches.
 
-    Every new capture inside the box is kept (``output_dir/accepted``); each batch then
-    recounts exactly the hours it touched and appends them to ``output_dir/hours`` with a
-    ``closed`` flag: an hour is closed once the latest reading seen is more than ``lateness_s``
-    past its end. :func:`hourly_activity` gives the latest count of every hour.
+    The watermark is the latest reading time seen in earlier micro-batches minus
+    ``lateness_s``; a reading older than it arrives too late and is dropped (and counted).
+    Every new capture inside the box is kept (``output_dir/accepted``); each batch recounts
+    exactly the hours it touched and appends them to ``output_dir/hours``, then records its
+    progress (latest reading, late drops), which also marks the batch complete.
+    :func:`hourly_activity` gives the latest count of every hour and whether it is closed.
     """
     accepted_dir = storage.join(output_dir, "accepted")
     hours_dir = storage.join(output_dir, "hours")
+    progress_dir = storage.join(output_dir, "progress")
     dev = (devices.where(F.col("group_id").isNotNull())
            .join(groups.select(F.col("id").alias("group_id")), "group_id", "left_semi")
            .select(F.col("id").alias("device_id"), "group_id"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if _batch_done(spark, hours_dir, batch_id):
+        if _batch_done(spark, progress_dir, batch_id):
             return
+        earlier = (read_batches(spark, progress_dir, PROGRESS_SCHEMA).where(F.col("batch_id") < batch_id)
+                   .agg(F.max("max_captured_at").alias("m")).first()["m"])
         first = first_deliveries(batch)
+        if earlier is not None:
+            watermark = F.lit(earlier).cast("timestamp") - F.expr(f"INTERVAL {int(lateness_s)} SECONDS")
+            first = first.withColumn("__late", F.col("captured_at") < watermark)
+        else:
+            first = first.withColumn("__late", F.lit(False))
+        first = first.checkpoint(eager=True)
+        late = first.where("__late").count()
         accepted_so_far = read_batches(spark, accepted_dir, ACCEPTED_SCHEMA)
         seen = rows_with_key_in(accepted_so_far.select("capture_id"), "capture_id", first, "capture_id")
-        fresh = first.join(seen.select("capture_id"), "capture_id", "left_anti")
+        fresh = first.where(~F.col("__late")).join(seen.select("capture_id"), "capture_id", "left_anti")
         inside = reproject(fresh, finite="finite").where(F.col("finite") & box.contains())
         rows = (inside.join(dev, "device_id", "left")
                 .select("capture_id", F.window("captured_at", "1 hour").start.alias("window_start"),
@@ -202,23 +215,29 @@ def stream_hourly_box_activity(spark: SparkSession, feed_path: str, devices: Dat
         accepted = read_batches(spark, accepted_dir, ACCEPTED_SCHEMA)
         done = _finished(spark, storage.join(accepted_dir, f"batch={batch_id}"))
         touched = spark.read.schema(ACCEPTED_SCHEMA).parquet(done).select("window_start").distinct()
-        latest = batch.agg(F.max("captured_at").alias("m")).first()["m"]
         counts = (accepted.join(touched, "window_start", "left_semi")
                   .groupBy("window_start")
                   .agg(F.count(F.lit(1)).alias("captures"), F.count_distinct("device_id").alias("devices"),
                        F.count_distinct("group_id").alias("groups")))
-        end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
-        closed = (F.lit(latest).cast("timestamp") > end + F.expr(f"INTERVAL {int(lateness_s)} SECONDS")
-                  if latest is not None else F.lit(False))
-        _write_batch(counts.select("window_start", "captures", "devices", "groups", closed.alias("closed"),
-                                   F.lit(batch_id).cast("bigint").alias("batch_id")), hours_dir, batch_id)
+        if not _batch_done(spark, hours_dir, batch_id):
+            _write_batch(counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")), hours_dir, batch_id)
+        latest = batch.agg(F.max("captured_at").alias("m")).first()["m"]
+        progress = spark.createDataFrame([(batch_id, latest, late)], PROGRESS_SCHEMA)
+        _write_batch(progress, progress_dir, batch_id)
+        if late:
+            log.warning("batch %d: %d reading(s) arrived behind the watermark and were dropped", batch_id, late)
 
     return _run(read_feed_stream(spark, feed_path, max_files_per_trigger), handle, checkpoint_dir, available_now)
 
 
-def hourly_activity(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The latest count of every hour written by :func:`stream_hourly_box_activity`."""
+def hourly_activity(spark: SparkSession, output_dir: str, lateness_s: int = DEFAULT_LATENESS_S) -> DataFrame:
+    """The latest count of every hour written by :func:`stream_hourly_box_activity`; an hour is
+    closed once the latest reading seen is more than ``lateness_s`` past its end."""
     hours = read_batches(spark, storage.join(output_dir, "hours"), HOURLY_SCHEMA)
+    seen = (read_batches(spark, storage.join(output_dir, "progress"), PROGRESS_SCHEMA)
+            .agg(F.max("max_captured_at").alias("m")).first()["m"])
     latest = hours.groupBy("window_start").agg(
-        F.max_by(F.struct("captures", "devices", "groups", "closed"), "batch_id").alias("h"))
-    return latest.select("window_start", "h.captures", "h.devices", "h.groups", "h.closed")
+        F.max_by(F.struct("captures", "devices", "groups"), "batch_id").alias("h"))
+    end = F.col("window_start") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {int(lateness_s)} SECONDS")
+    closed = F.lit(seen).cast("timestamp") > end if seen is not None else F.lit(False)
+    return latest.select("window_start", "h.captures", "h.devices", "h.groups", closed.alias("closed"))

@@ -61,3 +61,35 @@ def test_enrich_stream_matches_first_deliveries(spark, data_root, scratch):
     assert set(ids) == {r.capture_id for r in first_deliveries(TableSet(spark, folder).uploads).collect()}
     rejects = feed_stream.read_batches(spark, os.path.join(out, "rejects"), feed_stream.ENRICHED_UPLOAD_SCHEMA)
     assert rejects.where("latitude IS NOT NULL").count() == 0
+
+
+def test_hourly_stream_drops_readings_behind_the_watermark(spark, scratch):
+    from datetime import datetime
+
+    import pyarrow as pa
+
+    # Made-up feed: two readings inside London, then one far too late for its hour.
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    schema = pa.schema([("capture_id", pa.int64()), ("device_id", pa.int64()), ("easting", pa.int64()),
+                        ("northing", pa.int64()), ("captured_at", pa.timestamp("us", tz="UTC")),
+                        ("received_at", pa.timestamp("us", tz="UTC"))])
+    rows = [
+        [(1, 1, 533630, 180220, datetime(2025, 1, 1, 10, 5), datetime(2025, 1, 1, 10, 6))],
+        [(2, 1, 533630, 180220, datetime(2025, 1, 3, 10, 5), datetime(2025, 1, 3, 10, 6))],
+        [(3, 1, 533630, 180220, datetime(2025, 1, 1, 11, 5), datetime(2025, 1, 3, 10, 7))],
+    ]
+    for i, batch in enumerate(rows):
+        cols = list(zip(*batch))
+        pq.write_table(pa.table([pa.array(c, type=f.type) for c, f in zip(cols, schema)], schema=schema),
+                       os.path.join(landing, f"part-{i:03d}.parquet"))
+    devices = spark.createDataFrame([(1, 1)], "id bigint, group_id bigint")
+    groups = spark.createDataFrame([(1, "g")], "id bigint, name string")
+    out = os.path.join(scratch, "out")
+    feed_stream.stream_hourly_box_activity(spark, landing, devices, groups, out, os.path.join(scratch, "ckpt"),
+                                           lateness_s=3600, max_files_per_trigger=1).awaitTermination()
+    hours = {r.window_start.hour if r.window_start.day == 1 else 100 + r.window_start.hour: (r.captures, r.closed)
+             for r in feed_stream.hourly_activity(spark, out, lateness_s=3600).collect()}
+    assert hours == {10: (1, True), 110: (1, False)}
+    progress = feed_stream.read_batches(spark, os.path.join(out, "progress"), feed_stream.PROGRESS_SCHEMA)
+    assert sorted(r.late_dropped for r in progress.collect()) == [0, 0, 1]
