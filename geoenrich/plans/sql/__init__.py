@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return, used to test them.
+"""DuckDB SQL stating what several jobs return, used to test them.
 
 Each ``.sql`` file here reads the tables as views named ``gcp_groups``, ``gcp_devices``,
 ``gcp_captures``, ``capture_uploads``, ``lookup_responses`` and ``report_areas``. Files that
