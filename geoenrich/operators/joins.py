@@ -17,19 +17,30 @@ DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
 def checked_key_set(keys: DataFrame, column: str, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
-                    ) -> tuple[DataFrame, bool]:
-    """Distinct values of ``column`` as ``__key``, stored once, and whether to broadcast them."""
+                    ) -> tuple[DataFrame, bool, tuple | None]:
+    """Distinct non-null values of ``column`` as ``__key``, stored once; whether to broadcast
+    them; and their ``(min, max)`` (None when there are none), all from one pass."""
     distinct = keys.select(F.col(column).alias("__key")).where(F.col("__key").isNotNull()).distinct()
     stored = distinct.checkpoint(eager=True)
-    return stored, stored.count() <= max_broadcast_rows
+    stats = stored.agg(F.count(F.lit(1)).alias("n"), F.min("__key").alias("lo"), F.max("__key").alias("hi")).first()
+    bounds = None if stats["n"] == 0 else (stats["lo"], stats["hi"])
+    return stored, stats["n"] <= max_broadcast_rows, bounds
 
 
 def rows_with_key_in(big: DataFrame, big_column: str, keys: DataFrame, key_column: str,
                      max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Rows of ``big`` whose ``big_column`` occurs in ``keys[key_column]`` (a semi join)."""
-    key_set, small = checked_key_set(keys, key_column, max_broadcast_rows)
+    """Rows of ``big`` whose ``big_column`` occurs in ``keys[key_column]`` (a semi join).
+
+    The scan of ``big`` is first bounded to the keys' value range; the range reaches the
+    Parquet reader, whose statistics skip row groups outside it when ``big`` is clustered by
+    the key (as ascending capture ids are).
+    """
+    key_set, small, bounds = checked_key_set(keys, key_column, max_broadcast_rows)
+    if bounds is None:
+        return big.where(F.lit(False))
     right = F.broadcast(key_set) if small else key_set
-    return big.join(right, big[big_column] == right["__key"], "left_semi")
+    bounded = big.where(F.col(big_column).between(F.lit(bounds[0]), F.lit(bounds[1])))
+    return bounded.join(right, bounded[big_column] == right["__key"], "left_semi")
 
 
 def join_checked(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
