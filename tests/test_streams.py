@@ -20,6 +20,8 @@ def _split_feed(spark, folder, out_dir, parts):
     for i in range(parts):
         path = os.path.join(out_dir, f"part-{i:03d}.parquet")
         pq.write_table(feed.slice(i * size, size), path)
+        # Files land in order; the stream source orders new files by modification time.
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
         paths.append(path)
     return paths
 
@@ -81,8 +83,9 @@ def test_hourly_stream_drops_readings_behind_the_watermark(spark, scratch):
     ]
     for i, batch in enumerate(rows):
         cols = list(zip(*batch))
-        pq.write_table(pa.table([pa.array(c, type=f.type) for c, f in zip(cols, schema)], schema=schema),
-                       os.path.join(landing, f"part-{i:03d}.parquet"))
+        path = os.path.join(landing, f"part-{i:03d}.parquet")
+        pq.write_table(pa.table([pa.array(c, type=f.type) for c, f in zip(cols, schema)], schema=schema), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     devices = spark.createDataFrame([(1, 1)], "id bigint, group_id bigint")
     groups = spark.createDataFrame([(1, "g")], "id bigint, name string")
     out = os.path.join(scratch, "out")
