@@ -6,14 +6,32 @@ never shuffles the large table. The key set is stored once and counted first; on
 within ``max_broadcast_rows`` is it broadcast, otherwise the join falls back to a shuffle.
 :func:`join_checked` does the same for any small side (a dimension table, a set of broken
 references), so a large fact table is only shuffled when the other side really is large.
+
+When it must shuffle, one key of the large side may carry a large share of all rows (a
+stationary device, a coordinate read over and over). :func:`hot_keys` finds such keys with one
+partially aggregated pass and :func:`salted_join` spreads each one's rows over several tasks,
+copying the matching rows of the other side once per piece, so no task receives a whole hot key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+# A key of the shuffled side with more rows than this is split into pieces of at most this many
+# rows (about 100 MB of capture rows), each joined in its own task.
+DEFAULT_PIECE_ROWS = 1_000_000
+# At most this many hot keys are broadcast; the hot threshold is raised until they fit. A key
+# left out then carries fewer rows than the raised threshold, which is the bound that matters.
+MAX_HOT_KEYS = 100_000
+# Rows whose key has a null part never match; they are spread over this many salts instead of
+# all hashing to one shuffle partition.
+NULL_KEY_PIECES = 1024
+_PIECES = "__pieces"
+_SALT = "__salt"
 
 
 def checked_key_set(keys: DataFrame, column: str, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
@@ -44,9 +62,61 @@ def rows_with_key_in(big: DataFrame, big_column: str, keys: DataFrame, key_colum
 
 
 def join_checked(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
-                 max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                 max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                 piece_rows: int = DEFAULT_PIECE_ROWS) -> DataFrame:
     """Join ``big`` with ``small`` on the shared columns ``on``, broadcasting ``small`` only
-    after storing and counting it; beyond ``max_broadcast_rows`` it is a shuffle join."""
+    after storing and counting it; beyond ``max_broadcast_rows`` it is a shuffle join with the
+    hot keys of ``big`` split by :func:`salted_join`."""
     stored = small.checkpoint(eager=True)
-    right = F.broadcast(stored) if stored.count() <= max_broadcast_rows else stored
-    return big.join(right, on, how)
+    if stored.count() <= max_broadcast_rows:
+        return big.join(F.broadcast(stored), on, how)
+    return salted_join(big, stored, on, how, hot_keys(big, on, piece_rows))
+
+
+def _null_part(on: list[str]) -> Column:
+    return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in on])
+
+
+def hot_keys(big: DataFrame, on: list[str], piece_rows: int = DEFAULT_PIECE_ROWS,
+             max_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """Keys of ``big`` (no null part) with more than ``piece_rows`` rows, as ``on`` plus
+    ``__pieces``, the number of pieces of at most ``piece_rows`` rows their rows split into.
+
+    One pass over the key columns; partial aggregation collapses each key per task before the
+    shuffle, so a hot key costs one row per task there. The result is stored and counted; at
+    most ``max_keys`` keys are kept by raising the threshold (there are at most
+    ``rows / threshold`` keys above any threshold), which bounds what is broadcast.
+    """
+    if piece_rows < 1:
+        raise ValueError("piece_rows must be at least 1")
+    counts = (big.where(~_null_part(on)).groupBy(*on).agg(F.count(F.lit(1)).alias("__rows"))
+              .where(F.col("__rows") > piece_rows)).checkpoint(eager=True)
+    threshold = piece_rows
+    kept = counts
+    while kept.count() > max_keys:
+        threshold *= 2
+        kept = counts.where(F.col("__rows") > threshold)
+    return kept.select(*on, F.ceil(F.col("__rows") / F.lit(piece_rows)).cast("int").alias(_PIECES))
+
+
+def salted_join(big: DataFrame, small: DataFrame, on: list[str], how: str, hot: DataFrame) -> DataFrame:
+    """``big.join(small, on, how)`` for ``how`` in inner, left, left_semi and left_anti, with each
+    hot key of ``big`` spread over its pieces.
+
+    ``hot`` is the bounded output of :func:`hot_keys` and is broadcast. A row of a hot key takes a
+    salt in ``[0, pieces)`` from a hash of the whole row (the same on a retried task); the rows of
+    ``small`` with that key are copied once per salt. Other keys keep salt 0. Rows of ``big`` with
+    a null key part match nothing and are spread over ``NULL_KEY_PIECES`` salts.
+    """
+    if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
+        raise ValueError(f"salted_join does not support {how!r}")
+    pieces = F.broadcast(hot.select(*on, _PIECES))
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    spread = F.when(_null_part(on), F.lit(NULL_KEY_PIECES)).otherwise(F.coalesce(F.col(_PIECES), F.lit(1)))
+    left = (big.join(pieces, on, "left")
+            .withColumn(_SALT, F.pmod(row_hash, spread).cast("int"))
+            .drop(_PIECES))
+    right = (small.join(pieces, on, "left")
+             .withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_PIECES), F.lit(1)) - 1)))
+             .drop(_PIECES))
+    return left.join(right, [*on, _SALT], how).drop(_SALT)

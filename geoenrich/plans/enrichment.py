@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from .. import storage
 from ..operators.converters import Converter, finite_or_error
+from ..operators.joins import DEFAULT_PIECE_ROWS, hot_keys, salted_join
 from ..sources.tables import add_position_columns, require_position_columns
 
 log = logging.getLogger(__name__)
@@ -90,24 +91,26 @@ def convert_keys(keys: DataFrame, converter: Converter) -> DataFrame:
 
 
 def apply_positions(captures: DataFrame, converted_ok: DataFrame,
-                    matched: str = "__matched", broadcast: bool | None = None) -> DataFrame:
+                    matched: str = "__matched", broadcast: bool | None = None,
+                    piece_rows: int = DEFAULT_PIECE_ROWS) -> DataFrame:
     """The keyed update: rows whose coordinate converted take both new values.
 
     ``converted_ok`` must hold one row per key. Plain equality, so a null part never matches.
     Adds the boolean column ``matched``; callers count or drop it. ``broadcast=True`` ships the
-    conversions to every task (the captures are then never shuffled); ``False`` asks for a
-    sort-merge join, where adaptive execution splits the partitions of hot coordinates; ``None``
-    leaves the choice to the planner.
+    conversions to every task (the captures are then never shuffled); ``None`` leaves the choice
+    to the planner. ``False`` shuffles both sides: the coordinates of more than ``piece_rows``
+    captures are found first (one pass over the key columns, run at once) and their rows are
+    split into pieces of at most that size, so a stationary device's coordinate does not land
+    in one task.
     """
     right = converted_ok.select(
         *KEY, F.col("latitude").alias("__new_lat"), F.col("longitude").alias("__new_lon"),
         F.lit(True).alias(matched))
-    if broadcast is True:
-        right = F.broadcast(right)
-    elif broadcast is False:
-        right = right.hint("merge")
     cols = [c for c in captures.columns]
-    joined = captures.join(right, KEY, "left")
+    if broadcast is False:
+        joined = salted_join(captures, right, KEY, "left", hot_keys(captures, KEY, piece_rows))
+    else:
+        joined = captures.join(F.broadcast(right) if broadcast else right, KEY, "left")
     hit = F.coalesce(F.col(matched), F.lit(False))
     out = []
     for c in cols:
@@ -202,13 +205,16 @@ MAX_BROADCAST_CONVERSIONS = 2_000_000
 def run_enrichment(captures: DataFrame, converter: Converter, output_path: str, work_dir: str,
                    rejects_path: str | None = None, batches: int = 1,
                    max_batches: int | None = None, strict: bool = False,
-                   max_broadcast_conversions: int = MAX_BROADCAST_CONVERSIONS) -> EnrichResult:
+                   max_broadcast_conversions: int = MAX_BROADCAST_CONVERSIONS,
+                   piece_rows: int = DEFAULT_PIECE_ROWS) -> EnrichResult:
     """Enrich ``captures`` and write the result to ``output_path`` (which must not exist).
 
     ``work_dir`` holds the durable progress; reuse it to resume a stopped run. ``batches``
     (at least 1) splits the work list by key hash. ``max_batches`` stops this invocation after
     that many newly converted batches, leaving the rest for a restart. With ``strict``, raise
-    :class:`EnrichmentFailed` after writing when any coordinate failed.
+    :class:`EnrichmentFailed` after writing when any coordinate failed. Beyond
+    ``max_broadcast_conversions`` converted coordinates the update is a shuffle join whose hot
+    coordinates are split into pieces of ``piece_rows`` rows (see :func:`apply_positions`).
     """
     if batches < 1:
         raise ValueError("batches must be at least 1")
@@ -262,7 +268,8 @@ def run_enrichment(captures: DataFrame, converter: Converter, output_path: str,
 
     ok = conversions.where(F.col("error").isNull()).select(*KEY, "latitude", "longitude")
     updated = Observation("captures_updated")
-    enriched = apply_positions(captures, ok, broadcast=int(counts["ok"]) <= max_broadcast_conversions)
+    enriched = apply_positions(captures, ok, broadcast=int(counts["ok"]) <= max_broadcast_conversions,
+                               piece_rows=piece_rows)
     (enriched.observe(updated, F.count_if(F.col("__matched")).alias("n"))
      .drop("__matched").write.mode("errorifexists").parquet(output_path))
     result = EnrichResult(
