@@ -70,11 +70,17 @@ def _device_groups(devices: DataFrame, groups: DataFrame) -> DataFrame:
 
 def hourly_box_activity(uploads: DataFrame, devices: DataFrame, groups: DataFrame,
                         box: BoundingBox = LONDON) -> DataFrame:
-    """Per UTC hour of reading: inside-box captures, their distinct devices and groups."""
+    """Per UTC hour of reading: inside-box captures, their distinct devices and groups.
+
+    Readings are counted per hour and device before the device lookup, so the join sees one row
+    per device and hour however many readings a busy device sent.
+    """
     inside = positioned_feed(uploads).where(F.col("finite") & box.contains())
-    with_group = inside.join(_device_groups(devices, groups), "device_id", "left")
-    return (with_group.groupBy(F.window("captured_at", "1 hour").start.alias("window_start"))
-            .agg(F.count(F.lit(1)).alias("captures"), F.count_distinct("device_id").alias("devices"),
+    per_device = (inside.groupBy(F.window("captured_at", "1 hour").start.alias("window_start"), "device_id")
+                  .agg(F.count(F.lit(1)).alias("n")))
+    with_group = per_device.join(_device_groups(devices, groups), "device_id", "left")
+    return (with_group.groupBy("window_start")
+            .agg(F.sum("n").alias("captures"), F.count_distinct("device_id").alias("devices"),
                  F.count_distinct("group_id").alias("groups")))
 
 
