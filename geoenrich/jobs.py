@@ -18,7 +18,7 @@ from .operators.converters import ArithmeticConverter, GridConverter, build_conv
 from .operators.joins import join_checked
 from .operators.remote_lookup import (LOOKUP_SCHEMA, HttpLookupConverter, RecordedLookupConverter, ReplaySession,
                                       keys_with_recorded_answers)
-from .plans import audits, enrichment, feed, lookup, refresh, usage
+from .plans import audits, conversion_cache, enrichment, feed, lookup, refresh, usage
 from .streaming import feed_stream
 from .sources.tables import TableSet
 
@@ -227,6 +227,29 @@ def enrich_second_run(spark: SparkSession, folder: str) -> DataFrame:
     return enrichment.metrics_frame(spark, second)
 
 
+def conversion_cache_reuse(spark: SparkSession, folder: str) -> DataFrame:
+    """Two scheduled runs sharing a conversion cache: enrich the stored captures, merge the
+    upload feed's new captures into the result, enrich again. Per run: distinct pending
+    coordinates, successes served from the cache, successes converted, failures."""
+    t = _tables(spark, folder)
+    run = storage.new_run_dir(spark, "cache-reuse")
+    cache_dir = storage.join(run, "cache")
+    converter = GridConverter()
+    runs = []
+    captures = t.captures
+    for step in ("first", "second"):
+        if step == "second":
+            merged_path = storage.join(run, "merged")
+            feed.merge_uploads(captures, t.uploads, merged_path)
+            captures = enrichment.read_enriched(spark, merged_path)
+        done = conversion_cache.run_cached_enrichment(
+            captures, converter, cache_dir, output_path=storage.join(run, step, "enriched"),
+            work_dir=storage.join(run, step, "work"), rejects_path=storage.join(run, step, "rejects"))
+        runs.append(done)
+        captures = enrichment.read_enriched(spark, done.result.output_path)
+    return conversion_cache.runs_frame(spark, runs)
+
+
 def enrich_resume_after_stop(spark: SparkSession, folder: str, batches: int = 4, stop_after: int = 2) -> DataFrame:
     """Run with ``batches`` batches, stop after ``stop_after``, restart in the same work folder."""
     captures = _tables(spark, folder).captures

@@ -286,6 +286,17 @@ def run_enrichment(captures: DataFrame, converter: Converter, output_path: str,
     return result
 
 
+def read_conversions(spark: SparkSession, work_dir: str, batches: int = 1) -> DataFrame:
+    """The stored conversions of a finished run in ``work_dir``, failures included."""
+    paths = []
+    for b in range(batches):
+        done = _finished_attempt(spark, storage.join(work_dir, "conversions", f"batch={b}"))
+        if done is None:
+            raise FileNotFoundError(f"batch {b} of {work_dir} has no finished conversions")
+        paths.append(done)
+    return spark.read.schema(CONVERSIONS_SCHEMA).parquet(*paths)
+
+
 def rejected_coordinates(captures: DataFrame, converter: Converter) -> DataFrame:
     """Pending coordinates that a run would set aside, with reason and pending rows (lazy)."""
     converted = convert_keys(pending_coordinates(captures), converter)
