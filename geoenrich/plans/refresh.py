@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from .. import storage
 from ..functions.bbox import LONDON, BoundingBox
 from ..operators.converters import Converter, GridConverter
-from . import enrichment, feed, usage
+from . import conversion_cache, enrichment, feed, usage
 
 log = logging.getLogger(__name__)
 
@@ -34,16 +34,26 @@ def _done(spark, path: str) -> bool:
 
 def enrich_and_report(groups: DataFrame, devices: DataFrame, captures: DataFrame, run_dir: str,
                       converter: Converter | None = None, box: BoundingBox = LONDON, strict: bool = False,
-                      batches: int = 1) -> tuple[enrichment.EnrichResult | None, usage.GateResult, usage.ExportResult]:
-    """Enrich ``captures`` into ``run_dir/enriched``, then gate and export the usage report."""
+                      batches: int = 1, cache_dir: str | None = None
+                      ) -> tuple[enrichment.EnrichResult | None, usage.GateResult, usage.ExportResult]:
+    """Enrich ``captures`` into ``run_dir/enriched``, then gate and export the usage report.
+
+    With ``cache_dir``, conversions go through the cross-run cache there (see
+    :mod:`.conversion_cache`): only coordinates no earlier run converted reach the converter.
+    """
     spark = captures.sparkSession
     enriched_path = storage.join(run_dir, "enriched")
     result = None
     if not _done(spark, enriched_path):
-        result = enrichment.run_enrichment(
-            captures, converter or GridConverter(), output_path=enriched_path,
-            work_dir=storage.join(run_dir, "enrich-work"), rejects_path=storage.join(run_dir, "rejects"),
-            batches=batches)
+        converter = converter or GridConverter()
+        paths = dict(output_path=enriched_path, work_dir=storage.join(run_dir, "enrich-work"),
+                     rejects_path=storage.join(run_dir, "rejects"), batches=batches)
+        if cache_dir is None:
+            result = enrichment.run_enrichment(captures, converter, **paths)
+        else:
+            cached = conversion_cache.run_cached_enrichment(captures, converter, cache_dir, **paths)
+            log.info("cache: %d served, %d converted and added", cached.from_cache, cached.added)
+            result = cached.result
         log.info("enrichment: %s", result.as_row())
     enriched = enrichment.read_enriched(spark, enriched_path)
     gate = usage.completeness_gate(enriched, strict=strict)
@@ -54,13 +64,15 @@ def enrich_and_report(groups: DataFrame, devices: DataFrame, captures: DataFrame
 
 def scheduled_refresh(groups: DataFrame, devices: DataFrame, captures: DataFrame, uploads: DataFrame,
                       run_dir: str, converter: Converter | None = None, box: BoundingBox = LONDON,
-                      strict: bool = False, batches: int = 1) -> RefreshResult:
-    """Merge the feed into the captures, enrich the merged table, then gate and report."""
+                      strict: bool = False, batches: int = 1, cache_dir: str | None = None) -> RefreshResult:
+    """Merge the feed into the captures, enrich the merged table (through the conversion cache
+    in ``cache_dir`` when given), then gate and report."""
     spark = captures.sparkSession
     merged_path = storage.join(run_dir, "merged")
     if not _done(spark, merged_path):
         merge = feed.merge_uploads(captures, uploads, merged_path)
         log.info("merge: %d inserted, %d deliveries ignored", merge.rows_inserted, merge.deliveries_ignored)
     merged = enrichment.read_enriched(spark, merged_path)
-    result, gate, export = enrich_and_report(groups, devices, merged, run_dir, converter, box, strict, batches)
+    result, gate, export = enrich_and_report(groups, devices, merged, run_dir, converter, box, strict, batches,
+                                             cache_dir)
     return RefreshResult(merged_path=merged_path, enrich=result, gate=gate, export=export)

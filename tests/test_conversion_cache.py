@@ -84,3 +84,24 @@ def test_stopped_cached_run_resumes_to_the_same_result(spark, scratch):
     assert sorted(spark.read.parquet(resumed.result.output_path).collect()) == sorted(
         spark.read.parquet(plain.output_path).collect())
     assert resumed.added == plain.coords_processed
+
+
+def test_cached_scheduled_refresh_reports_the_same(spark, data_root, scratch):
+    from geoenrich.plans import refresh, usage
+    from geoenrich.sources.tables import TableSet
+
+    t = TableSet(spark, os.path.join(data_root, "odd"))
+    cache = os.path.join(scratch, "cache")
+    plain = refresh.scheduled_refresh(t.groups, t.devices, t.captures, t.uploads, os.path.join(scratch, "plain"))
+    first = refresh.scheduled_refresh(t.groups, t.devices, t.captures, t.uploads, os.path.join(scratch, "c1"),
+                                      cache_dir=cache)
+    cached_keys = read_cache(spark, cache, GridConverter()).count()
+    assert cached_keys == plain.enrich.coords_processed
+    # A second scheduled run over the first one's output takes its successes from the cache.
+    again = refresh.scheduled_refresh(t.groups, t.devices, enrichment.read_enriched(spark, first.merged_path),
+                                      t.uploads, os.path.join(scratch, "c2"), cache_dir=cache)
+    assert read_cache(spark, cache, GridConverter()).count() == cached_keys
+    for result in (first, again):
+        assert usage.read_report_rows(spark, result.export.rows_path).collect() == \
+            usage.read_report_rows(spark, plain.export.rows_path).collect()
+    assert again.enrich.coords_processed == plain.enrich.coords_processed
