@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from .. import storage
 from ..functions.bbox import LONDON, BoundingBox
 from ..functions.bng import reproject
-from ..operators.joins import rows_with_key_in
+from ..operators.joins import DEFAULT_MAX_BROADCAST_ROWS, hot_keys, rows_with_key_in, salted_join
 from ..plans.feed import first_deliveries
 from ..sources.tables import UPLOAD_SCHEMA, conform
 
@@ -173,7 +173,8 @@ DEFAULT_LATENESS_S = 4 * 24 * 3600
 def stream_hourly_box_activity(spark: SparkSession, feed_path: str, devices: DataFrame, groups: DataFrame,
                                output_dir: str, checkpoint_dir: str, box: BoundingBox = LONDON,
                                lateness_s: int = DEFAULT_LATENESS_S, max_files_per_trigger: int | None = None,
-                               available_now: bool = True) -> StreamingQuery:
+                               available_now: bool = True,
+                               max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> StreamingQuery:
     """Hourly inside-box counts, updated for the hours each micro-batch touches.
 
     The watermark is the latest reading time seen in earlier micro-batches minus
@@ -186,9 +187,12 @@ def stream_hourly_box_activity(spark: SparkSession, feed_path: str, devices: Dat
     accepted_dir = storage.join(output_dir, "accepted")
     hours_dir = storage.join(output_dir, "hours")
     progress_dir = storage.join(output_dir, "progress")
+    # The device links are stored and counted once per start; each micro-batch then broadcasts
+    # them, or beyond the limit shuffles with the batch's hot devices split into pieces.
     dev = (devices.where(F.col("group_id").isNotNull())
            .join(groups.select(F.col("id").alias("group_id")), "group_id", "left_semi")
-           .select(F.col("id").alias("device_id"), "group_id"))
+           .select(F.col("id").alias("device_id"), "group_id")).checkpoint(eager=True)
+    dev_small = dev.count() <= max_broadcast_rows
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _batch_done(spark, progress_dir, batch_id):
@@ -207,7 +211,11 @@ def stream_hourly_box_activity(spark: SparkSession, feed_path: str, devices: Dat
         seen = rows_with_key_in(accepted_so_far.select("capture_id"), "capture_id", first, "capture_id")
         fresh = first.where(~F.col("__late")).join(seen.select("capture_id"), "capture_id", "left_anti")
         inside = reproject(fresh, finite="finite").where(F.col("finite") & box.contains())
-        rows = (inside.join(dev, "device_id", "left")
+        if dev_small:
+            with_group = inside.join(F.broadcast(dev), "device_id", "left")
+        else:
+            with_group = salted_join(inside, dev, ["device_id"], "left", hot_keys(inside, ["device_id"]))
+        rows = (with_group
                 .select("capture_id", F.window("captured_at", "1 hour").start.alias("window_start"),
                         "device_id", "group_id"))
         if not _batch_done(spark, accepted_dir, batch_id):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from geoenrich.plans.feed import first_deliveries, new_captures
 from geoenrich.sources.tables import TableSet
@@ -65,7 +66,8 @@ def test_enrich_stream_matches_first_deliveries(spark, data_root, scratch):
     assert rejects.where("latitude IS NOT NULL").count() == 0
 
 
-def test_hourly_stream_drops_readings_behind_the_watermark(spark, scratch):
+@pytest.mark.parametrize("max_broadcast_rows", [2_000_000, 0])
+def test_hourly_stream_drops_readings_behind_the_watermark(spark, scratch, max_broadcast_rows):
     from datetime import datetime
 
     import pyarrow as pa
@@ -90,7 +92,8 @@ def test_hourly_stream_drops_readings_behind_the_watermark(spark, scratch):
     groups = spark.createDataFrame([(1, "g")], "id bigint, name string")
     out = os.path.join(scratch, "out")
     feed_stream.stream_hourly_box_activity(spark, landing, devices, groups, out, os.path.join(scratch, "ckpt"),
-                                           lateness_s=3600, max_files_per_trigger=1).awaitTermination()
+                                           lateness_s=3600, max_files_per_trigger=1,
+                                           max_broadcast_rows=max_broadcast_rows).awaitTermination()
     hours = {r.window_start.hour if r.window_start.day == 1 else 100 + r.window_start.hour: (r.captures, r.closed)
              for r in feed_stream.hourly_activity(spark, out, lateness_s=3600).collect()}
     assert hours == {10: (1, True), 110: (1, False)}
