@@ -30,7 +30,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=_U) * _U(_BASE))
-_BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
+_LOWER_VALUES = _BYTE_VALUES.copy()
+_LOWER_VALUES[65:91] = _BYTE_VALUES[97:123]
 
 
 def _power(kind: str, base: int, n: int) -> np.ndarray:
@@ -74,13 +75,18 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = True) -> np.ndarray:
+    """A hash for every span of bytes; with `lower`, A-Z count as a-z."""
+    sums = np.zeros(len(data) + 1, _U)
+    np.cumsum((_LOWER_VALUES if lower else _BYTE_VALUES)[data] * _power("up", _BASE, len(data) + 1)[:-1], out=sums[1:])
+    down = _power("down", pow(_BASE, -1, 1 << 64), len(data) + 1)
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A hash for every word, and each row's first word (with the word count at the end)."""
     starts, ends, rows = word_spans(data, offsets)
-    sums = np.zeros(len(data) + 1, _U)
-    np.cumsum(_BYTE_VALUES[data] * _power("up", _BASE, len(data) + 1)[:-1], out=sums[1:])
-    down = _power("down", pow(_BASE, -1, 1 << 64), len(data) + 1)
-    return mix((sums[ends] - sums[starts]) * down[starts]), rows
+    return span_hashes(data, starts, ends), rows
 
 
 def shingle_hashes(data: np.ndarray, offsets: np.ndarray, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
