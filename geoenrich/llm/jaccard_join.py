@@ -333,3 +333,16 @@ def _pairs_beside_hubs(stars: DataFrame, percent: int) -> DataFrame:
     return (loose.join(able.select(F.col("a").alias("hub"), F.col("b").alias("y"), "size", F.col("most").alias("y_most")), ["hub", "size"])
             .where("x <> y").where(f"{100 + percent} * least(x_most, y_most) >= {percent} * (x_size + size)")
             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), F.lit(False).alias("star")).distinct())
+
+
+def one_of_each_group(documents: DataFrame, **how: int) -> DataFrame:
+    """`documents` without those that similar_groups puts behind a smaller doc_id.
+
+    Rows that repeat a doc_id are one document, and one of them stays. Rows without a doc_id stay.
+    """
+    groups = stored(similar_groups(documents, **how).where("doc_id IS NOT NULL"), "groups")
+    kept = documents.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    repeated = stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return kept.select(documents.columns)

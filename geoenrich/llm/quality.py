@@ -169,3 +169,14 @@ def score(documents: DataFrame, model: AttentionModel) -> DataFrame:
                                                  ["doc_id", "score"])
     rows = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")
+
+
+def keep_good(documents: DataFrame, model: AttentionModel, least: float = 0.5) -> DataFrame:
+    """The rows of `documents` whose text scores at least `least`, with all their columns."""
+    at = documents.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, features, rows in passage_features(batch.column(at).cast(pa.string())):
+                yield batch.slice(first, len(rows) - 1).filter(pa.array(model.scores(features, rows) >= least))
+    return documents.mapInArrow(run, documents.schema)
