@@ -155,7 +155,8 @@ def _postings(width: int, percent: int, bits: int, shared, frequent):
                 place = before[:-1] - np.repeat(before[rows[:-1]], counts)
                 take = ~common & (place < np.repeat(counts - overlap + 1, counts))
                 take[take] = _in_filter(seen, hashes[take])
-                keys, whose, single = [hashes[take]], [owner[take]], [np.ones(int(take.sum()), bool)]
+                # rest: how many shingles a set can share with one whose first common shingle is this
+                keys, whose, rest = [hashes[take]], [owner[take]], [counts[owner[take]] - place[take]]
                 for k in np.flatnonzero(rare < counts):
                     n, least = int(counts[k]), int(overlap[k])
                     mine = hashes[rows[k]:rows[k + 1]][common[rows[k]:rows[k + 1]]]
@@ -163,44 +164,50 @@ def _postings(width: int, percent: int, bits: int, shared, frequent):
                         found = _pair_keys(mine[:max(0, n - least + 1 + g - int(rare[k]))], g)
                         keys.append(found)
                         whose.append(np.full(len(found), k))
-                        single.append(np.zeros(len(found), bool))
-                keys, whose, single = np.concatenate(keys), np.concatenate(whose), np.concatenate(single)
+                        rest.append(np.full(len(found), n))
+                single = np.repeat([True, False], [len(keys[0]), sum(map(len, keys[1:]))])
+                keys, whose, rest = np.concatenate(keys), np.concatenate(whose), np.concatenate(rest)
                 order = np.argsort(keys)
-                keys, whose, single = keys[order], whose[order], single[order]
+                keys, whose, rest, single = keys[order], whose[order], rest[order], single[order]
                 cuts = np.searchsorted(keys >> _U(64 - bits), np.arange((1 << bits) + 1).astype(_U))
                 full = np.flatnonzero(np.diff(cuts))
-                data = [keys, nodes[whose], np.where(single, -1, rare[whose]).astype(np.int32)]
+                data = [keys, nodes[whose], *(x.astype(np.int32) for x in (np.where(single, -1, rare[whose]), rest, counts[whose]))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(full.astype(np.int32)), *(_binary([x[cuts[k]:cuts[k + 1]] for k in full]) for x in data)],
-                    ["part", "keys", "nodes", "rare"])
+                    ["part", "keys", "nodes", "rare", "rest", "sizes"])
     return run
 
 
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _candidates(percent: int):
     """Pairs to compare: (a, b, star). star: a is the hub of a large group that b belongs to."""
+    return lambda batches: _pairs_by_key(batches, percent)
+
+
+def _pairs_by_key(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     held: dict[int, list[tuple[bytes, ...]]] = {}
     for batch in batches:
-        for part, *data in zip(*(batch.column(k).to_pylist() for k in range(4))):
+        for part, *data in zip(*(x.to_pylist() for x in batch.columns)):
             held.setdefault(part, []).append(tuple(data))
     for part in list(held):
         rows = held.pop(part)
-        keys, nodes, rare = (np.frombuffer(b"".join(x[k] for x in rows), t) for k, t in enumerate((_U, np.int64, np.int32)))
-        order = np.lexsort((nodes, rare, keys))
-        keys, nodes, rare = keys[order], nodes[order], rare[order]
+        data = [np.frombuffer(b"".join(x[k] for x in rows), t) for k, t in enumerate((_U, np.int64, np.int32, np.int32, np.int32))]
+        order = np.lexsort((data[1], data[2], data[0]))
+        keys, nodes, rare, rest, sizes_of = (x[order] for x in data)
         new = np.ones(len(keys), bool)
         new[1:] = (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])
-        keys, nodes, rare = keys[new], nodes[new], rare[new]
+        keys, nodes, rare, rest, sizes_of = (x[new] for x in (keys, nodes, rare, rest, sizes_of))
         first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
         sizes = np.diff(np.append(first, len(keys)))
         hub = np.repeat(first, sizes)
         large = (np.repeat(sizes, sizes) > SMALL_GROUP) & (rare >= 0)
         star = large & (hub != np.arange(len(keys)))
         found = [np.stack([nodes[hub[star]], nodes[star], np.ones(int(star.sum()), np.int64)])]
-        keys, nodes = keys[~large], nodes[~large]
+        keys, nodes, rest, sizes_of = (x[~large] for x in (keys, nodes, rest, sizes_of.astype(np.int64)))
         for step in range(1, len(keys)):
             same = keys[step:] == keys[:-step]
             if not same.any():
                 break
+            same &= (100 + percent) * np.minimum(rest[step:], rest[:-step]) >= percent * (sizes_of[step:] + sizes_of[:-step])
             a, b = nodes[step:][same], nodes[:-step][same]
             pairs = np.stack([np.minimum(a, b), np.maximum(a, b), np.zeros(len(a), np.int64)])
             found.append(np.unique(pairs, axis=1))
@@ -290,8 +297,8 @@ def similar_groups(documents: DataFrame, *, width: int = 5, percent: int = 80) -
     shared = spark.sparkContext.broadcast(shared)
 
     pairs = stored(docs.select("text")
-                   .mapInArrow(_postings(width, percent, bits, shared, frequent), "part int, keys binary, nodes binary, rare binary")
-                   .repartition(parts, "part").mapInArrow(_candidates, "a long, b long, star boolean")
+                   .mapInArrow(_postings(width, percent, bits, shared, frequent), "part int, keys binary, nodes binary, rare binary, rest binary, sizes binary")
+                   .repartition(parts, "part").mapInArrow(_candidates(percent), "a long, b long, star boolean")
                    .groupBy("a", "b").agg(F.max("star").alias("star")), "candidate-pairs")
     firsts = members.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"))
 
