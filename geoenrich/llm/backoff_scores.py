@@ -137,7 +137,7 @@ def backoff_scores(documents: DataFrame, *, order: int = 3, discount: float = 0.
     docs = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     characters = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(12, (characters // PART_CHARACTERS).bit_length())
+    bits = min(20, (characters // PART_CHARACTERS).bit_length())
     dealt = docs.withColumn("batch", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + characters // BATCH_CHARACTERS)))
     totals = (dealt.groupBy("batch").applyInArrow(_sent(order, max(1, bits)), "part int, batch long, n int, grams binary, counts binary")
               .repartition(max(1, 1 << bits), "part").mapInArrow(_counted, "batch long, n int, part int, totals binary"))

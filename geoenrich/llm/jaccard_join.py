@@ -277,7 +277,7 @@ def similar_groups(documents: DataFrame, *, width: int = 5, percent: int = 80) -
     total = members.agg(F.sum("n_shingles")).first()[0] or 0
     if not total:
         return members.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    bits = min(12, max(4, (total // HASHES_PER_TASK).bit_length()))
+    bits = min(20, max(4, (total // HASHES_PER_TASK).bit_length()))
     parts = max(1 << bits, total // HASHES_PER_TASK)
 
     counted = stored(docs.select("text").mapInArrow(_by_range(width, bits), "part int, hashes binary, counts binary")
