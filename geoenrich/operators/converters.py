@@ -94,7 +94,7 @@ class PythonConverter:
                     except Exception as exc:  # every failure is isolated to its key
                         lats.append(None)
                         lons.append(None)
-                        errors.append(f"{type(exc).__name__}: {exc}"[:500])
+                        errors.append(f"{type(exc).__name__}: {exc}")
                 yield pd.DataFrame({
                     "easting": pdf["easting"].astype("int64"),
                     "northing": pdf["northing"].astype("int64"),

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.lookup_response import judge_answers, judge_response
+from ..storage import fingerprint
 
 LOOKUP_SCHEMA = ("easting bigint, northing bigint, latitude double, longitude double, error string, "
                  "attempts int")
@@ -77,7 +78,12 @@ class RecordedLookupConverter:
         self.responses = responses
         self.first_attempt = first_attempt
         self.attempts = attempts
-        self.identity = identity or f"recorded-lookup:{first_attempt}+{attempts}"
+        self._identity = identity
+
+    @property
+    def identity(self) -> str:
+        """Names the answers too, so a run's progress is not reused with others."""
+        return self._identity or f"recorded-lookup:{self.first_attempt}+{self.attempts}:{fingerprint(self.responses)}"
 
     def convert(self, keys: DataFrame) -> DataFrame:
         out = recorded_outcomes(keys, self.responses, self.first_attempt, self.attempts)
@@ -109,7 +115,7 @@ class LookupClient:
                                         timeout=self.timeout)
                 lat, lon, error = judge_response(int(resp.status_code), resp.text)
             except Exception as exc:  # timeouts and connection errors are retried like bad answers
-                lat, lon, error = None, None, f"{type(exc).__name__}: {exc}"[:500]
+                lat, lon, error = None, None, f"{type(exc).__name__}: {exc}"
             if error is None:
                 break
             if attempt < self.max_retries - 1:

@@ -91,7 +91,7 @@ class CachedRun:
 
 
 def run_cached_enrichment(captures: DataFrame, converter: Converter, cache_dir: str, output_path: str,
-                          work_dir: str, batches: int = 1, **kwargs) -> CachedRun:
+                          work_dir: str, batches: int | None = None, **kwargs) -> CachedRun:
     """:func:`enrichment.run_enrichment` with ``converter`` behind the cache in ``cache_dir``.
 
     Resuming a stopped run with the same ``work_dir`` works as for an uncached run. Once the
@@ -103,7 +103,7 @@ def run_cached_enrichment(captures: DataFrame, converter: Converter, cache_dir:
                                        work_dir=work_dir, batches=batches, **kwargs)
     if not result.finished:
         return CachedRun(result, 0, 0, 0)
-    conversions = enrichment.read_conversions(spark, work_dir, batches)
+    conversions = enrichment.read_conversions(spark, work_dir)
     served = conversions.where(F.col("error").isNull()).join(snapshot.select(*KEY), KEY, "left_semi").count()
     added = add_to_cache(spark, cache_dir, converter, conversions)
     return CachedRun(result, from_cache=served, converted=result.coords_processed - served, added=added)

@@ -20,7 +20,6 @@ folder counts only once Spark's commit marker (``_SUCCESS``) is in it.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import logging
 import posixpath
@@ -40,7 +39,7 @@ log = logging.getLogger(__name__)
 KEY = ["easting", "northing"]
 
 # Schemas of the stored work list and conversions, so empty outputs read back too.
-KEYS_SCHEMA = "easting bigint, northing bigint, pending_rows bigint, batch int"
+KEYS_SCHEMA = "easting bigint, northing bigint, pending_rows bigint"
 CONVERSIONS_SCHEMA = ("easting bigint, northing bigint, latitude double, longitude double, error string, "
                       "pending_rows bigint")
 ENRICHED_SCHEMA = ("id bigint, device_id bigint, easting bigint, northing bigint, latitude double, "
@@ -156,22 +155,13 @@ class EnrichmentFailed(RuntimeError):
         self.result = result
 
 
-def input_identity(df: DataFrame) -> str:
-    """A fingerprint of an input snapshot: its files and its plan."""
-    files = sorted(df.inputFiles())
-    h = hashlib.sha256()
-    for f in files:
-        h.update(f.encode("utf-8"))
-        h.update(b"\0")
-    h.update(str(df.semanticHash()).encode("utf-8"))
-    return h.hexdigest()
-
-
 def _refuse_overlap(captures: DataFrame, output_path: str) -> None:
     for f in captures.inputFiles():
         folder = posixpath.dirname(f)
-        if storage.is_within(f, output_path) or storage.is_within(output_path, folder):
-            raise ValueError(f"output {output_path} would overlap the input {folder}")
+        # A folder with a commit marker or several parts is a table; a lone file's neighbours are not its own.
+        table = folder if posixpath.basename(f).startswith("part-") else f
+        if storage.is_within(f, output_path) or storage.is_within(output_path, table):
+            raise ValueError(f"output {output_path} would overlap the input {table}")
 
 
 def _finished_attempt(spark: SparkSession, folder: str) -> str | None:
@@ -185,57 +175,73 @@ def _new_attempt(folder: str) -> str:
     return storage.join(folder, f"attempt={uuid.uuid4().hex}")
 
 
-def _check_manifest(spark: SparkSession, work_dir: str, manifest: dict) -> None:
+def _check_manifest(spark: SparkSession, work_dir: str, manifest: dict) -> bool:
+    """Whether ``work_dir`` already holds progress of this very run; an error if it holds another's."""
     path = storage.join(work_dir, "manifest.json")
     found = storage.read_text(spark, path)
     if found is None:
         storage.write_text(spark, path, json.dumps(manifest, sort_keys=True))
-        return
+        return False
     recorded = json.loads(found)
     if recorded != manifest:
         diff = sorted(k for k in set(recorded) | set(manifest) if recorded.get(k) != manifest.get(k))
         raise CheckpointMismatch(f"{work_dir} holds progress for another {', '.join(diff)}")
+    return True
+
+
+def finished_result(spark: SparkSession, work_dir: str) -> EnrichResult | None:
+    """The stored result of a run that came to its end, or None."""
+    found = storage.read_text(spark, storage.join(work_dir, "result.json"))
+    return found and EnrichResult(**json.loads(found))
 
 
 # Converted coordinates up to this many rows (about 40 bytes each in a hash table) are broadcast
 # to the keyed update; beyond it the update is a sort-merge join.
 MAX_BROADCAST_CONVERSIONS = 2_000_000
+# Coordinates that a batch converts, unless the caller sets the number of batches: what a stop can lose.
+COORDINATES_PER_BATCH = 1_000_000
 
 
 def run_enrichment(captures: DataFrame, converter: Converter, output_path: str, work_dir: str,
-                   rejects_path: str | None = None, batches: int = 1,
+                   rejects_path: str | None = None, batches: int | None = None,
                    max_batches: int | None = None, strict: bool = False,
                    max_broadcast_conversions: int = MAX_BROADCAST_CONVERSIONS,
                    piece_rows: int = DEFAULT_PIECE_ROWS) -> EnrichResult:
     """Enrich ``captures`` and write the result to ``output_path`` (which must not exist).
 
-    ``work_dir`` holds the durable progress; reuse it to resume a stopped run. ``batches``
-    (at least 1) splits the work list by key hash. ``max_batches`` stops this invocation after
+    ``work_dir`` holds the durable progress; reuse it, in this or another session, to resume a
+    stopped run. A run that was stopped while it wrote ``output_path`` writes beside it when it is
+    resumed: the result says where. A finished run only returns its result again. ``batches``
+    (at least 1) splits the work list by key hash; by default a batch has about
+    ``COORDINATES_PER_BATCH`` coordinates. ``max_batches`` stops this invocation after
     that many newly converted batches, leaving the rest for a restart. With ``strict``, raise
     :class:`EnrichmentFailed` after writing when any coordinate failed. Beyond
     ``max_broadcast_conversions`` converted coordinates the update is a shuffle join whose hot
     coordinates are split into pieces of ``piece_rows`` rows (see :func:`apply_positions`).
     """
-    if batches < 1:
+    if batches is not None and batches < 1:
         raise ValueError("batches must be at least 1")
     spark = captures.sparkSession
     _refuse_overlap(captures, output_path)
     captures, _ = add_position_columns(captures)
     rejects_path = rejects_path or storage.join(work_dir, "rejects")
-    _check_manifest(spark, work_dir, {
-        "input": input_identity(captures), "converter": converter.identity, "batches": batches,
+    resumed = _check_manifest(spark, work_dir, {
+        "input": storage.fingerprint(captures), "converter": converter.identity, "batches": batches, "output": output_path,
     })
-
-    keys_path = None
-    if batches > 1:
-        # Several batches read one stored work list; a single batch converts it straight away.
-        keys_dir = storage.join(work_dir, "keys")
-        keys_path = _finished_attempt(spark, keys_dir)
-        if keys_path is None:
-            keys_path = _new_attempt(keys_dir)
-            (pending_coordinates(captures)
-             .withColumn("batch", F.pmod(F.xxhash64(*KEY), F.lit(batches)).cast("int"))
-             .write.partitionBy("batch").parquet(keys_path))
+    if resumed and (result := finished_result(spark, work_dir)):
+        return result
+    if not resumed and storage.path_exists(spark, output_path):
+        raise FileExistsError(f"output {output_path} exists")
+
+    # The captures are scanned once for the work list; conversion and counts read the stored list.
+    keys_dir = storage.join(work_dir, "keys")
+    keys_path = _finished_attempt(spark, keys_dir)
+    if keys_path is None:
+        keys_path = _new_attempt(keys_dir)
+        pending_coordinates(captures).write.parquet(keys_path)
+    keys = spark.read.schema(KEYS_SCHEMA).parquet(keys_path)
+    if batches is None:
+        batches = 1 + keys.count() // COORDINATES_PER_BATCH
 
     converted_paths = []
     newly_done = 0
@@ -246,39 +252,39 @@ def run_enrichment(captures: DataFrame, converter: Converter, output_path: str,
             if max_batches is not None and newly_done >= max_batches:
                 log.info("stopping after %d new batch(es); %s resumes the rest", newly_done, work_dir)
                 return EnrichResult(0, 0, 0, finished=False)
-            if keys_path is None:
-                keys = pending_coordinates(captures)
-            else:
-                keys = spark.read.schema(KEYS_SCHEMA).parquet(keys_path).where(F.col("batch") == b).drop("batch")
             done = _new_attempt(batch_dir)
-            convert_keys(keys, converter).write.parquet(done)
+            convert_keys(keys.where(F.pmod(F.xxhash64(*KEY), F.lit(batches)) == b), converter).write.parquet(done)
             newly_done += 1
             log.info("batch %d of %d converted", b + 1, batches)
         converted_paths.append(done)
 
     conversions = spark.read.schema(CONVERSIONS_SCHEMA).parquet(*converted_paths)
-    # The run counts are observed while the rejects are written: one pass over the conversions.
-    tally = Observation("conversions")
-    (conversions.observe(tally, F.count_if(F.col("error").isNull()).alias("ok"),
-                         F.count_if(F.col("error").isNotNull()).alias("failed"))
-     .where(F.col("error").isNotNull())
-     .select(*KEY, F.col("error").alias("reason"), "pending_rows")
-     .write.parquet(rejects_path))
-    counts = tally.get
+    counts = conversions.agg(F.count_if(F.col("error").isNull()).alias("ok"),
+                             F.count_if(F.col("error").isNotNull()).alias("failed")).first()
+    rejects = storage.finished_copy(spark, rejects_path)
+    if rejects is None:
+        rejects = storage.next_copy(spark, rejects_path)
+        (conversions.where(F.col("error").isNotNull()).select(*KEY, F.col("error").alias("reason"), "pending_rows")
+         .write.parquet(rejects))
 
     ok = conversions.where(F.col("error").isNull()).select(*KEY, "latitude", "longitude")
-    updated = Observation("captures_updated")
-    enriched = apply_positions(captures, ok, broadcast=int(counts["ok"]) <= max_broadcast_conversions,
+    enriched = apply_positions(captures, ok, broadcast=counts["ok"] <= max_broadcast_conversions,
                                piece_rows=piece_rows)
-    (enriched.observe(updated, F.count_if(F.col("__matched")).alias("n"))
-     .drop("__matched").write.mode("errorifexists").parquet(output_path))
+    written = storage.finished_copy(spark, output_path)
+    if written is None:
+        written = storage.next_copy(spark, output_path)
+        updated = Observation("captures_updated")
+        (enriched.observe(updated, F.count_if(F.col("__matched")).alias("n"))
+         .drop("__matched").write.parquet(written))
+        n_updated = updated.get["n"]
+    else:  # stopped between this write and the result's: only the count is missing
+        n_updated = enriched.where("__matched").count()
     result = EnrichResult(
-        coords_processed=int(counts["ok"]), captures_updated=int(updated.get["n"]),
+        coords_processed=int(counts["ok"]), captures_updated=int(n_updated),
         coords_failed=int(counts["failed"]), finished=True,
-        output_path=output_path, rejects_path=rejects_path,
+        output_path=written, rejects_path=rejects,
     )
-    storage.write_text(spark, storage.join(work_dir, f"result-{uuid.uuid4().hex[:8]}.json"),
-                       json.dumps(asdict(result), sort_keys=True))
+    storage.write_text(spark, storage.join(work_dir, "result.json"), json.dumps(asdict(result), sort_keys=True))
     if result.coords_failed:
         log.warning("%d coordinate(s) failed and stay pending; see %s", result.coords_failed, rejects_path)
     if strict and not result.succeeded:
@@ -286,14 +292,13 @@ def run_enrichment(captures: DataFrame, converter: Converter, output_path: str,
     return result
 
 
-def read_conversions(spark: SparkSession, work_dir: str, batches: int = 1) -> DataFrame:
+def read_conversions(spark: SparkSession, work_dir: str) -> DataFrame:
     """The stored conversions of a finished run in ``work_dir``, failures included."""
-    paths = []
-    for b in range(batches):
-        done = _finished_attempt(spark, storage.join(work_dir, "conversions", f"batch={b}"))
-        if done is None:
-            raise FileNotFoundError(f"batch {b} of {work_dir} has no finished conversions")
-        paths.append(done)
+    folder = storage.join(work_dir, "conversions")
+    batches = storage.list_dirs(spark, folder)
+    paths = [_finished_attempt(spark, storage.join(folder, b)) for b in batches]
+    if not paths or None in paths:
+        raise FileNotFoundError(f"{work_dir} has unfinished conversions")
     return spark.read.schema(CONVERSIONS_SCHEMA).parquet(*paths)
 
 

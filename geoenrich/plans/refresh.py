@@ -23,30 +23,26 @@ log = logging.getLogger(__name__)
 @dataclass(frozen=True)
 class RefreshResult:
     merged_path: str
-    enrich: enrichment.EnrichResult | None
+    enrich: enrichment.EnrichResult
     gate: usage.GateResult
     export: usage.ExportResult
 
 
-def _done(spark, path: str) -> bool:
-    return storage.path_exists(spark, storage.join(path, "_SUCCESS"))
-
-
 def enrich_and_report(groups: DataFrame, devices: DataFrame, captures: DataFrame, run_dir: str,
                       converter: Converter | None = None, box: BoundingBox = LONDON, strict: bool = False,
-                      batches: int = 1, cache_dir: str | None = None
-                      ) -> tuple[enrichment.EnrichResult | None, usage.GateResult, usage.ExportResult]:
+                      batches: int | None = None, cache_dir: str | None = None
+                      ) -> tuple[enrichment.EnrichResult, usage.GateResult, usage.ExportResult]:
     """Enrich ``captures`` into ``run_dir/enriched``, then gate and export the usage report.
 
     With ``cache_dir``, conversions go through the cross-run cache there (see
     :mod:`.conversion_cache`): only coordinates no earlier run converted reach the converter.
     """
     spark = captures.sparkSession
-    enriched_path = storage.join(run_dir, "enriched")
-    result = None
-    if not _done(spark, enriched_path):
+    work_dir = storage.join(run_dir, "enrich-work")
+    result = enrichment.finished_result(spark, work_dir)
+    if result is None:
         converter = converter or GridConverter()
-        paths = dict(output_path=enriched_path, work_dir=storage.join(run_dir, "enrich-work"),
+        paths = dict(output_path=storage.join(run_dir, "enriched"), work_dir=work_dir,
                      rejects_path=storage.join(run_dir, "rejects"), batches=batches)
         if cache_dir is None:
             result = enrichment.run_enrichment(captures, converter, **paths)
@@ -55,7 +51,7 @@ def enrich_and_report(groups: DataFrame, devices: DataFrame, captures: DataFrame
             log.info("cache: %d served, %d converted and added", cached.from_cache, cached.added)
             result = cached.result
         log.info("enrichment: %s", result.as_row())
-    enriched = enrichment.read_enriched(spark, enriched_path)
+    enriched = enrichment.read_enriched(spark, result.output_path)
     gate = usage.completeness_gate(enriched, strict=strict)
     report_dir = storage.join(run_dir, "report")
     export = usage.export_usage_report(usage.usage_report(groups, devices, enriched, box), report_dir)
@@ -64,12 +60,13 @@ def enrich_and_report(groups: DataFrame, devices: DataFrame, captures: DataFrame
 
 def scheduled_refresh(groups: DataFrame, devices: DataFrame, captures: DataFrame, uploads: DataFrame,
                       run_dir: str, converter: Converter | None = None, box: BoundingBox = LONDON,
-                      strict: bool = False, batches: int = 1, cache_dir: str | None = None) -> RefreshResult:
+                      strict: bool = False, batches: int | None = None, cache_dir: str | None = None) -> RefreshResult:
     """Merge the feed into the captures, enrich the merged table (through the conversion cache
     in ``cache_dir`` when given), then gate and report."""
     spark = captures.sparkSession
-    merged_path = storage.join(run_dir, "merged")
-    if not _done(spark, merged_path):
+    merged_path = storage.finished_copy(spark, storage.join(run_dir, "merged"))
+    if merged_path is None:
+        merged_path = storage.next_copy(spark, storage.join(run_dir, "merged"))
         merge = feed.merge_uploads(captures, uploads, merged_path)
         log.info("merge: %d inserted, %d deliveries ignored", merge.rows_inserted, merge.deliveries_ignored)
     merged = enrichment.read_enriched(spark, merged_path)

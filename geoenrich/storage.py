@@ -7,11 +7,16 @@ executor that wrote it, so no job falls back to one: an unset setting is an erro
 
 from __future__ import annotations
 
+import hashlib
+import itertools
 import posixpath
+import re
 import uuid
+from collections.abc import Iterator
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class MissingCheckpointDir(RuntimeError):
@@ -99,6 +104,44 @@ def is_within(child: str, parent: str) -> bool:
     return c == p or c.startswith(p + "/")
 
 
+def finished_copy(spark: SparkSession, path: str) -> str | None:
+    """The first of ``path``, ``path-2``, ``path-3``, ... that a job wrote to its end."""
+    for candidate in _copies(path):
+        if not path_exists(spark, candidate):
+            return None
+        if path_exists(spark, join(candidate, "_SUCCESS")):
+            return candidate
+
+
+def next_copy(spark: SparkSession, path: str) -> str:
+    """The first of ``path``, ``path-2``, ``path-3``, ... that does not exist.
+
+    A job that was stopped while it wrote leaves a part of its output; its restart writes beside it.
+    """
+    return next(c for c in _copies(path) if not path_exists(spark, c))
+
+
+def _copies(path: str) -> Iterator[str]:
+    yield path
+    yield from (f"{path}-{n}" for n in itertools.count(2))
+
+
+def fingerprint(df: DataFrame) -> str:
+    """What identifies a table's content in every session: its plan, and its files' names, sizes and times.
+
+    Tables that are not read from files are identified by all their rows.
+    """
+    plan = re.sub(r"#\d+L?", "", df._jdf.queryExecution().analyzed().toString())
+    if not df._jdf.queryExecution().analyzed().metadataOutput().isEmpty():
+        files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        rows = files.select(F.xxhash64(*files.columns).alias("h"))
+    else:
+        plan = df.schema.simpleString()
+        rows = df.select(F.xxhash64(*df.columns).alias("h"))
+    found = rows.agg(F.count("*"), F.sum(F.col("h").cast("decimal(38,0)"))).first()
+    return hashlib.sha256(f"{plan}|{found[0]}|{found[1]}".encode()).hexdigest()
+
+
 def _norm(path: str) -> str:
     s = path
     if s.startswith("file://"):

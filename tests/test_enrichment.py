@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import math
 import os
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,24 +55,24 @@ def test_add_position_columns_is_idempotent(spark):
 
 def test_pending_work_list_and_missing_count(spark):
     caps = fx.captures(spark)
-    assert enrichment.pending_coordinates(caps).count() == 6
-    assert enrichment.missing_count(caps) == 9
+    assert enrichment.pending_coordinates(caps).count() == 7
+    assert enrichment.missing_count(caps) == 11
 
 
 def test_keyed_update_fills_every_row_of_a_coordinate(spark):
     caps = fx.captures(spark)
-    ok = spark.createDataFrame([(533630, 180220, 51.5, -0.1)],
+    ok = spark.createDataFrame([(541210, 179050, 51.5, -0.1)],
                                "easting bigint, northing bigint, latitude double, longitude double")
     updated = enrichment.apply_positions(caps, ok)
-    assert updated.where("__matched").count() == 2
-    assert enrichment.missing_count(updated.drop("__matched")) == 7
+    assert updated.where("__matched").count() == 3
+    assert enrichment.missing_count(updated.drop("__matched")) == 8
 
 
 def test_full_run_then_second_run(spark, scratch):
     converter = CountingConverter(spark)
     result = _run(spark, fx.raw_captures(spark), converter, scratch, "first")
-    assert (result.coords_processed, result.captures_updated, result.coords_failed) == (6, 9, 0)
-    assert converter.calls.value == 6
+    assert (result.coords_processed, result.captures_updated, result.coords_failed) == (7, 11, 0)
+    assert converter.calls.value == 7
     out = spark.read.parquet(result.output_path)
     assert enrichment.missing_count(out) == 0
     again = CountingConverter(spark)
@@ -81,41 +83,41 @@ def test_full_run_then_second_run(spark, scratch):
 
 
 def test_failing_coordinate_is_isolated_and_retried_later(spark, scratch):
-    result = _run(spark, fx.captures(spark), CountingConverter(spark, failing={(325000, 673500)}), scratch, "a")
-    assert (result.coords_processed, result.captures_updated, result.coords_failed) == (5, 7, 1)
+    result = _run(spark, fx.captures(spark), CountingConverter(spark, failing={(462730, 305910)}), scratch, "a")
+    assert (result.coords_processed, result.captures_updated, result.coords_failed) == (6, 9, 1)
     assert not result.succeeded
     out = spark.read.parquet(result.output_path)
     assert enrichment.missing_count(out) == 2
     rejects = spark.read.parquet(result.rejects_path).collect()
-    assert [(r.easting, r.northing, r.pending_rows) for r in rejects] == [(325000, 673500, 2)]
+    assert [(r.easting, r.northing, r.pending_rows) for r in rejects] == [(462730, 305910, 2)]
     healed = _run(spark, out, CountingConverter(spark), scratch, "b")
     assert (healed.coords_processed, healed.captures_updated, healed.coords_failed) == (1, 2, 0)
 
 
 def test_strict_run_raises_after_writing_successes(spark, scratch):
     with pytest.raises(EnrichmentFailed) as err:
-        _run(spark, fx.captures(spark), CountingConverter(spark, failing={(325000, 673500)}), scratch, strict=True)
-    assert spark.read.parquet(err.value.result.output_path).where("latitude IS NOT NULL").count() == 7
+        _run(spark, fx.captures(spark), CountingConverter(spark, failing={(462730, 305910)}), scratch, strict=True)
+    assert spark.read.parquet(err.value.result.output_path).where("latitude IS NOT NULL").count() == 9
 
 
 def test_partial_position_is_pending_and_both_values_rewritten(spark, scratch):
-    rows = [(1, 1, 533630, 180220, 9.0, None), (2, 1, 533700, 180300, 1.0, 2.0)]
+    rows = [(1, 1, 541210, 179050, 9.0, None), (2, 1, 541395, 179480, 1.0, 2.0)]
     result = _run(spark, fx.captures(spark, rows), CountingConverter(spark), scratch)
     out = _rows(spark, result.output_path)
-    assert (out[1].latitude, out[1].longitude) == (0.53363, 0.18022)
+    assert (out[1].latitude, out[1].longitude) == (0.54121, 0.17905)
     assert (out[2].latitude, out[2].longitude) == (1.0, 2.0)
     assert (result.coords_processed, result.captures_updated) == (1, 1)
 
 
 def test_filled_row_sharing_a_pending_coordinate_is_overwritten(spark, scratch):
-    rows = [(1, 1, 533630, 180220, 1.0, 1.0), (2, 1, 533630, 180220, None, None)]
+    rows = [(1, 1, 541210, 179050, 1.0, 1.0), (2, 1, 541210, 179050, None, None)]
     result = _run(spark, fx.captures(spark, rows), CountingConverter(spark), scratch)
     assert (result.coords_processed, result.captures_updated, result.coords_failed) == (1, 2, 0)
-    assert {(r.latitude, r.longitude) for r in _rows(spark, result.output_path).values()} == {(0.53363, 0.18022)}
+    assert {(r.latitude, r.longitude) for r in _rows(spark, result.output_path).values()} == {(0.54121, 0.17905)}
 
 
 def test_null_coordinate_fails_without_a_call(spark, scratch):
-    rows = [(1, 1, None, 180220, None, None), (2, 1, None, 180220, None, None), (3, 1, 533630, 180220, None, None)]
+    rows = [(1, 1, None, 179050, None, None), (2, 1, None, 179050, None, None), (3, 1, 541210, 179050, None, None)]
     converter = CountingConverter(spark)
     result = _run(spark, fx.captures(spark, rows), converter, scratch)
     assert (result.coords_processed, result.captures_updated, result.coords_failed) == (1, 1, 1)
@@ -136,7 +138,7 @@ def test_nan_or_infinite_results_are_failures(spark, scratch):
 
 
 def test_grid_converter_rejects_absurd_coordinates(spark, scratch):
-    rows = [(1, 1, 533630, 180220, None, None), (2, 1, 3_000_000_000, 5, None, None)]
+    rows = [(1, 1, 541210, 179050, None, None), (2, 1, 3_000_000_000, 5, None, None)]
     result = _run(spark, fx.captures(spark, rows), GridConverter(), scratch)
     assert (result.coords_processed, result.coords_failed) == (1, 1)
     assert [r.reason for r in spark.read.parquet(result.rejects_path).collect()] == ["not finite"]
@@ -158,10 +160,10 @@ def test_resume_skips_finished_batches_and_matches_one_shot(spark, scratch):
     before = first.calls.value
     rest = CountingConverter(spark)
     done = _run(spark, caps, rest, scratch, "resumed", batches=3)
-    assert before + rest.calls.value == 6
+    assert before + rest.calls.value == 7
     assert sorted(spark.read.parquet(done.output_path).collect()) == sorted(
         spark.read.parquet(one_shot.output_path).collect())
-    assert (done.coords_processed, done.captures_updated, done.coords_failed) == (6, 9, 0)
+    assert (done.coords_processed, done.captures_updated, done.coords_failed) == (7, 11, 0)
 
 
 def test_batch_count_does_not_change_the_result(spark, scratch):
@@ -195,7 +197,7 @@ def test_named_converters(spark):
     assert build_converter("bng").identity == GridConverter.identity
     with pytest.raises(ValueError):
         build_converter("nope")
-    assert ArithmeticPoint().convert(533630, 180221) == (0.53363, 0.180221)
+    assert ArithmeticPoint().convert(541210, 179051) == (0.54121, 0.179051)
     with pytest.raises(ValueError):
         ArithmeticPoint().convert(-11, 0)
 
@@ -206,23 +208,23 @@ def test_function_converter_plugs_any_dataframe_function(spark, scratch):
                            F.lit(None).cast("string").alias("error"))
 
     result = _run(spark, fx.captures(spark), FunctionConverter(fixed, "fixed"), scratch)
-    assert result.captures_updated == 9
+    assert result.captures_updated == 11
 
 
 def test_scan_truncates_fractional_coordinates_and_requires_columns(spark, scratch):
     path = os.path.join(scratch, "frac")
-    spark.createDataFrame([(1, 1, 533630.7, 180220.2, None, None)],
+    spark.createDataFrame([(1, 1, 541210.7, 179050.2, None, None)],
                           "id bigint, device_id bigint, easting double, northing double, latitude double, "
                           "longitude double").write.parquet(path)
     (row,) = read_captures(spark, path).collect()
-    assert (row.easting, row.northing) == (533630, 180220)
+    assert (row.easting, row.northing) == (541210, 179050)
     with pytest.raises(MissingColumns):
         conform_captures(spark.createDataFrame([(1, 2)], "id bigint, easting bigint"))
     csv_path = os.path.join(scratch, "frac_csv")
-    spark.createDataFrame([("1", "1", "533630.7", "-180220.9")], "a string, b string, c string, d string") \
+    spark.createDataFrame([("1", "1", "541210.7", "-179050.9")], "a string, b string, c string, d string") \
         .toDF("id", "device_id", "easting", "northing").write.option("header", True).csv(csv_path)
     (row,) = read_captures(spark, csv_path, fmt="csv", header="true").collect()
-    assert (row.easting, row.northing) == (533630, -180220)
+    assert (row.easting, row.northing) == (541210, -179050)
 
 
 def test_broadcast_and_sort_merge_updates_agree(spark, scratch):
@@ -231,7 +233,56 @@ def test_broadcast_and_sort_merge_updates_agree(spark, scratch):
     large = _run(spark, caps, GridConverter(), scratch, "smj", max_broadcast_conversions=0)
     assert sorted(spark.read.parquet(small.output_path).collect()) == sorted(
         spark.read.parquet(large.output_path).collect())
-    ok = spark.createDataFrame([(533630, 180220, 1.0, 2.0)],
+    ok = spark.createDataFrame([(541210, 179050, 1.0, 2.0)],
                                "easting bigint, northing bigint, latitude double, longitude double")
-    plan = enrichment.apply_positions(caps, ok, broadcast=False)._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in plan or "AdaptiveSparkPlan" in plan
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = [enrichment.apply_positions(caps, ok, broadcast=b)._jdf.queryExecution().executedPlan().toString() for b in (True, False)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" not in plans[0] and "SortMergeJoin" in plans[1]
+
+
+RESUME = """
+import sys
+from pyspark.sql import SparkSession
+from geoenrich.operators.converters import GridConverter
+from geoenrich.plans.enrichment import run_enrichment
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+captures, out, work = sys.argv[1:]
+print("counts", run_enrichment(spark.read.parquet(captures), GridConverter(), out, work, batches=3).as_row())
+"""
+
+
+def test_another_process_finishes_a_stopped_run(spark, scratch):
+    captures, out, work = (os.path.join(scratch, x) for x in ("captures", "out", "work"))
+    fx.captures(spark).write.parquet(captures)
+    assert not run_enrichment(spark.read.parquet(captures), GridConverter(), out, work, batches=3, max_batches=1).finished
+    done = subprocess.run([sys.executable, "-c", RESUME, captures, out, work], capture_output=True, text=True, cwd=os.getcwd(),
+                          env={**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)}, timeout=300)
+    assert "'coords_processed': 7, 'captures_updated': 11, 'coords_failed': 0" in done.stdout, done.stderr[-2000:]
+    assert enrichment.missing_count(spark.read.parquet(out)) == 0
+
+
+def test_progress_for_a_replaced_input_is_refused(spark, scratch):
+    captures, out, work = (os.path.join(scratch, x) for x in ("captures", "out", "work"))
+    fx.captures(spark).coalesce(1).write.parquet(captures)
+    run_enrichment(spark.read.parquet(captures), GridConverter(), out, work, batches=2, max_batches=1)
+    fx.captures(spark, [(1, 1, 5, 5, None, None)]).coalesce(1).write.mode("overwrite").parquet(captures)
+    with pytest.raises(CheckpointMismatch):
+        run_enrichment(spark.read.parquet(captures), GridConverter(), out, work, batches=2)
+
+
+@pytest.mark.parametrize("lost", ["result.json", "rejects/_SUCCESS", "../out/_SUCCESS"])
+def test_a_stop_after_any_write_can_be_resumed(spark, scratch, lost):
+    captures = fx.captures(spark, [(1, 1, 541210, 179050, None, None), (2, 1, None, 5, None, None)])
+    done = _run(spark, captures, GridConverter(), scratch)
+    work = os.path.join(scratch, "run", "work")
+    os.remove(os.path.join(work, "result.json"))
+    if lost != "result.json":
+        os.remove(os.path.join(work, lost))
+    again = _run(spark, captures, GridConverter(), scratch)
+    assert again.as_row() == done.as_row() == {"coords_processed": 1, "captures_updated": 1, "coords_failed": 1}
+    assert _rows(spark, again.output_path) == _rows(spark, done.output_path)
+    assert _run(spark, captures, GridConverter(), scratch) == again

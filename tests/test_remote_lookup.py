@@ -1,7 +1,7 @@
 from __future__ import annotations
 
-import json
 import os
+from types import SimpleNamespace
 
 import pytest
 from geoenrich.functions.lookup_response import judge_answers, judge_response
@@ -9,65 +9,38 @@ from geoenrich.operators.remote_lookup import (HttpLookupConverter, LookupClient
                                                ReplaySession, keys_with_recorded_answers, recorded_outcomes)
 
 
-class FakeResponse:
-    def __init__(self, status_code, body):
-        self.status_code = status_code
-        self.text = body if isinstance(body, str) else json.dumps(body)
+class Service:
+    """A made-up conversion service: answers (status, body) in turn, then times out."""
 
-
-class FakeSession:
-    """Replays canned answers and records the requests (made-up service answers)."""
-
-    def __init__(self, answers):
-        self.answers = list(answers)
-        self.requests = []
+    def __init__(self, *answers):
+        self.answers, self.asked = iter(answers), []
 
     def get(self, url, params, timeout):
-        self.requests.append((url, dict(params), timeout))
-        return self.answers.pop(0)
-
-
-def _client(session, retries=1, sleeps=None):
-    return LookupClient(session, "https://lookup.invalid/convert", timeout=10.0, pause_s=0.0,
-                        max_retries=retries, sleep=(sleeps.append if sleeps is not None else lambda s: None))
+        self.asked.append((params["easting"], params["northing"]))
+        for status, body in self.answers:
+            return SimpleNamespace(status_code=status, text=body)
+        raise TimeoutError("no answer")
 
 
-def test_success_and_request_parameters():
-    session = FakeSession([FakeResponse(200, {"status": "ok", "latitude": 51.4778, "longitude": -0.0014})])
-    lat, lon, error, attempts = _client(session).lookup(538890, 177320)
-    assert (lat, lon, error, attempts) == (51.4778, -0.0014, None, 1)
-    url, params, timeout = session.requests[0]
-    assert params == {"easting": 538890, "northing": 177320} and timeout == 10.0
+GOOD = '{"longitude": "-2.75", "status": "ok", "latitude": 53.125}'
+BUSY, REFUSED, PAGE = (503, "try later"), (200, '{"status":"error","error":"off the grid"}'), (200, "<p>maintenance</p>")
 
 
-def test_error_status_in_body_is_a_failure():
-    session = FakeSession([FakeResponse(200, {"status": "error", "error": "bad"})])
-    lat, lon, error, _ = _client(session).lookup(1, 2)
-    assert lat is None and error.startswith("service status error")
-
-
-def test_succeeds_on_third_attempt_after_backoff():
-    sleeps = []
-    session = FakeSession([FakeResponse(200, {"status": "error"}), FakeResponse(503, "busy"),
-                           FakeResponse(200, {"status": "ok", "latitude": 51.5, "longitude": -0.1})])
-    lat, lon, error, attempts = _client(session, retries=3, sleeps=sleeps).lookup(1, 2)
-    assert (lat, error, attempts) == (51.5, None, 3)
-    assert len(session.requests) == 3
-    assert sleeps == [1, 2]
-
-
-def test_gives_up_after_max_retries():
-    sleeps = []
-    session = FakeSession([FakeResponse(200, {"status": "error"}), FakeResponse(200, {"status": "error"})])
-    lat, lon, error, attempts = _client(session, retries=2, sleeps=sleeps).lookup(1, 2)
-    assert lat is None and error is not None and attempts == 2
-    assert len(session.requests) == 2 and sleeps == [1]
-
-
-def test_html_body_is_invalid_json():
-    # A made-up challenge page standing in for a blocked request.
-    session = FakeSession([FakeResponse(200, "<!DOCTYPE html><html><title>Please wait</title></html>")])
-    assert _client(session).lookup(1, 2)[2] == "invalid json"
+@pytest.mark.parametrize("answers,attempts,expected,waits", [
+    ([(200, GOOD)], 3, (53.125, -2.75, None, 1), []),
+    ([BUSY, (200, GOOD)], 3, (53.125, -2.75, None, 2), [1]),
+    ([BUSY, PAGE, (200, GOOD)], 3, (53.125, -2.75, None, 3), [1, 2]),
+    ([BUSY, PAGE, REFUSED, (200, GOOD)], 3, (None, None, "service status error: off the grid", 3), [1, 2]),
+    ([REFUSED], 1, (None, None, "service status error: off the grid", 1), []),
+    ([PAGE], 1, (None, None, "invalid json", 1), []),
+    ([BUSY], 1, (None, None, "http status 503", 1), []),
+    ([], 2, (None, None, "TimeoutError: no answer", 2), [1]),
+])
+def test_client_asks_again_after_failures_and_waits_longer_each_time(answers, attempts, expected, waits):
+    service, slept = Service(*answers), []
+    client = LookupClient(service, "https://grid.invalid", pause_s=0.0, max_retries=attempts, sleep=slept.append)
+    assert client.lookup(347110, 402560) == expected
+    assert service.asked == [(347110, 402560)] * expected[3] and slept == waits
 
 
 def test_exceptions_are_retried_and_pause_follows_every_coordinate():
@@ -83,7 +56,7 @@ def test_exceptions_are_retried_and_pause_follows_every_coordinate():
 
 def test_zero_attempts_rejected():
     with pytest.raises(ValueError):
-        LookupClient(FakeSession([]), "u", max_retries=0)
+        LookupClient(Service(), "u", max_retries=0)
 
 
 @pytest.mark.parametrize("status,body,ok", [
@@ -97,6 +70,14 @@ def test_zero_attempts_rejected():
     (500, '{"status":"ok","latitude":1,"longitude":3}', False),
     (200, "", False),
     (200, "[1, 2]", False),
+    (200, '\n\t{"status":"ok","latitude":1,"longitude":3}', True),
+    (200, '{"status":"ok","latitude":1,"longitude":3} x', False),
+    (200, '{"status":"ok","latitude":1,"longitude":3},{}', False),
+    (200, '{"status":"ok","latitude":1,"longitude":3}],[', False),
+    (200, "{'status':'ok','latitude':1,'longitude':3}", False),
+    (200, '{"status":"ok","latitude":"51.5d","longitude":3}', False),
+    (200, '{"status":"ok","latitude":"0x1p3","longitude":3}', False),
+    (200, '{"status":"ok","latitude":"1_0","longitude":3}', False),
 ])
 def test_spark_and_python_judges_agree(spark, status, body, ok):
     lat, lon, error = judge_response(status, body)

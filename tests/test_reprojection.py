@@ -23,17 +23,21 @@ def test_grid_projection_matches_ordnance_survey_worked_example(spark):
     assert row.longitude == pytest.approx(_dms(1, 43, 4.5177), abs=1e-7)
 
 
-def test_landmarks_fall_in_expected_ranges(spark):
-    london, edinburgh = _convert(spark, [(533630.0, 180220.0), (325000.0, 673500.0)])
-    assert 51.50 < london.latitude < 51.52 and -0.09 < london.longitude < -0.06
-    assert 55.9 < edinburgh.latitude < 56.0 and -3.3 < edinburgh.longitude < -3.1
+def test_true_origin_of_the_grid(spark):
+    # The grid is laid out from 49°N 2°W on OSGB36, at 400 km east and 100 km south of its false origin.
+    (row,) = _convert(spark, [(400000.0, -100000.0)], datum="OSGB36")
+    assert (row.latitude, row.longitude) == (pytest.approx(49, abs=1e-7), pytest.approx(-2, abs=1e-7))
 
 
 def test_regression_values(spark):
     expected = {
-        (533630, 180220): (51.505122, -0.076001), (533700, 180300): (51.505824, -0.074963),
-        (325000, 673500): (55.948658, -3.202525), (530000, 180000): (51.503991, -0.128354),
-        (400000, 400000): (53.496702, -2.001469), (350000, 600000): (55.291564, -2.788885),
+        (411870, 587340): (55.180214, -1.81515),
+        (412015, 587105): (55.178098, -1.812883),
+        (462730, 305910): (52.647308, -1.074261),
+        (470005, 311150): (52.693518, -0.96564),
+        (523460, 191220): (51.606291, -0.218597),
+        (541210, 179050): (51.492767, 0.032675),
+        (541395, 179480): (51.496585, 0.03551),
     }
     rows = _convert(spark, [(float(e), float(n)) for e, n in expected])
     for r in rows:
@@ -50,7 +54,7 @@ def test_null_and_absurd_inputs(spark):
 
 
 def test_plan_has_no_python_and_stays_small_under_a_filter(spark):
-    df = spark.range(1000).selectExpr("530000 + id AS easting", "180000 + id AS northing")
+    df = spark.range(1000).selectExpr("541000 + id AS easting", "179000 + id AS northing")
     filtered = reproject(df).where("latitude BETWEEN 51.2868 AND 51.6919 AND longitude > -0.5104")
     plan = filtered._jdf.queryExecution().optimizedPlan().toString()
     physical = filtered._jdf.queryExecution().executedPlan().toString()
@@ -60,7 +64,7 @@ def test_plan_has_no_python_and_stays_small_under_a_filter(spark):
 
 
 def test_existing_position_columns_are_replaced(spark):
-    df = spark.createDataFrame([(533630, 180220, 0.0, 0.0)],
+    df = spark.createDataFrame([(541210, 179050, 0.0, 0.0)],
                                "easting bigint, northing bigint, latitude double, longitude double")
     (row,) = reproject(df).collect()
-    assert row.latitude == pytest.approx(51.505122, abs=1e-6)
+    assert row.latitude == pytest.approx(51.492767, abs=1e-6)

@@ -10,14 +10,14 @@ from geoenrich.operators.joins import hot_keys, join_checked, salted_join
 from geoenrich.plans import enrichment
 
 # One coordinate carries a third of the rows; a few rows have a null part or a repeated id.
-HOT = (533630, 180220)
+HOT = (541210, 179050)
 
 
 def _skewed_captures(spark):
     rows = [(i, 1, *HOT, None, None) for i in range(1, 301)]
     rows += [(300 + i, 2 + i % 7, 400000 + i % 50, 400000 + i % 13, None, None) for i in range(1, 551)]
     rows += [(900 + i, 9, None, 180000 + i % 3, None, None) for i in range(1, 41)]
-    rows += [(950 + i, 9, 530000, None, None, None) for i in range(1, 6)]
+    rows += [(950 + i, 9, 541210, None, None, None) for i in range(1, 6)]
     rows += [(1, 1, *HOT, None, None), (2000, 3, *HOT, 51.0, -0.1), (2001, 3, 400001, 400001, 40.0, 1.0)]
     return spark.createDataFrame(rows, "id bigint, device_id bigint, easting bigint, northing bigint, "
                                        "latitude double, longitude double")

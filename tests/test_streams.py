@@ -79,9 +79,9 @@ def test_hourly_stream_drops_readings_behind_the_watermark(spark, scratch, max_b
                         ("northing", pa.int64()), ("captured_at", pa.timestamp("us", tz="UTC")),
                         ("received_at", pa.timestamp("us", tz="UTC"))])
     rows = [
-        [(1, 1, 533630, 180220, datetime(2025, 1, 1, 10, 5), datetime(2025, 1, 1, 10, 6))],
-        [(2, 1, 533630, 180220, datetime(2025, 1, 3, 10, 5), datetime(2025, 1, 3, 10, 6))],
-        [(3, 1, 533630, 180220, datetime(2025, 1, 1, 11, 5), datetime(2025, 1, 3, 10, 7))],
+        [(1, 1, 541210, 179050, datetime(2025, 1, 1, 10, 5), datetime(2025, 1, 1, 10, 6))],
+        [(2, 1, 541210, 179050, datetime(2025, 1, 3, 10, 5), datetime(2025, 1, 3, 10, 6))],
+        [(3, 1, 541210, 179050, datetime(2025, 1, 1, 11, 5), datetime(2025, 1, 3, 10, 7))],
     ]
     for i, batch in enumerate(rows):
         cols = list(zip(*batch))
