@@ -22,12 +22,17 @@ from .shingles import mix, text_chunks, word_hashes
 from .stored import stored
 
 #: Characters of a batch, and of the texts whose n-grams meet in one part of the count table.
-BATCH_CHARACTERS = 6_000_000
+BATCH_CHARACTERS = 10_000_000
 PART_CHARACTERS = 6_000_000
 
 _U = np.uint64
 
 
+def _key(hashes: np.ndarray) -> np.ndarray:
+    """Hashes of 55 bits, never 0: the last byte is 0 and isn't sent. Of 10**13 n-grams, one in 3,600 shares its hash."""
+    return hashes & ~_U(255) | _U(256)
+
+
 def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """Each row's first word, and per order the hash of the n-gram that ends at each word (0: none does)."""
     words, rows = [], [np.zeros(1, np.int64)]
@@ -37,22 +42,27 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
         rows.append(at[1:] + rows[-1][-1])
     words, rows = np.concatenate(words) if words else np.zeros(0, _U), np.concatenate(rows)
     place = np.arange(len(words)) - np.repeat(rows[:-1], np.diff(rows))
-    grams = [words | _U(1)]
+    grams = [_key(words)]
     for n in range(2, order + 1):
         longer = np.zeros(len(words), _U)
-        longer[1:] = mix(grams[-1][:-1] * _U(5) + words[1:]) | _U(1)
+        longer[1:] = _key(mix(grams[-1][:-1] * _U(5) + words[1:]))
         longer[place < n - 1] = 0
         grams.append(longer)
     return rows, grams
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Bytes of sorted numbers, highest ones first: these hardly change, so shuffles compress them."""
-    return values.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+def _planes(values: np.ndarray, size: int) -> bytes:
+    """The first `size` bytes of the numbers, highest ones first, all numbers' first bytes, then all second ones.
+
+    The high bytes of sorted hashes and of counts hardly change, so shuffles compress them.
+    """
+    return values.astype(">u8").view(np.uint8).reshape(-1, 8).T[:size].tobytes()
 
 
-def _from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(">u8").ravel().astype(_U)
+def _from_planes(data: bytes, size: int) -> np.ndarray:
+    planes = np.zeros((8, len(data) // size), np.uint8)
+    planes[:size] = np.frombuffer(data, np.uint8).reshape(size, -1)
+    return np.ascontiguousarray(planes.T).view(">u8").ravel().astype(_U)
 
 
 def _sent(order: int, bits: int):
@@ -64,7 +74,7 @@ def _sent(order: int, bits: int):
         for n, grams in enumerate(_ngrams(table["text"], order)[1], 1):
             values, counts = np.unique(grams[grams > 0], return_counts=True)
             cuts = np.searchsorted(values >> _U(64 - bits), np.arange((1 << bits) + 1).astype(_U))
-            out += [(p, batch, n, _planes(values[a:b]), counts[a:b].astype(np.uint32).tobytes())
+            out += [(p, batch, n, _planes(values[a:b], 7), _planes(counts[a:b], 8))
                     for p, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if b > a]
         return pa.Table.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), schema.types)] if out else [pa.array([], t) for t in schema.types], schema=schema)
     return run
@@ -78,17 +88,17 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held.setdefault((part, n), []).append((whose, grams, counts))
     for part, n in list(held):
         rows = held.pop((part, n))
-        grams = np.concatenate([_from_planes(x[1]) for x in rows])
-        counts = np.frombuffer(b"".join(x[2] for x in rows), np.uint32).astype(np.int64)
+        grams = np.concatenate([_from_planes(x[1], 7) for x in rows])
+        counts = np.concatenate([_from_planes(x[2], 8) for x in rows]).astype(np.int64)
         order = np.argsort(grams)
         ranked = grams[order]
         new = np.concatenate([[True], ranked[1:] != ranked[:-1]])
         totals = np.empty(len(grams), np.int64)
         totals[order] = np.add.reduceat(counts[order], np.flatnonzero(new))[np.cumsum(new) - 1]
-        ends = np.cumsum([len(x[2]) // 4 for x in rows])
+        ends = np.cumsum([len(x[2]) // 8 for x in rows])
         yield pa.RecordBatch.from_arrays(
             [pa.array([x[0] for x in rows]), pa.array([n] * len(rows), pa.int32()), pa.array([part] * len(rows), pa.int32()),
-             pa.array([x.tobytes() for x in np.split(totals, ends[:-1])], pa.binary())], ["batch", "n", "part", "totals"])
+             pa.array([_planes(x, 8) for x in np.split(totals, ends[:-1])], pa.binary())], ["batch", "n", "part", "totals"])
 
 
 def _scored(order: int, discount: float, id_type: pa.DataType):
@@ -102,7 +112,7 @@ def _scored(order: int, discount: float, id_type: pa.DataType):
         for n, own in enumerate(grams, 1):
             here, found = own > 0, np.zeros(size, np.int64)
             if here.any():
-                counts = np.frombuffer(b"".join(x for _, x in sorted(answers[n])), np.int64)
+                counts = np.concatenate([_from_planes(x, 8) for _, x in sorted(answers[n])]).astype(np.int64)
                 found[here] = counts[np.unique(own[here], return_inverse=True)[1]] - 1
             others.append(found)
         logs, open_, steps = np.zeros(size), np.ones(size, bool), np.zeros(size)
