@@ -22,7 +22,7 @@ from .shingles import mix, text_chunks, word_hashes
 from .stored import stored
 
 #: Characters of a batch, and of the texts whose n-grams meet in one part of the count table.
-BATCH_CHARACTERS = 10_000_000
+BATCH_CHARACTERS = 5_000_000
 PART_CHARACTERS = 6_000_000
 
 _U = np.uint64
