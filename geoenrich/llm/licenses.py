@@ -41,11 +41,13 @@ LICENSE_FILES = r"(?i)(^|/)(un)?(licen[cs]e|copying)[^/]*$"
 TERMS = r"[a-z]+|[0-9]+(?:\\.[0-9]+)*"
 
 
-def _vectors(notices: DataFrame, weights: DataFrame | None, total: int) -> DataFrame:
-    """(notice, term, weight) with weights of length 1 for each notice."""
-    terms = (notices.select("notice", F.explode(F.expr(f"regexp_extract_all(lower(notice), '{TERMS}', 0)")).alias("term"))
+def _vectors(notices: DataFrame, held: DataFrame, total: int) -> DataFrame:
+    """(notice, term, weight) with weights of length 1 for each notice of `notices` (notice: a key, text).
+
+    Repeated rows multiply all of a notice's weights, which its length takes back.
+    """
+    terms = (notices.select("notice", F.explode(F.expr(f"regexp_extract_all(lower(text), '{TERMS}', 0)")).alias("term"))
              .groupBy("notice", "term").agg(F.count("*").alias("times")))
-    held = weights if weights is not None else terms.groupBy("term").agg(F.count("*").alias("held"))
     rated = terms.join(F.broadcast(held), "term", "left").select(
         "notice", "term", (F.col("times") * (1 + F.log((1 + F.lit(total)) / (1 + F.coalesce("held", F.lit(0)))))).alias("weight"))
     lengths = rated.groupBy("notice").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
@@ -67,12 +69,13 @@ def file_licenses(files: DataFrame, *, threshold: float = 0.6) -> DataFrame:
     templates = spark.createDataFrame(TEMPLATES, "license string, notice string")
     words = (templates.select("notice", F.explode(F.array_distinct(F.expr(f"regexp_extract_all(lower(notice), '{TERMS}', 0)"))).alias("term"))
              .groupBy("term").agg(F.count("*").alias("held")))
-    known = _vectors(templates, words, len(TEMPLATES)).join(templates, "notice").select(F.col("notice").alias("template"), "license", "term", F.col("weight").alias("other"))
+    known = _vectors(templates.withColumn("text", F.col("notice")), words, len(TEMPLATES)).join(templates, "notice").select(F.col("notice").alias("template"), "license", "term", F.col("weight").alias("other"))
 
     parts = F.concat(F.split("text", r"[\r\n]+"), F.split("text", r"\r?\n[ \t]*\r?\n"))
-    notices = stored(files.where("path IS NOT NULL").where(F.col("text").rlike(CUES))
-                     .select("path", F.explode(F.array_distinct(F.filter(parts, lambda x: x.rlike(CUES)))).alias("notice")).distinct(), "notices")
-    cosine = (_vectors(notices.select("notice").distinct(), words, len(TEMPLATES)).join(F.broadcast(known), "term")
+    found = (files.where("path IS NOT NULL").where(F.col("text").rlike(CUES))
+             .select("path", F.explode(F.array_distinct(F.filter(parts, lambda x: x.rlike(CUES)))).alias("text")).withColumn("notice", F.xxhash64("text")))
+    notices = stored(found.select("path", "notice").distinct(), "notices")
+    cosine = (_vectors(found, words, len(TEMPLATES)).join(F.broadcast(known), "term")
               .groupBy("notice", "template", "license").agg(F.sum(F.col("weight") * F.col("other")).alias("similarity")))
     best = F.min(F.struct((-F.round("similarity", 9)).alias("unlike"), "license")).alias("best")
     judged = cosine.where(F.col("similarity") >= threshold).groupBy("notice").agg(best)

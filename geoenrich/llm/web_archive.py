@@ -8,6 +8,7 @@ and takes the chunk framing off. Pages that repeat another's content become shor
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -91,7 +92,7 @@ def _written(date: str):
 
 
 def write_archive(pages: DataFrame, path: str) -> None:
-    """Writes a WARC record for each row of `pages` (page_id, url, html) to files in a new folder.
+    """Writes a WARC record for each row of `pages` (page_id, url, html) to gzip files in a new folder.
 
     The payload is the html's bytes; a null html is an empty page, a null url is left out. Of pages
     with the same payload of at least LEAST_REVISIT_BYTES, the one with the largest page_id is
@@ -100,7 +101,9 @@ def write_archive(pages: DataFrame, path: str) -> None:
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = (pages.select("page_id", F.col("url").cast("string").alias("url"), payload.alias("payload"))
-            .withColumn("digest", F.sha1("payload")).dropDuplicates(["page_id", "digest"]))
+            .withColumn("digest", F.sha1("payload")))
+    if not rows.groupBy("page_id", "digest").count().where("count > 1").isEmpty():  # else whole pages needn't be shuffled for it
+        rows = rows.dropDuplicates(["page_id", "digest"])
     kept = (pages.select("page_id", payload.alias("payload")).where(F.length("payload") >= LEAST_REVISIT_BYTES)
             .groupBy(F.sha1("payload").alias("digest")).agg(F.max("page_id").alias("kept"), F.count("*").alias("n"))
             .where("n > 1").select("digest", "kept"))
@@ -111,7 +114,7 @@ def write_archive(pages: DataFrame, path: str) -> None:
              F.when(~repeats, F.col("payload")).alias("payload"))
      .mapInArrow(_written(datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")), "record binary")
      .select(F.col("record").cast("string"))  # bytes as they are: the text writer adds only the end of a record
-     .write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+     .write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path, compression="gzip"))
 
 
 def records_of(content: bytes) -> Iterator[dict]:
@@ -133,7 +136,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content in batch.column("content"):
             rows, held = [], 0
-            for row in records_of(content.as_buffer().to_pybytes()):
+            for row in records_of(gzip.decompress(content.as_buffer())):
                 rows.append(row)
                 held += len(row["block"])
                 if held > 8_000_000:
