@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from . import storage
 from .functions.bbox import LONDON, BoundingBox
 from .functions.bng import reproject
-from .operators.converters import ArithmeticConverter, GridConverter, build_converter, plugged_converter
+from .operators.converters import ArithmeticConverter, FunctionConverter, GridConverter, build_converter
 from .operators.joins import join_checked
-from .operators.remote_lookup import (LOOKUP_SCHEMA, HttpLookupConverter, RecordedLookupConverter, ReplaySession,
+from .operators.remote_lookup import (HttpLookupConverter, RecordedLookupConverter, ReplaySession,
                                       keys_with_recorded_answers)
 from .plans import audits, conversion_cache, enrichment, feed, lookup, refresh, usage
 from .streaming import feed_stream
@@ -315,20 +315,24 @@ def lookup_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remote_lookup_live(spark: SparkSession, folder: str) -> DataFrame:
-    """The live HTTP client, answered by a session that replays the recorded service answers."""
+    """Enrich through the live HTTP client, answered by a session that replays the recorded answers."""
     t = _tables(spark, folder)
-    keys = keys_with_recorded_answers(lookup.pending_lookup_keys(t.captures), t.lookup_responses, 3)
     client = HttpLookupConverter("replay://recorded", max_retries=3, pause_s=0.0,
                                  sleep=lambda s: None, session_for_batch=ReplaySession.from_batch,
                                  concurrency=int(spark.conf.get("spark.sql.shuffle.partitions")))
-    run = storage.new_run_dir(spark, "remote-lookup")
-    client.lookup(keys).write.parquet(storage.join(run, "outcomes"))
-    return spark.read.schema(LOOKUP_SCHEMA).parquet(storage.join(run, "outcomes"))
+    ask = FunctionConverter(
+        lambda keys: client.lookup(keys_with_recorded_answers(keys, t.lookup_responses, 3)).drop("attempts"),
+        identity=f"{client.identity}:{storage.fingerprint(t.lookup_responses)}")
+    _, result = _enrich(spark, t.captures, ask, "remote-lookup")
+    return enrichment.read_enriched(spark, result.output_path)
 
 
 def enrich_with_plugged_converter(spark: SparkSession, folder: str) -> DataFrame:
-    """Enrich through the plug-in path: pyproj when installed, else a user-style function."""
-    _, result = _enrich(spark, _tables(spark, folder).captures, plugged_converter(), "enrich-plugged")
+    """Enrich with a conversion that the caller supplies as a function over a table of coordinates."""
+    def supplied(keys: DataFrame) -> DataFrame:
+        return GridConverter().convert(keys)
+
+    _, result = _enrich(spark, _tables(spark, folder).captures, FunctionConverter(supplied, "user-function"), "enrich-plugged")
     return enrichment.read_enriched(spark, result.output_path)
 
 

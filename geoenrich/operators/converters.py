@@ -172,26 +172,3 @@ class FunctionConverter:
 
     def convert(self, keys: DataFrame) -> DataFrame:
         return self.fn(keys)
-
-
-class PyprojPoint:
-    """EPSG:27700 to EPSG:4326 through pyproj (which may use grid-based datum shifts)."""
-
-    def __init__(self) -> None:
-        from pyproj import Transformer
-
-        self.transformer = Transformer.from_crs("EPSG:27700", "EPSG:4326", always_xy=True)
-
-    def convert(self, easting: int, northing: int) -> tuple[float, float]:
-        lon, lat = self.transformer.transform(easting, northing)
-        return lat, lon
-
-
-def plugged_converter():
-    """pyproj through the per-task Python path when it is installed, else the built-in
-    expressions supplied as a user function."""
-    try:
-        import pyproj
-    except ImportError:
-        return FunctionConverter(GridConverter().convert, identity="user-function:bng-helmert-v1")
-    return PythonConverter(PyprojPoint, identity=f"pyproj:{pyproj.__version__}")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from geoenrich import jobs
 from geoenrich.functions.lookup_response import judge_response
-from geoenrich.operators.converters import plugged_converter
 
 
 @pytest.fixture(scope="module")
@@ -106,12 +105,9 @@ def test_lookup_retry_rounds_against_brute_force(spark, odd):
     assert got == expected
 
 
-def test_replayed_live_client_equals_recorded_outcomes(spark, odd):
-    live = {(r.easting, r.northing): (r.error is None, r.latitude, r.longitude, r.attempts)
-            for r in jobs.remote_lookup_live(spark, odd).collect()}
-    recorded = {(r.easting, r.northing): (r.succeeded, r.latitude, r.longitude, r.attempts)
-                for r in jobs.lookup_outcomes(spark, odd).collect()}
-    assert live == recorded
+def test_live_client_enriches_as_the_recorded_answers_do(spark, odd):
+    assert sorted(jobs.remote_lookup_live(spark, odd).collect(), key=str) == sorted(
+        jobs.enrich_via_lookup_service(spark, odd).collect(), key=str)
 
 
 def test_streamed_hourly_counts_equal_the_batch_job(spark, odd):
@@ -125,8 +121,7 @@ def test_streamed_hourly_counts_equal_the_batch_job(spark, odd):
 def test_plugged_converter_gives_a_full_enrichment(spark, odd):
     plugged = jobs.enrich_with_plugged_converter(spark, odd)
     assert plugged.count() == spark.read.parquet(os.path.join(odd, "gcp_captures.parquet")).count()
-    if plugged_converter().identity.startswith("user-function"):
-        assert sorted(plugged.collect()) == sorted(jobs.enrich_captures(spark, odd).collect())
+    assert sorted(plugged.collect(), key=str) == sorted(jobs.enrich_captures(spark, odd).collect(), key=str)
 
 
 def test_quality_issues_are_one_row_per_problem(spark, odd):
