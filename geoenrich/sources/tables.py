@@ -125,6 +125,10 @@ def read_source(spark: SparkSession, path: str, fmt: str = "parquet",
     reader = spark.read.format(fmt).options(**options)
     if fmt in ("csv", "json", "text") and schema is None:
         raise ValueError(f"reading {fmt} needs an explicit schema")
+    if fmt == "csv" and str(options.get("header", "")).lower() == "true":
+        # With a schema, Spark would match columns by position. Without one it takes the header's names, as strings.
+        named = reader.load(path)
+        return named.select(*(F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema if f.name in named.columns))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)

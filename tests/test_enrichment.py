@@ -227,6 +227,17 @@ def test_scan_truncates_fractional_coordinates_and_requires_columns(spark, scrat
     assert (row.easting, row.northing) == (541210, -179050)
 
 
+def test_csv_columns_are_found_by_name(spark, scratch):
+    path = os.path.join(scratch, "swapped")
+    table = spark.createDataFrame([(179050, 541210, 61, 101)], "northing long, easting long, device_id long, id long")
+    table.write.option("header", True).csv(path)
+    (row,) = read_captures(spark, path, fmt="csv", header="true").collect()
+    assert (row.id, row.device_id, row.easting, row.northing) == (101, 61, 541210, 179050)
+    table.drop("id").write.option("header", True).csv(path + "-no-id")
+    with pytest.raises(MissingColumns):
+        read_captures(spark, path + "-no-id", fmt="csv", header="true")
+
+
 def test_broadcast_and_sort_merge_updates_agree(spark, scratch):
     caps = fx.captures(spark)
     small = _run(spark, caps, GridConverter(), scratch, "bc")
