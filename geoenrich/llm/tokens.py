@@ -10,7 +10,7 @@ import pyarrow as pa
 from .shingles import span_hashes, text_chunks, word_spans
 
 #: Distinct words whose ids a worker keeps; past it the worker starts anew. This changes only the cost.
-MAX_WORDS = 4_000_000
+MAX_WORDS = 2_000_000
 
 _encoders: dict[str, "WordEncoder"] = {}
 
@@ -37,7 +37,9 @@ class WordEncoder:
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         if len(self._known) > MAX_WORDS:
             self._forget()
-        ids = [x.ids for x in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        ids = []
+        for k in range(0, len(words), 2_000):  # an encoding takes far more memory than its ids
+            ids += [x.ids for x in self._tokenizer.encode_batch_fast(words[k:k + 2_000], add_special_tokens=False)]
         counts = np.array([len(x) for x in ids], np.int64)
         starts = len(self._ids) + np.cumsum(counts) - counts
         self._ids = np.concatenate([self._ids, np.array([i for x in ids for i in x], np.uint32)])
