@@ -46,7 +46,8 @@ def judge_answers(df: DataFrame, http_status: str = "http_status", body: str = "
     position_ok = F.coalesce(is_finite(lat) & is_finite(lon), F.lit(False))
     code = F.col(http_status)
     error = (F.when(code >= 400, F.concat(F.lit("http status "), code.cast("string")))
-             .when(~F.col("__obj") | status.isNull(), F.lit("invalid json"))
+             .when(~F.col("__obj"), F.lit("invalid json"))
+             .when(status.isNull(), F.lit("no status"))
              .when(status != F.lit("ok"),
                    F.concat(F.lit("service status "), status,
                             F.coalesce(F.concat(F.lit(": "), F.col("__detail")), F.lit(""))))
@@ -83,8 +84,10 @@ def judge_response(http_status: int, body: str) -> tuple[float | None, float | N
         data = json.loads(body, parse_constant=_number, object_pairs_hook=_distinct)
     except ValueError:
         return None, None, "invalid json"
-    if not isinstance(data, dict) or not isinstance(data.get("status"), str):
+    if not isinstance(data, dict):
         return None, None, "invalid json"
+    if not isinstance(data.get("status"), str):
+        return None, None, "no status"
     if data["status"] != "ok":
         detail = data.get("error")
         suffix = f": {detail}" if isinstance(detail, str) else ""

@@ -18,7 +18,7 @@ from .operators.converters import ArithmeticConverter, FunctionConverter, GridCo
 from .operators.joins import join_checked
 from .operators.remote_lookup import (HttpLookupConverter, RecordedLookupConverter, ReplaySession,
                                       keys_with_recorded_answers)
-from .plans import audits, conversion_cache, enrichment, feed, lookup, refresh, usage
+from .plans import audits, conversion_cache, enrichment, feed, lookup, reconversion, refresh, usage
 from .streaming import feed_stream
 from .sources.tables import TableSet
 
@@ -283,6 +283,17 @@ def enrich_then_report(spark: SparkSession, folder: str) -> DataFrame:
     return usage.read_report_rows(spark, export.rows_path)
 
 
+def reconvert_all_captures(spark: SparkSession, folder: str, converter: str = "bng") -> DataFrame:
+    """Enrich, convert every capture afresh with the named converter, and show how the London report changes."""
+    chosen = build_converter(converter)  # an unknown name fails here, before any data is read
+    t = _tables(spark, folder)
+    run, before = _enrich(spark, t.captures, GridConverter(), "reconvert")
+    after = reconversion.reconvert(enrichment.read_enriched(spark, before.output_path), chosen,
+                                   storage.join(run, "reconverted"), storage.join(run, "reconversion"))
+    table = spark.read.schema(reconversion.RECONVERTED_SCHEMA).parquet(after.output_path)
+    return reconversion.report_changes(t.groups, t.devices, table)
+
+
 # ---------------------------------------------------------------- remote lookup
 
 def lookup_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,6 +325,12 @@ def lookup_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return lookup.lookup_rejects(t.captures, t.lookup_responses)
 
 
+def lookup_retry_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """How each attempt of the recorded lookup run went."""
+    t = _tables(spark, folder)
+    return lookup.lookup_retry_metrics(t.captures, t.lookup_responses)
+
+
 def remote_lookup_live(spark: SparkSession, folder: str) -> DataFrame:
     """Enrich through the live HTTP client, answered by a session that replays the recorded answers."""
     t = _tables(spark, folder)

@@ -24,9 +24,9 @@ DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 # A key of the shuffled side with more rows than this is split into pieces of at most this many
 # rows (about 100 MB of capture rows), each joined in its own task.
 DEFAULT_PIECE_ROWS = 1_000_000
-# At most this many hot keys are broadcast; the hot threshold is raised until they fit. A key
-# left out then carries fewer rows than the raised threshold, which is the bound that matters.
-MAX_HOT_KEYS = 100_000
+# Hot keys are broadcast in tables of about this many. A key is hot from a million rows on, so even
+# a trillion rows need no more than ten such tables.
+HOT_KEYS_PER_BROADCAST = 100_000
 # Rows whose key has a null part never match; they are spread over this many salts instead of
 # all hashing to one shuffle partition.
 NULL_KEY_PIECES = 1024
@@ -77,46 +77,49 @@ def _null_part(on: list[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in on])
 
 
-def hot_keys(big: DataFrame, on: list[str], piece_rows: int = DEFAULT_PIECE_ROWS,
-             max_keys: int = MAX_HOT_KEYS) -> DataFrame:
+def hot_keys(big: DataFrame, on: list[str], piece_rows: int = DEFAULT_PIECE_ROWS) -> DataFrame:
     """Keys of ``big`` (no null part) with more than ``piece_rows`` rows, as ``on`` plus
     ``__pieces``, the number of pieces of at most ``piece_rows`` rows their rows split into.
 
     One pass over the key columns; partial aggregation collapses each key per task before the
-    shuffle, so a hot key costs one row per task there. The result is stored and counted; at
-    most ``max_keys`` keys are kept by raising the threshold (there are at most
-    ``rows / threshold`` keys above any threshold), which bounds what is broadcast.
+    shuffle, so a hot key costs one row per task there. The result is stored, and holds at most
+    ``rows / piece_rows`` keys.
     """
     if piece_rows < 1:
         raise ValueError("piece_rows must be at least 1")
     counts = (big.where(~_null_part(on)).groupBy(*on).agg(F.count(F.lit(1)).alias("__rows"))
               .where(F.col("__rows") > piece_rows)).checkpoint(eager=True)
-    threshold = piece_rows
-    kept = counts
-    while kept.count() > max_keys:
-        threshold *= 2
-        kept = counts.where(F.col("__rows") > threshold)
-    return kept.select(*on, F.ceil(F.col("__rows") / F.lit(piece_rows)).cast("int").alias(_PIECES))
+    return counts.select(*on, F.ceil(F.col("__rows") / F.lit(piece_rows)).cast("int").alias(_PIECES))
 
 
-def salted_join(big: DataFrame, small: DataFrame, on: list[str], how: str, hot: DataFrame) -> DataFrame:
+def _with_pieces(df: DataFrame, on: list[str], hot: DataFrame, per_broadcast: int) -> DataFrame:
+    """Adds ``__pieces``, null for keys that aren't hot, from one bounded broadcast after another."""
+    tables = max(1, -(-hot.count() // per_broadcast))
+    names = [f"{_PIECES}{k}" for k in range(tables)]
+    for k, name in enumerate(names):
+        part = hot.where(F.pmod(F.xxhash64(*on), F.lit(tables)) == k).select(*on, F.col(_PIECES).alias(name))
+        df = df.join(F.broadcast(part), on, "left")
+    return df.withColumn(_PIECES, F.coalesce(*names)).drop(*names)
+
+
+def salted_join(big: DataFrame, small: DataFrame, on: list[str], how: str, hot: DataFrame,
+                per_broadcast: int = HOT_KEYS_PER_BROADCAST) -> DataFrame:
     """``big.join(small, on, how)`` for ``how`` in inner, left, left_semi and left_anti, with each
     hot key of ``big`` spread over its pieces.
 
-    ``hot`` is the bounded output of :func:`hot_keys` and is broadcast. A row of a hot key takes a
+    ``hot`` is the output of :func:`hot_keys`, broadcast ``per_broadcast`` keys at a time. A row of a hot key takes a
     salt in ``[0, pieces)`` from a hash of the whole row (the same on a retried task); the rows of
     ``small`` with that key are copied once per salt. Other keys keep salt 0. Rows of ``big`` with
     a null key part match nothing and are spread over ``NULL_KEY_PIECES`` salts.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"salted_join does not support {how!r}")
-    pieces = F.broadcast(hot.select(*on, _PIECES))
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     spread = F.when(_null_part(on), F.lit(NULL_KEY_PIECES)).otherwise(F.coalesce(F.col(_PIECES), F.lit(1)))
-    left = (big.join(pieces, on, "left")
+    left = (_with_pieces(big, on, hot, per_broadcast)
             .withColumn(_SALT, F.pmod(row_hash, spread).cast("int"))
             .drop(_PIECES))
-    right = (small.join(pieces, on, "left")
+    right = (_with_pieces(small, on, hot, per_broadcast)
              .withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_PIECES), F.lit(1)) - 1)))
              .drop(_PIECES))
     return left.join(right, [*on, _SALT], how).drop(_SALT)

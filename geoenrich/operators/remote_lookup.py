@@ -8,7 +8,7 @@ Two forms share one judging rule (``functions.lookup_response``):
   The first good attempt wins and later ones are never used.
 * :class:`HttpLookupConverter` calls a live service from inside tasks (``mapInPandas``), one GET
   per attempt with ``easting`` and ``northing`` parameters, a per-request timeout, waits of
-  1 s, 2 s, ... between attempts of one coordinate, and a pause after each coordinate. Keys are
+  1 s, 2 s, ... between attempts of one coordinate, and at least a pause after each request. Keys are
   spread over ``concurrency`` tasks and each task pauses ``concurrency * pause_s``, so the
   overall request rate stays near ``1 / pause_s`` however many executors there are. Tasks that
   are retried repeat their GETs, which is harmless for a read-only lookup.
@@ -119,7 +119,7 @@ class LookupClient:
             if error is None:
                 break
             if attempt < self.max_retries - 1:
-                self.sleep(2 ** attempt)
+                self.sleep(max(2 ** attempt, self.pause_s))
         if self.pause_s > 0:
             self.sleep(self.pause_s)
         if error is None:

@@ -62,8 +62,11 @@ def pending_coordinates(captures: DataFrame) -> DataFrame:
     A null part is a value of its own. Partial aggregation collapses repeated coordinates,
     including a stationary device's hot key, before the shuffle.
     """
-    return (pending_captures(captures).groupBy(*KEY)
-            .agg(F.count(F.lit(1)).alias("pending_rows")))
+    return _coordinates(pending_captures(captures))
+
+
+def _coordinates(captures: DataFrame) -> DataFrame:
+    return captures.groupBy(*KEY).agg(F.count(F.lit(1)).alias("pending_rows"))
 
 
 def missing_count(captures: DataFrame) -> int:
@@ -206,7 +209,7 @@ def run_enrichment(captures: DataFrame, converter: Converter, output_path: str,
                    rejects_path: str | None = None, batches: int | None = None,
                    max_batches: int | None = None, strict: bool = False,
                    max_broadcast_conversions: int = MAX_BROADCAST_CONVERSIONS,
-                   piece_rows: int = DEFAULT_PIECE_ROWS) -> EnrichResult:
+                   piece_rows: int = DEFAULT_PIECE_ROWS, afresh: bool = False) -> EnrichResult:
     """Enrich ``captures`` and write the result to ``output_path`` (which must not exist).
 
     ``work_dir`` holds the durable progress; reuse it, in this or another session, to resume a
@@ -218,6 +221,8 @@ def run_enrichment(captures: DataFrame, converter: Converter, output_path: str,
     :class:`EnrichmentFailed` after writing when any coordinate failed. Beyond
     ``max_broadcast_conversions`` converted coordinates the update is a shuffle join whose hot
     coordinates are split into pieces of ``piece_rows`` rows (see :func:`apply_positions`).
+    With ``afresh`` every capture counts as pending: all coordinates are converted, as after a
+    change of converter, and only those that fail keep the positions they had.
     """
     if batches is not None and batches < 1:
         raise ValueError("batches must be at least 1")
@@ -227,6 +232,7 @@ def run_enrichment(captures: DataFrame, converter: Converter, output_path: str,
     rejects_path = rejects_path or storage.join(work_dir, "rejects")
     resumed = _check_manifest(spark, work_dir, {
         "input": storage.fingerprint(captures), "converter": converter.identity, "batches": batches, "output": output_path,
+        **({"afresh": True} if afresh else {}),
     })
     if resumed and (result := finished_result(spark, work_dir)):
         return result
@@ -238,7 +244,7 @@ def run_enrichment(captures: DataFrame, converter: Converter, output_path: str,
     keys_path = _finished_attempt(spark, keys_dir)
     if keys_path is None:
         keys_path = _new_attempt(keys_dir)
-        pending_coordinates(captures).write.parquet(keys_path)
+        (_coordinates(captures) if afresh else pending_coordinates(captures)).write.parquet(keys_path)
     keys = spark.read.schema(KEYS_SCHEMA).parquet(keys_path)
     if batches is None:
         batches = 1 + keys.count() // COORDINATES_PER_BATCH

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from .. import storage
-from ..operators.remote_lookup import recorded_outcomes
-from .enrichment import KEY, apply_positions, pending_captures
+from ..operators.remote_lookup import judged_attempts, recorded_outcomes
+from .enrichment import KEY, MAX_BROADCAST_CONVERSIONS, apply_positions, pending_captures
 
 log = logging.getLogger(__name__)
 
@@ -55,6 +55,33 @@ def write_lookup_outcomes(captures: DataFrame, responses: DataFrame, outcomes_pa
     return stored
 
 
+def lookup_retry_metrics(captures: DataFrame, responses: DataFrame, attempts: int = 3) -> DataFrame:
+    """What each attempt of a lookup run asked and got, and how long it waited first.
+
+    Per attempt: ``requests`` (coordinates that had not succeeded before), and how they ended:
+    ``succeeded``, ``timed_out`` (no answer), ``http_errors``, ``unreadable`` (not a JSON object) or
+    ``refused``. ``wait_seconds`` adds up the backoff: none before the first attempt, then 1 s, 2 s,
+    4 s, ... per request. Every attempt has a row, even one that had nothing left to ask.
+    """
+    keys = pending_lookup_keys(captures)
+    error = F.col("error")
+    ending = (F.when(F.col("ok"), F.lit("succeeded")).when(error.startswith("http status"), F.lit("http_errors"))
+              .when(error == "invalid json", F.lit("unreadable")).otherwise(F.lit("refused")))
+    answered = (judged_attempts(responses.join(keys, KEY, "left_semi"), 1, attempts)
+                .groupBy(*KEY).agg(F.map_from_entries(F.collect_list(F.struct("attempt", ending.alias("e")))).alias("endings"),
+                                   F.min(F.when(F.col("ok"), F.col("attempt"))).alias("won")))
+    asked = (keys.join(answered, KEY, "left")
+             .select("endings", F.explode(F.sequence(F.lit(1), F.coalesce("won", F.lit(attempts)))).alias("attempt"))
+             .withColumn("ending", F.coalesce(F.try_element_at("endings", F.col("attempt")), F.lit("timed_out"))))
+    names = ["succeeded", "timed_out", "http_errors", "unreadable", "refused"]
+    counts = asked.groupBy("attempt").agg(F.count(F.lit(1)).alias("requests"),
+                                          *[F.count_if(F.col("ending") == n).alias(n) for n in names])
+    every = captures.sparkSession.range(1, attempts + 1).select(F.col("id").cast("int").alias("attempt"))
+    wait = F.when(F.col("attempt") > 1, F.pow(F.lit(2), F.col("attempt") - 2)).otherwise(0).cast("bigint")
+    return (every.join(F.broadcast(counts), "attempt", "left").na.fill(0)
+            .select("attempt", "requests", *names, (wait * F.col("requests")).alias("wait_seconds")))
+
+
 @dataclass(frozen=True)
 class RoundsResult:
     rounds: int
@@ -100,7 +127,7 @@ def lookup_retry_rounds(captures: DataFrame, responses: DataFrame, work_dir: str
     coords.write.parquet(coords_path)
     updated = Observation("rounds_updated")
     ok = spark.read.schema(ROUNDS_SCHEMA).parquet(coords_path).where(F.col("round").isNotNull())
-    (apply_positions(captures, ok).observe(updated, F.count_if(F.col("__matched")).alias("n"))
+    (apply_positions(captures, ok, broadcast=ok.count() <= MAX_BROADCAST_CONVERSIONS).observe(updated, F.count_if(F.col("__matched")).alias("n"))
      .drop("__matched").write.mode("errorifexists").parquet(output_path))
     return RoundsResult(rounds=r, coordinates_path=coords_path, output_path=output_path,
                         captures_updated=int(updated.get["n"]))

@@ -12,7 +12,6 @@ of the folder.
 
 from __future__ import annotations
 
-import math
 import uuid
 from datetime import datetime, timezone
 
@@ -54,17 +53,16 @@ def latest_version(spark: SparkSession, output_dir: str) -> str | None:
 
 
 def write_csv(rows: DataFrame, columns: list[str], order_by: list[str], path: str,
-              header: tuple[str, ...], rows_per_file: int = 1_000_000) -> int:
+              header: tuple[str, ...], files: int = 1) -> int:
     """Write ``columns`` of ``rows`` as CSV under ``path``, in ``order_by`` order; returns the row count.
 
-    The rows are range-partitioned on the sort keys into ``ceil(rows / rows_per_file)`` ordered
-    part files, each sorted, with the header first in the first file; a report of normal size is
-    one file, and a huge one never funnels through a single task. The header is written even
+    The rows are range-partitioned on the sort keys into at most ``files`` ordered part files, each
+    written and sorted by a task of its own, with the header first in the first file. One file suits
+    reports of some million rows; ask for more where the rows are more. The header is written even
     when ``rows`` is empty. ``order_by`` should end in a unique key so the order is total.
     """
     spark = rows.sparkSession
     n_rows = rows.count()
-    files = max(1, math.ceil(n_rows / rows_per_file))
     line = F.concat_ws(",", *[csv_field(F.col(c).cast("string")) for c in columns])
     keys = [f"__k{i}" for i in range(len(order_by))]
     body = rows.select(F.lit(1).alias("__part"), *[F.col(c).alias(k) for c, k in zip(order_by, keys)],

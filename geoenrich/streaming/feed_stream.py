@@ -164,9 +164,12 @@ def enriched_uploads(spark: SparkSession, output_dir: str) -> DataFrame:
             .unionByName(read_batches(spark, storage.join(output_dir, "rejects"), ENRICHED_UPLOAD_SCHEMA)))
 
 
+# Every capture counted so far; those outside the box have no hour, device or group.
 ACCEPTED_SCHEMA = "capture_id bigint, window_start timestamp, device_id bigint, group_id bigint"
+LATE_SCHEMA = ("capture_id bigint, device_id bigint, easting bigint, northing bigint, captured_at timestamp, "
+               "received_at timestamp")
 HOURLY_SCHEMA = "window_start timestamp, captures bigint, devices bigint, groups bigint, batch_id bigint"
-PROGRESS_SCHEMA = "batch_id bigint, max_captured_at timestamp, late_dropped bigint"
+PROGRESS_SCHEMA = "batch_id bigint, max_captured_at timestamp, late_readings bigint"
 DEFAULT_LATENESS_S = 4 * 24 * 3600
 
 
@@ -178,13 +181,15 @@ def stream_hourly_box_activity(spark: SparkSession, feed_path: str, devices: Dat
     """Hourly inside-box counts, updated for the hours each micro-batch touches.
 
     The watermark is the latest reading time seen in earlier micro-batches minus
-    ``lateness_s``; a reading older than it arrives too late and is dropped (and counted).
-    Every new capture inside the box is kept (``output_dir/accepted``); each batch recounts
-    exactly the hours it touched and appends them to ``output_dir/hours``, then records its
-    progress (latest reading, late drops), which also marks the batch complete.
+    ``lateness_s``; a reading older than it no longer changes its hour and goes to
+    ``output_dir/late`` instead (:func:`late_readings`). Every other new capture is remembered in
+    ``output_dir/accepted``, inside the box or not, so that a later delivery of it never counts.
+    Each batch recounts exactly the hours it touched and appends them to ``output_dir/hours``,
+    then records its progress (latest reading, late readings), which also marks the batch complete.
     :func:`hourly_activity` gives the latest count of every hour and whether it is closed.
     """
     accepted_dir = storage.join(output_dir, "accepted")
+    late_dir = storage.join(output_dir, "late")
     hours_dir = storage.join(output_dir, "hours")
     progress_dir = storage.join(output_dir, "progress")
     # The device links are stored and counted once per start; each micro-batch then broadcasts
@@ -200,26 +205,27 @@ def stream_hourly_box_activity(spark: SparkSession, feed_path: str, devices: Dat
         earlier = (read_batches(spark, progress_dir, PROGRESS_SCHEMA).where(F.col("batch_id") < batch_id)
                    .agg(F.max("max_captured_at").alias("m")).first()["m"])
         first = first_deliveries(batch)
+        known = (read_batches(spark, accepted_dir, ACCEPTED_SCHEMA).select("capture_id")
+                 .unionByName(read_batches(spark, late_dir, LATE_SCHEMA).select("capture_id")))
+        seen = rows_with_key_in(known, "capture_id", first, "capture_id")
+        is_late = F.lit(False)
         if earlier is not None:
-            watermark = F.lit(earlier).cast("timestamp") - F.expr(f"INTERVAL {int(lateness_s)} SECONDS")
-            first = first.withColumn("__late", F.col("captured_at") < watermark)
-        else:
-            first = first.withColumn("__late", F.lit(False))
-        first = first.checkpoint(eager=True)
-        late = first.where("__late").count()
-        accepted_so_far = read_batches(spark, accepted_dir, ACCEPTED_SCHEMA)
-        seen = rows_with_key_in(accepted_so_far.select("capture_id"), "capture_id", first, "capture_id")
-        fresh = first.where(~F.col("__late")).join(seen.select("capture_id"), "capture_id", "left_anti")
-        inside = reproject(fresh, finite="finite").where(F.col("finite") & box.contains())
-        if dev_small:
-            with_group = inside.join(F.broadcast(dev), "device_id", "left")
-        else:
-            with_group = salted_join(inside, dev, ["device_id"], "left", hot_keys(inside, ["device_id"]))
-        rows = (with_group
-                .select("capture_id", F.window("captured_at", "1 hour").start.alias("window_start"),
-                        "device_id", "group_id"))
+            is_late = F.col("captured_at") < F.lit(earlier) - F.expr(f"INTERVAL {int(lateness_s)} SECONDS")
+        fresh = (first.join(seen.select("capture_id"), "capture_id", "left_anti")
+                 .withColumn("__late", is_late).checkpoint(eager=True))
+        if not _batch_done(spark, late_dir, batch_id):
+            _write_batch(fresh.where("__late").select("capture_id", "device_id", "easting", "northing", "captured_at",
+                                                      "received_at"), late_dir, batch_id)
         if not _batch_done(spark, accepted_dir, batch_id):
-            _write_batch(rows, accepted_dir, batch_id)
+            located = reproject(fresh.where(~F.col("__late")), finite="finite")
+            inside = F.coalesce(F.col("finite") & box.contains(), F.lit(False))
+            rows = located.select("capture_id", F.when(inside, F.window("captured_at", "1 hour").start).alias("window_start"),
+                                  F.when(inside, F.col("device_id")).alias("device_id"))
+            if dev_small:
+                rows = rows.join(F.broadcast(dev), "device_id", "left")
+            else:
+                rows = salted_join(rows, dev, ["device_id"], "left", hot_keys(rows, ["device_id"]))
+            _write_batch(rows.select("capture_id", "window_start", "device_id", "group_id"), accepted_dir, batch_id)
         accepted = read_batches(spark, accepted_dir, ACCEPTED_SCHEMA)
         done = _finished(spark, storage.join(accepted_dir, f"batch={batch_id}"))
         touched = spark.read.schema(ACCEPTED_SCHEMA).parquet(done).select("window_start").distinct()
@@ -230,14 +236,20 @@ def stream_hourly_box_activity(spark: SparkSession, feed_path: str, devices: Dat
         if not _batch_done(spark, hours_dir, batch_id):
             _write_batch(counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")), hours_dir, batch_id)
         latest = batch.agg(F.max("captured_at").alias("m")).first()["m"]
+        late = spark.read.schema(LATE_SCHEMA).parquet(_finished(spark, storage.join(late_dir, f"batch={batch_id}"))).count()
         progress = spark.createDataFrame([(batch_id, latest, late)], PROGRESS_SCHEMA)
         _write_batch(progress, progress_dir, batch_id)
         if late:
-            log.warning("batch %d: %d reading(s) arrived behind the watermark and were dropped", batch_id, late)
+            log.warning("batch %d: %d reading(s) arrived behind the watermark; see %s", batch_id, late, late_dir)
 
     return _run(read_feed_stream(spark, feed_path, max_files_per_trigger), handle, checkpoint_dir, available_now)
 
 
+def late_readings(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Captures whose first delivery came after :func:`stream_hourly_box_activity` had closed its hour."""
+    return read_batches(spark, storage.join(output_dir, "late"), LATE_SCHEMA)
+
+
 def hourly_activity(spark: SparkSession, output_dir: str, lateness_s: int = DEFAULT_LATENESS_S) -> DataFrame:
     """The latest count of every hour written by :func:`stream_hourly_box_activity`; an hour is
     closed once the latest reading seen is more than ``lateness_s`` past its end."""

@@ -52,6 +52,9 @@ def test_exceptions_are_retried_and_pause_follows_every_coordinate():
     client = LookupClient(Boom(), "u", pause_s=0.5, max_retries=2, sleep=sleeps.append)
     assert client.lookup(1, 2)[2].startswith("TimeoutError")
     assert sleeps == [1, 0.5]
+    sleeps.clear()
+    LookupClient(Boom(), "u", pause_s=1.5, max_retries=3, sleep=sleeps.append).lookup(3, 4)
+    assert sleeps == [1.5, 2, 1.5]  # no request follows another sooner than the pause
 
 
 def test_zero_attempts_rejected():

@@ -29,13 +29,21 @@ def _conversions(spark):
     return spark.createDataFrame(rows, "easting bigint, northing bigint, latitude double, longitude double")
 
 
-def test_hot_keys_counts_pieces_and_bounds_the_key_set(spark):
+def test_hot_keys_counts_pieces(spark):
     caps = _skewed_captures(spark)
     hot = {(r.easting, r.northing): r["__pieces"] for r in hot_keys(caps, enrichment.KEY, piece_rows=7).collect()}
     assert hot[HOT] == 44  # 302 rows in pieces of at most 7
     assert all(e is not None and n is not None for e, n in hot)  # null parts are spread, not listed
-    (only,) = hot_keys(caps, enrichment.KEY, piece_rows=7, max_keys=1).collect()
-    assert (only.easting, only.northing, only["__pieces"]) == (*HOT, 44)
+
+
+def test_hot_keys_beyond_one_broadcast_are_split_too(spark):
+    caps, ok = _skewed_captures(spark), _conversions(spark)
+    hot = hot_keys(caps, enrichment.KEY, piece_rows=1)
+    assert hot.count() == 2
+    split = salted_join(caps.drop("latitude", "longitude"), ok, enrichment.KEY, "left", hot, per_broadcast=1)
+    plain = caps.drop("latitude", "longitude").join(ok, enrichment.KEY, "left")
+    assert split.columns == plain.columns
+    assert sorted(split.collect(), key=repr) == sorted(plain.collect(), key=repr)
 
 
 def test_split_update_equals_broadcast_update(spark):

@@ -67,20 +67,23 @@ def test_enrich_stream_matches_first_deliveries(spark, data_root, scratch):
 
 
 @pytest.mark.parametrize("max_broadcast_rows", [2_000_000, 0])
-def test_hourly_stream_drops_readings_behind_the_watermark(spark, scratch, max_broadcast_rows):
+def test_hourly_stream_sets_late_readings_aside_and_counts_first_deliveries(spark, scratch, max_broadcast_rows):
     from datetime import datetime
 
     import pyarrow as pa
 
-    # Made-up feed: two readings inside London, then one far too late for its hour.
+    # Made-up feed: two readings inside London, then one far too late for its hour. Capture 4 was first
+    # outside London; its redelivery from inside doesn't count.
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
     schema = pa.schema([("capture_id", pa.int64()), ("device_id", pa.int64()), ("easting", pa.int64()),
                         ("northing", pa.int64()), ("captured_at", pa.timestamp("us", tz="UTC")),
                         ("received_at", pa.timestamp("us", tz="UTC"))])
     rows = [
-        [(1, 1, 541210, 179050, datetime(2025, 1, 1, 10, 5), datetime(2025, 1, 1, 10, 6))],
-        [(2, 1, 541210, 179050, datetime(2025, 1, 3, 10, 5), datetime(2025, 1, 3, 10, 6))],
+        [(1, 1, 541210, 179050, datetime(2025, 1, 1, 10, 5), datetime(2025, 1, 1, 10, 6)),
+         (4, 1, 411870, 587340, datetime(2025, 1, 1, 10, 7), datetime(2025, 1, 1, 10, 8))],
+        [(2, 1, 541210, 179050, datetime(2025, 1, 3, 10, 5), datetime(2025, 1, 3, 10, 6)),
+         (4, 1, 541210, 179050, datetime(2025, 1, 3, 10, 7), datetime(2025, 1, 3, 10, 8))],
         [(3, 1, 541210, 179050, datetime(2025, 1, 1, 11, 5), datetime(2025, 1, 3, 10, 7))],
     ]
     for i, batch in enumerate(rows):
@@ -98,4 +101,6 @@ def test_hourly_stream_drops_readings_behind_the_watermark(spark, scratch, max_b
              for r in feed_stream.hourly_activity(spark, out, lateness_s=3600).collect()}
     assert hours == {10: (1, True), 110: (1, False)}
     progress = feed_stream.read_batches(spark, os.path.join(out, "progress"), feed_stream.PROGRESS_SCHEMA)
-    assert sorted(r.late_dropped for r in progress.collect()) == [0, 0, 1]
+    assert sorted(r.late_readings for r in progress.collect()) == [0, 0, 1]
+    assert [(r.capture_id, r.captured_at) for r in feed_stream.late_readings(spark, out).collect()] == [
+        (3, datetime(2025, 1, 1, 11, 5))]
