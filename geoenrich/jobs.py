@@ -147,8 +147,8 @@ def capture_quality_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Issues per capture; the flagged rows are also written to a quarantine table."""
     t = _tables(spark, folder)
     run = storage.new_run_dir(spark, "quality")
-    audits.quarantine_captures(t.captures, storage.join(run, "split"))
-    return audits.capture_quality_issues(t.captures)
+    flagged = audits.quarantine_captures(t.captures, storage.join(run, "quarantine"))
+    return flagged.select(F.col("id").alias("capture_id"), F.explode("issues").alias("issue"))
 
 
 def orphan_captures(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,17 +38,14 @@ def capture_quality_issues(captures: DataFrame) -> DataFrame:
     return captures.select(F.col("id").alias("capture_id"), F.explode(quality_issue_list(captures)).alias("issue"))
 
 
-def quarantine_captures(captures: DataFrame, output_dir: str) -> tuple[str, str]:
-    """Split captures into a quarantine table (rows with issues, and their issue list) and a
-    clean table, in one pass and one write without any shuffle.
+def quarantine_captures(captures: DataFrame, path: str) -> DataFrame:
+    """Write the captures that have issues, with the list of them as ``issues``; returns what was written.
 
-    The split is one Parquet table partitioned by ``quarantined``; returns the paths of the
-    quarantined and the clean part.
+    One scan without a shuffle. Clean captures stay where they are and are not copied.
     """
-    issues = quality_issue_list(captures)
-    tagged = captures.withColumn("issues", issues).withColumn("quarantined", F.size("issues") > 0)
-    tagged.write.partitionBy("quarantined").parquet(output_dir)
-    return f"{output_dir}/quarantined=true", f"{output_dir}/quarantined=false"
+    flagged = captures.withColumn("issues", quality_issue_list(captures)).where(F.size("issues") > 0)
+    flagged.write.parquet(path)
+    return captures.sparkSession.read.schema(flagged.schema).parquet(path)
 
 
 def orphan_captures(captures: DataFrame, devices: DataFrame, groups: DataFrame) -> DataFrame:

@@ -184,15 +184,14 @@ def test_lookup_rejects_carry_the_last_attempts_error(spark, odd):
     assert all(got[k] == expected[k] for k in got)
 
 
-def test_quarantine_split_is_complete_and_exclusive(spark, odd, scratch):
-    from geoenrich.plans.audits import quarantine_captures
+def test_quarantine_holds_exactly_the_captures_with_issues(spark, odd, scratch):
+    from geoenrich.plans.audits import capture_quality_issues, quality_issue_list, quarantine_captures
     from geoenrich.sources.tables import TableSet
 
     caps = TableSet(spark, odd).captures
-    flagged_path, clean_path = quarantine_captures(caps, os.path.join(scratch, "split"))
-    flagged = spark.read.parquet(flagged_path)
-    clean = spark.read.parquet(clean_path)
+    flagged = quarantine_captures(caps, os.path.join(scratch, "quarantine"))
+    clean = caps.where(F.size(quality_issue_list(caps)) == 0)
     assert flagged.count() + clean.count() == caps.count()
-    assert flagged.where(F.size("issues") == 0).count() == 0 and clean.where(F.size("issues") > 0).count() == 0
-    expected = {r.capture_id for r in jobs.capture_quality_issues(spark, odd).select("capture_id").collect()}
+    assert flagged.where(F.size("issues") == 0).count() == 0
+    expected = {r.capture_id for r in capture_quality_issues(caps).select("capture_id").collect()}
     assert {r.id for r in flagged.select("id").collect()} == expected
