@@ -1,11 +1,12 @@
-"""Finds passages of evaluation benchmarks in documents, by fingerprints of item-sized windows.
+"""Finds passages of evaluation benchmarks in documents, through an index of the items' rarest shingles.
 
-Windows of a document as long as a benchmark item get a 64-bit SimHash of their words, as items do.
-An index over blocks of the fingerprints' bits finds every item within a Hamming radius of a window.
-The share of common word shingles, weighted by their rarity, then decides.
+Documents are cut into windows as long as a benchmark item. The share of common word shingles,
+weighted by their rarity, decides whether a window holds the item. A window that shares none of an
+item's rarest shingles can't reach the threshold with the others, so only those are indexed: this
+spares comparisons and loses no match.
 
-Only windows that line up with an item at one common shingle at least are fingerprinted: no other
-window could pass the last test. Everything runs as DataFrame expressions.
+Only windows that line up with an item at one common shingle at least are compared. Everything runs
+as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -17,9 +18,6 @@ from .stored import stored
 
 #: Words of a shingle.
 WIDTH = 5
-#: Largest number of differing bits of two fingerprints. With 8 blocks of 8 bits, fingerprints that
-#: differ in up to 15 bits have a block that differs in one bit at most; the index holds those too.
-RADIUS = 15
 #: Benchmark shingles up to which they are sent to every task; more are joined by shuffling.
 MAX_BROADCAST_SHINGLES = 1_000_000
 
@@ -34,27 +32,30 @@ def _shingles(words: str) -> Column:
     return F.expr(f"transform(sequence(1, greatest(size({words}) - {WIDTH - 1}, 1)), i -> xxhash64(slice({words}, i, {WIDTH})))")
 
 
-def _fingerprint(words: str) -> Column:
-    """Each bit says whether most of the words' hashes have it."""
-    bit = f"if(2 * aggregate(hashes, 0L, (n, h) -> n + (shiftright(h, b) & 1L)) > size({words}), shiftleft(1L, b), 0L)"
-    return F.expr(f"""aggregate(transform(array(transform({words}, w -> xxhash64(w))), hashes ->
-        aggregate(sequence(0, 63), 0L, (all, b) -> all | {bit})), 0L, (x, y) -> x | y)""")
+def _weight(part: Column) -> Column:
+    return F.aggregate(part, F.lit(0.0), lambda x, s: x + s["weight"])
 
 
-def _block(k: str) -> str:
-    return f"cast(shiftright(fingerprint, 8 * {k}) & 255 AS int)"
+def _rarest(threshold: float) -> Column:
+    """An item's shingles without the lightest, which together weigh less than `threshold` of them all."""
+    lightest_first = F.array_sort(F.transform("weights", lambda s: F.struct(s["weight"], s["shingle"])))
+    # The small allowance is for sums that are rounded differently.
+    least = _weight(F.col("weights")) * (threshold - 1e-6)
+    start = F.struct(F.lit(0.0).alias("weight"), F.array().cast("array<bigint>").alias("kept"))
+    return F.aggregate(lightest_first, start, lambda x, s: F.struct(
+        (x["weight"] + s["weight"]).alias("weight"),
+        F.when(x["weight"] + s["weight"] >= least, F.array_append(x["kept"], s["shingle"])).otherwise(x["kept"]).alias("kept")), lambda x: x["kept"])
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
-    """Items with their words' number, fingerprint, and shingles with weights."""
+    """Items with their words' number, and shingles with weights."""
     items = (benchmark.select("item_id", _words("text").alias("words")).where("words[0] <> ''").distinct()
              .withColumn("shingles", F.array_distinct(_shingles("words"))))
     rare = items.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("held"))
     total = items.agg(F.count("*").alias("total"))
     weighed = (items.select("item_id", "words", F.explode("shingles").alias("shingle")).join(rare, "shingle").join(F.broadcast(total))
                .groupBy("item_id", "words", "total").agg(F.collect_list(F.struct("shingle", F.expr("ln(1 + total / held)").alias("weight"))).alias("weights")))
-    return weighed.select("item_id", "words", F.size("words").alias("n_words"), _fingerprint("words").alias("fingerprint"), "weights",
-                          F.expr("ln(1 + total)").alias("rarest"))
+    return weighed.select("item_id", "words", F.size("words").alias("n_words"), "weights", F.expr("ln(1 + total)").alias("rarest"))
 
 
 def contaminated(documents: DataFrame, benchmark: DataFrame, *, threshold: float = 0.8) -> DataFrame:
@@ -81,23 +82,19 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, *, threshold: float
     cut = (docs.join(windows, "doc_id").select("doc_id", _words("text").alias("whole"), "windows")
            .select("doc_id", F.explode(F.expr("transform(windows, w -> struct(w.first_word AS first_word, w.n_words AS n_words, slice(whole, w.first_word + 1, w.n_words) AS words))")).alias("w"))
            .select("doc_id", "w.*").distinct())
-    prints = stored(cut.select("doc_id", "first_word", "n_words", _fingerprint("words").alias("fingerprint"),
-                               F.array_distinct(_shingles("words")).alias("shingles")), "fingerprints")
+    cut = stored(cut.select("doc_id", "first_word", "n_words", F.array_distinct(_shingles("words")).alias("shingles")), "window-shingles")
 
-    near = F.expr(f"""flatten(transform(sequence(0, 7), k -> transform(sequence(-1, 7), b ->
-        struct(k AS block, {_block('k')} ^ if(b < 0, 0, shiftleft(1, b)) AS bits))))""")
-    index = items.select("item_id", "n_words", "fingerprint", F.explode(near).alias("key")).select("item_id", "n_words", F.col("fingerprint").alias("other"), "key.*")
-    probes = prints.select("doc_id", "first_word", "n_words", "fingerprint",
-                           F.explode(F.expr(f"transform(sequence(0, 7), k -> struct(k AS block, {_block('k')} AS bits))")).alias("key"))
-    pairs = (probes.select("doc_id", "first_word", "n_words", "fingerprint", "key.*").join(index, ["n_words", "block", "bits"])
-             .where(f"bit_count(fingerprint ^ other) <= {RADIUS}").select("doc_id", "first_word", "n_words", "item_id").distinct())
+    index = items.select("item_id", "n_words", F.explode(_rarest(threshold)).alias("shingle")).distinct()
+    if index.count() <= MAX_BROADCAST_SHINGLES:
+        index = F.broadcast(index)
+    pairs = (cut.select("doc_id", "first_word", "n_words", F.explode("shingles").alias("shingle")).join(index, ["n_words", "shingle"])
+             .select("doc_id", "first_word", "n_words", "item_id").distinct())
 
     shared = F.expr("filter(weights, s -> array_contains(shingles, s.shingle))")
-    total = lambda part: F.aggregate(part, F.lit(0.0), lambda x, s: x + s["weight"])
-    scored = (pairs.join(prints.drop("fingerprint"), ["doc_id", "first_word", "n_words"]).join(items.select("item_id", "n_words", "weights", "rarest"), ["item_id", "n_words"])
+    scored = (pairs.join(cut, ["doc_id", "first_word", "n_words"]).join(items.select("item_id", "n_words", "weights", "rarest"), ["item_id", "n_words"])
               .withColumn("shared", shared)
-              .withColumn("similarity", total(F.col("shared")) / F.greatest(
-                  total(F.col("weights")), total(F.col("shared")) + (F.size("shingles") - F.size("shared")) * F.col("rarest"))))
+              .withColumn("similarity", _weight(F.col("shared")) / F.greatest(
+                  _weight(F.col("weights")), _weight(F.col("shared")) + (F.size("shingles") - F.size("shared")) * F.col("rarest"))))
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("before"), "n_words")).alias("best")
     return (scored.where(F.col("similarity") >= threshold - 1e-9).groupBy("doc_id", "item_id").agg(best)
             .select("doc_id", "item_id", (-F.col("best.before")).alias("first_word"), "best.n_words", "best.similarity"))

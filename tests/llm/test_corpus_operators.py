@@ -117,6 +117,15 @@ def test_benchmark_passages_are_found_and_others_are_not(spark):
     assert decontamination.contaminated(spark.createDataFrame(rows, DOCS), items.limit(0)).isEmpty()
 
 
+def test_every_cut_benchmark_passage_above_the_threshold_is_found(spark):
+    rng = random.Random(6)
+    say = lambda n: ["".join(rng.choices("abcdefgh", k=5)) for _ in range(n)]
+    items = [say(60) for _ in range(300)]
+    docs = [(i, " ".join(say(7) + item[:50] + say(30)), 1, "") for i, item in enumerate(items)]  # 46 of 56 shingles stay
+    found = decontamination.contaminated(spark.createDataFrame(docs, DOCS), spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.first_word, round(r.similarity, 6)) for r in found.collect()} == {(i, i, 7, round(46 / 56, 6)) for i in range(300)}
+
+
 def test_files_take_their_own_licence_or_the_nearest_one_above(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/COPYING", "Some words.\nLicensed under the Apache License, Version 2.0.\nMore words."),
             ("a/x.py", "code"), ("a/b/c/d.py", None), ("a/b/own.py", "Licensed under CC BY-NC 4.0."), ("z.py", "A licence to do as you like with this and all that."),
