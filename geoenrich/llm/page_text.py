@@ -31,6 +31,10 @@ BOILERPLATE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disclaimer disqus "
     "footer form login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related "
     "replies respond search share sharing sidebar signup skyscraper social sponsor sponsored subscribe toolbar widget".split())
+#: Marks that hold for articles inside too: comments, teasers and adverts are often articles of their own.
+LASTING_TAGS = BOILERPLATE_TAGS - {"fieldset", "form"} | {"header"}
+LASTING_WORDS = frozenset(
+    "ad ads advert advertisement adverts comment comments disqus promo promoted related replies respond sponsor sponsored".split())
 CONTENT_WORDS = frozenset("article content entry main post story text".split())
 
 #: The classifier: evidence for content above 0, against it below.
@@ -40,16 +44,21 @@ NEXT_COST, SIBLING_COST = 0.3, 0.6
 
 
 class _Element:
-    __slots__ = ("tag", "article", "boilerplate", "content")
+    __slots__ = ("tag", "parent", "article", "boilerplate", "lasting", "content")
 
-    def __init__(self, tag: str, words: set[str], parent: "_Element | None"):
-        self.tag = tag
+    def __init__(self, tag: str, words: set[str], parent: "_Element | None", names: frozenset[str] = frozenset()):
+        self.tag, self.parent = tag, parent
         starts = tag in ("article", "main")
         self.article = starts or bool(parent and parent.article)
-        marked = tag in BOILERPLATE_TAGS or tag == "header" and not self.article or bool(words & BOILERPLATE_WORDS)
-        # Some sites put the whole page into one form, so a form says nothing about an article in it.
-        inherited = parent and parent.boilerplate and not (starts and parent.tag == "form")
-        self.boilerplate = tag not in ("html", "body") and bool(marked or inherited)
+        by_tag = tag in BOILERPLATE_TAGS or tag == "header" and not self.article
+        # "sidebar" names a sidebar, but "content-sidebar-wrap" what lies around it and the article.
+        lasting = by_tag and tag in LASTING_TAGS or bool(words & LASTING_WORDS) or "sidebar" in names
+        marked = lasting or not starts and (by_tag or bool(words & BOILERPLATE_WORDS))
+        # Wrappers of a whole page are often named after all its parts, or are forms: an article in them is still one.
+        inherited = parent and parent.boilerplate and (parent.lasting or not starts)
+        page = tag in ("html", "body")
+        self.boilerplate = not page and bool(marked or inherited)
+        self.lasting = not page and bool(lasting or parent and parent.lasting)
         self.content = bool(words & CONTENT_WORDS) or bool(parent and parent.content)
 
 
@@ -91,8 +100,8 @@ class _Blocks(HTMLParser):
             if self._open[-1].tag == "p" or self._open[-1].tag in SELF_CLOSING.get(tag, ()):
                 self._open.pop()
             if tag not in VOID_TAGS:
-                words = {w for k, v in attrs if v and k in ("class", "id", "role") for w in re.findall("[a-z]+", v.lower())}
-                self._open.append(_Element(tag, words, self._open[-1]))
+                names = frozenset(x for k, v in attrs if v and k in ("class", "id", "role") for x in v.lower().split())
+                self._open.append(_Element(tag, {w for x in names for w in re.findall("[a-z]+", x)}, self._open[-1], names))
         elif tag in ("br", "td", "th"):
             self._text.append(" ")
 

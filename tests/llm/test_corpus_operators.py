@@ -142,6 +142,8 @@ def test_files_take_their_own_licence_or_the_nearest_one_above(spark):
      "<div id=comments><article><p>Nice one, I read all of it.</p></article></div></main>", "Body text, which is what we want here."),
     ("<script>if (a < b) { x = '</p>'; }</script><div><p>A page without any article element still has a text of its own.</p><p>Short end.</p></div>",
      "A page without any article element still has a text of its own.\n\nShort end."),
+    ("<div class='content-sidebar-wrap'><main><article class='post tag-share'><p>The text that people came here for.</p></article></main>"
+     "<div class=sidebar><article><p>Another story, told in short.</p></article></div></div>", "The text that people came here for."),
 ])
 def test_main_text(html, text):
     assert page_text.main_text(html) == text
