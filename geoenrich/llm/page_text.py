@@ -197,9 +197,10 @@ def main_text(html: str | None) -> str:
     for k, (_, _, element) in enumerate(blocks):
         if k and element.boilerplate == blocks[k - 1][2].boilerplate:
             ties.append((k - 1, k, NEXT_COST))
-        if element in last:
-            ties.append((last[element], k, SIBLING_COST))
-        last[element] = k
+        siblings = element.parent, element.boilerplate
+        if siblings in last:
+            ties.append((last[siblings], k, SIBLING_COST))
+        last[siblings] = k
     return "\n\n".join(text for (text, _, _), kept in zip(blocks, minimum_cut(ratings, ties)) if kept)
 
 

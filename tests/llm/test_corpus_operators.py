@@ -142,6 +142,10 @@ def test_files_take_their_own_licence_or_the_nearest_one_above(spark):
      "<div id=comments><article><p>Nice one, I read all of it.</p></article></div></main>", "Body text, which is what we want here."),
     ("<script>if (a < b) { x = '</p>'; }</script><div><p>A page without any article element still has a text of its own.</p><p>Short end.</p></div>",
      "A page without any article element still has a text of its own.\n\nShort end."),
+    ("<div><p>This is the first long line of a page, and it says what the rest is about, in more words than it would need.</p><p>Two eggs</p><p>Some milk</p>"
+     "<p>This is the last long line of the page, and it says once more what was said above, in about as many words as the first.</p></div>",
+     "This is the first long line of a page, and it says what the rest is about, in more words than it would need.\n\nTwo eggs\n\nSome milk\n\n"
+     "This is the last long line of the page, and it says once more what was said above, in about as many words as the first."),
     ("<div class='content-sidebar-wrap'><main><article class='post tag-share'><p>The text that people came here for.</p></article></main>"
      "<div class=sidebar><article><p>Another story, told in short.</p></article></div></div>", "The text that people came here for."),
 ])
