@@ -136,7 +136,8 @@ class _Blocks(HTMLParser):
 def rating(text: str, linked: int, element: _Element) -> float:
     """The classifier's evidence that a block belongs to the main text."""
     seen = {"bias": 1, "in_article": element.article, "content_word": element.content, "boilerplate": element.boilerplate,
-            "links": linked / len(text), "words": min(text.count(" ") + 1, 30) / 30, "sentence": text[-1] in ".!?…", "heading": element.tag[:1] == "h" and element.tag[1:].isdigit()}
+            # In an article, links are sources and references.
+            "links": 0 if element.article else linked / len(text), "words": min(text.count(" ") + 1, 30) / 30, "sentence": text[-1] in ".!?…", "heading": element.tag[:1] == "h" and element.tag[1:].isdigit()}
     return sum(WEIGHTS[k] * v for k, v in seen.items())
 
 

@@ -146,6 +146,8 @@ def test_files_take_their_own_licence_or_the_nearest_one_above(spark):
      "<p>This is the last long line of the page, and it says once more what was said above, in about as many words as the first.</p></div>",
      "This is the first long line of a page, and it says what the rest is about, in more words than it would need.\n\nTwo eggs\n\nSome milk\n\n"
      "This is the last long line of the page, and it says once more what was said above, in about as many words as the first."),
+    ("<article><p>All of this was said before.</p><ul><li><a href=a>The first source</a></li><li><a href=b>The second source</a></li></ul></article><ul><li><a href=c>Home</a></li></ul>",
+     "All of this was said before.\n\nThe first source\n\nThe second source"),
     ("<div class='content-sidebar-wrap'><main><article class='post tag-share'><p>The text that people came here for.</p></article></main>"
      "<div class=sidebar><article><p>Another story, told in short.</p></article></div></div>", "The text that people came here for."),
 ])
