@@ -17,24 +17,49 @@ TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met."),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work under the CC0 1.0 license."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License, either version 3 of the License, or any later version."),
-    ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3."),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("EPL-2.0", "Eclipse Public License - v 2.0"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0."),
+    ("ISC", "ISC License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("MIT", "The MIT License (MIT)"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction."),
+    ("MIT", 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:'),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
+for _part, _name in {"BY": "Attribution", "BY-NC": "Attribution-NonCommercial", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+                     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items():
+    TEMPLATES += [(f"CC-{_part}-4.0", x) for x in (
+        f"Licensed under CC {_part} 4.0.", f"This work is licensed under a Creative Commons {_name} 4.0 International License.",
+        f"Creative Commons {_name} 4.0 International Public License")]
+for _license, _name, _version, _date in [
+        ("GPL-1.0", "General", "1", "February 1989"), ("GPL-2.0", "General", "2", "June 1991"), ("GPL-3.0", "General", "3", "29 June 2007"),
+        ("LGPL-2.0", "Library General", "2", "June 1991"), ("LGPL-2.1", "Lesser General", "2.1", "February 1999"),
+        ("LGPL-3.0", "Lesser General", "3", "29 June 2007"), ("AGPL-3.0", "Affero General", "3", "19 November 2007")]:
+    _terms = f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {_name} Public License"
+    TEMPLATES += [(_license, x) for x in (
+        f"This work is licensed under the GNU {_name} Public License, version {_version}.", f"GNU {_name} Public License Version {_version}, {_date}",
+        f"{_terms}, either version {_version} of the License, or any later version.", f"{_terms} version {_version} as published by the Free Software Foundation.",
+        f"{_terms} as published by the Free Software Foundation, either version {_version} of the License, or (at your option) any later version.")]
 #: Every template has one of these, and only lines and paragraphs that have one are compared.
-CUES = "(?i)licen[cs]e|permission is hereby|redistribution and use"
+CUES = "(?i)licen[cs]e|permission is hereby|permission to use|redistribution and use|unencumbered software|cc0 1.0 universal"
+#: The licence, or expression of several, that a file names by identifier.
+_ID = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.+:-]*[A-Za-z0-9+])?\)*"
+IDENTIFIERS = rf"SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID})*)"
+#: BSD licences open alike; these clauses tell the longer ones from BSD-2-Clause.
+ENDORSING = r"(?i)to[^a-z]+endorse[^a-z]+or[^a-z]+promote"
+ADVERTISING = r"(?i)advertising[^a-z]+materials[^a-z]+mentioning"
 #: Names of files whose licence holds for their directory and those below it.
 LICENSE_FILES = r"(?i)(^|/)(un)?(licen[cs]e|copying)[^/]*$"
 #: A vector as terms: words, and numbers with their points.
@@ -58,7 +83,8 @@ def file_licenses(files: DataFrame, *, threshold: float = 0.6) -> DataFrame:
     """(path, license, similarity, found_in) for every row of `files` (path, text) that has a path.
 
     license is an SPDX identifier, or null if neither the file nor a licence file above it has a
-    notice that reaches `threshold`. found_in is the path of the file that has the notice. A file's
+    notice that reaches `threshold`. An SPDX-License-Identifier line counts as it stands, also with an
+    expression of several licences. found_in is the path of the file that has the notice. A file's
     most similar notice counts; ties go to the first identifier. Of several licence files in a
     directory, the first by path that has a notice counts. Terms that no template has weigh most.
 
@@ -69,17 +95,24 @@ def file_licenses(files: DataFrame, *, threshold: float = 0.6) -> DataFrame:
     templates = spark.createDataFrame(TEMPLATES, "license string, notice string")
     words = (templates.select("notice", F.explode(F.array_distinct(F.expr(f"regexp_extract_all(lower(notice), '{TERMS}', 0)"))).alias("term"))
              .groupBy("term").agg(F.count("*").alias("held")))
-    known = _vectors(templates.withColumn("text", F.col("notice")), words, len(TEMPLATES)).join(templates, "notice").select(F.col("notice").alias("template"), "license", "term", F.col("weight").alias("other"))
+    # A notice has to name the version of a template, as versions of a licence read alike.
+    versions = templates.select(F.col("notice").alias("template"), F.expr("size(array_distinct(regexp_extract_all(notice, '[0-9]+(?:\\\\.[0-9]+)*', 0)))").alias("numbers"))
+    known = _vectors(templates.withColumn("text", F.col("notice")), words, len(TEMPLATES)).join(templates, "notice").select(F.col("notice").alias("template"), "license", "term", F.col("weight").alias("other")).join(versions, "template")
 
-    parts = F.concat(F.split("text", r"[\r\n]+"), F.split("text", r"\r?\n[ \t]*\r?\n"))
+    parts = F.concat(F.split("text", r"[\r\n]+"), F.split("text", r"\r?\n[^\p{L}\p{N}\r\n]*\r?\n"))
     found = (files.where("path IS NOT NULL").where(F.col("text").rlike(CUES))
-             .select("path", F.explode(F.array_distinct(F.filter(parts, lambda x: x.rlike(CUES)))).alias("text")).withColumn("notice", F.xxhash64("text")))
-    notices = stored(found.select("path", "notice").distinct(), "notices")
+             .select("path", F.col("text").rlike(ENDORSING).alias("endorsing"), F.col("text").rlike(ADVERTISING).alias("advertising"), F.explode(F.array_distinct(F.filter(parts, lambda x: x.rlike(CUES)))).alias("text")).withColumn("notice", F.xxhash64("text")))
+    notices = stored(found.select("path", "notice", "endorsing", "advertising").distinct(), "notices")
     cosine = (_vectors(found, words, len(TEMPLATES)).join(F.broadcast(known), "term")
-              .groupBy("notice", "template", "license").agg(F.sum(F.col("weight") * F.col("other")).alias("similarity")))
+              .groupBy("notice", "template", "license", "numbers")
+              .agg(F.sum(F.col("weight") * F.col("other")).alias("similarity"), F.count_if(F.col("term").rlike("^[0-9]")).alias("named")).where("named = numbers"))
     best = F.min(F.struct((-F.round("similarity", 9)).alias("unlike"), "license")).alias("best")
     judged = cosine.where(F.col("similarity") >= threshold).groupBy("notice").agg(best)
-    own = stored(notices.join(judged, "notice").groupBy("path").agg(F.min("best").alias("best"))
+    longer = F.when(F.col("best.license") != "BSD-2-Clause", F.col("best.license")).when(F.col("advertising"), "BSD-4-Clause").when(F.col("endorsing"), "BSD-3-Clause").otherwise("BSD-2-Clause")
+    read = notices.join(judged, "notice").select("path", F.struct("best.unlike", longer.alias("license")).alias("best"))
+    named = (files.where("path IS NOT NULL").select("path", F.explode(F.regexp_extract_all("text", F.lit(IDENTIFIERS), F.lit(1))).alias("license"))
+             .select("path", F.struct(F.lit(-1.0).alias("unlike"), "license").alias("best")))
+    own = stored(read.unionByName(named).groupBy("path").agg(F.min("best").alias("best"))
                  .select("path", "best.license", (-F.col("best.unlike")).alias("similarity")), "own-licenses")
 
     folder = F.regexp_replace("path", "/?[^/]*$", "")

@@ -135,6 +135,21 @@ def test_files_take_their_own_licence_or_the_nearest_one_above(spark):
                                     ("a/b/c/d.py", "Apache-2.0", "a/b/COPYING"), ("a/b/own.py", "CC-BY-NC-4.0", "a/b/own.py"), ("z.py", None, None)])
 
 
+def test_licence_texts_are_told_from_their_neighbours(spark):
+    gnu = lambda name, version, sign=";": (f"/*\n * This program is free software{sign} you can redistribute it and/or modify\n * it under the terms of the GNU {name} Public License as published by\n"
+                                           f" * the Free Software Foundation; either version {version} of the License, or\n * (at your option) any later version.\n *\n * It comes without any warranty.\n */\nint x;")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n"
+           "1. Redistributions of source code must retain the above copyright notice.\n")
+    texts = [("GPL-2.0", gnu("General", 2)), ("GPL-3.0", gnu("General", 3, ":")), ("LGPL-2.1", gnu("Lesser General", "2.1")), ("LGPL-3.0", gnu("Lesser General", 3)), ("AGPL-3.0", gnu("Affero General", 3)),
+             ("GPL-2.0", "   GNU GENERAL PUBLIC LICENSE\n     Version 2, June 1991\n\n Copyright (C) 1989, 1991"), ("GPL-3.0", "   GNU GENERAL PUBLIC LICENSE\n     Version 3, 29 June 2007\n\n Copyright"),
+             ("LGPL-3.0", "   GNU LESSER GENERAL PUBLIC LICENSE\n     Version 3, 29 June 2007\n"), ("Apache-2.0", "   Apache License\n  Version 2.0, January 2004\n  http://www.apache.org/licenses/\n\n TERMS"),
+             ("BSD-2-Clause", bsd), ("BSD-3-Clause", bsd + "2. Neither the name of the holder nor the names of others may be used to endorse\n   or promote products."),
+             ("MIT", "# SPDX-License-Identifier: MIT\n"), ("Apache-2.0", "/* SPDX-License-Identifier: Apache-2.0 */"), ("MIT OR Zlib", "<!-- SPDX-License-Identifier: MIT OR Zlib -->"),
+             ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."), (None, "Licensed under the Apache License, Version 1.1.")]
+    found = licenses.file_licenses(spark.createDataFrame([(str(k), text) for k, (_, text) in enumerate(texts)], "path string, text string")).collect()
+    assert {int(r.path): r.license for r in found} == {k: name for k, (name, _) in enumerate(texts)}
+
+
 @pytest.mark.parametrize("html,text", [
     (None, ""), ("", ""), ("<nav><a href=x>Home</a></nav>", ""),
     ("<article><h1>Tea &amp; milk</h1><p>Pour  it\n in.<br>Stir.<p>Wait a while.</article><footer>&copy; us</footer>", "Tea & milk\n\nPour it in. Stir.\n\nWait a while."),
