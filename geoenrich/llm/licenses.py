@@ -62,6 +62,8 @@ ENDORSING = r"(?i)to[^a-z]+endorse[^a-z]+or[^a-z]+promote"
 ADVERTISING = r"(?i)advertising[^a-z]+materials[^a-z]+mentioning"
 #: Names of files whose licence holds for their directory and those below it.
 LICENSE_FILES = r"(?i)(^|/)(un)?(licen[cs]e|copying)[^/]*$"
+#: Those of them that hold even if their text isn't recognised: not sources such as license_test.go.
+SURE_LICENSE_FILES = (r"(?i)(^|/)(un)?(licen[cs]es?|copying)([-_. ][^/]*)?(?<!\.(c|cc|cpp|cs|css|go|h|hpp|java|js|json|jsx|kt|php|pl|py|rb|rs|scala|sh|sql|swift|ts|tsx|vue|xml|ya?ml))$")
 #: A vector as terms: words, and numbers with their points.
 TERMS = r"[a-z]+|[0-9]+(?:\\.[0-9]+)*"
 
@@ -82,9 +84,10 @@ def _vectors(notices: DataFrame, held: DataFrame, total: int) -> DataFrame:
 def file_licenses(files: DataFrame, *, threshold: float = 0.6) -> DataFrame:
     """(path, license, similarity, found_in) for every row of `files` (path, text) that has a path.
 
-    license is an SPDX identifier, or null if neither the file nor a licence file above it has a
+    license is an SPDX identifier, or null if neither the file nor the nearest licence file above it has a
     notice that reaches `threshold`. An SPDX-License-Identifier line counts as it stands, also with an
-    expression of several licences. found_in is the path of the file that has the notice. A file's
+    expression of several licences. found_in is the path of the file that has the notice, or of a
+    licence file that holds but isn't recognised. A file's
     most similar notice counts; ties go to the first identifier. Of several licence files in a
     directory, the first by path that has a notice counts. Terms that no template has weigh most.
 
@@ -116,8 +119,10 @@ def file_licenses(files: DataFrame, *, threshold: float = 0.6) -> DataFrame:
                  .select("path", "best.license", (-F.col("best.unlike")).alias("similarity")), "own-licenses")
 
     folder = F.regexp_replace("path", "/?[^/]*$", "")
-    kept = (own.where(F.col("path").rlike(LICENSE_FILES)).groupBy(folder.alias("above"))
-            .agg(F.min(F.struct("path", "license", "similarity")).alias("above_it")))
+    unread = files.where(F.col("path").rlike(SURE_LICENSE_FILES)).select("path", F.lit(None).cast("string").alias("license"), F.lit(None).cast("double").alias("similarity"))
+    kept = (own.where(F.col("path").rlike(LICENSE_FILES)).unionByName(unread).groupBy(folder.alias("above"))
+            .agg(F.min(F.struct(F.col("license").isNull().alias("unread"), "path", "license", "similarity")).alias("x"))
+            .select("above", F.struct("x.path", "x.license", "x.similarity").alias("above_it")))
     above = F.expr("transform(sequence(0, size(split(folder, '/'))), k -> struct(k AS depth, array_join(slice(split(folder, '/'), 1, k), '/') AS above))")
     inherited = (files.where("path IS NOT NULL").select(folder.alias("folder")).distinct().select("folder", F.explode(above).alias("x")).select("folder", "x.*")
                  .join(kept, "above").groupBy("folder").agg(F.max_by("above_it", "depth").alias("above_it")))

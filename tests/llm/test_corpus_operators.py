@@ -135,6 +135,14 @@ def test_files_take_their_own_licence_or_the_nearest_one_above(spark):
                                     ("a/b/c/d.py", "Apache-2.0", "a/b/COPYING"), ("a/b/own.py", "CC-BY-NC-4.0", "a/b/own.py"), ("z.py", None, None)])
 
 
+def test_an_unknown_licence_file_ends_inheritance(spark):
+    rows = [("LICENSE", "Released under the MIT License."), ("own/LICENSE.txt", "All rights reserved."), ("own/a/b.py", "code"), ("src/license_test.go", "code"), ("src/c.go", "code"),
+            ("two/LICENSE", "All rights reserved."), ("two/LICENSE-MIT", "Released under the MIT License."), ("two/d.py", "code")]
+    found = {r.path: (r.license, r.found_in) for r in licenses.file_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert (found["own/a/b.py"], found["own/LICENSE.txt"]) == ((None, "own/LICENSE.txt"),) * 2
+    assert (found["src/c.go"], found["two/d.py"]) == (("MIT", "LICENSE"), ("MIT", "two/LICENSE-MIT"))
+
+
 def test_licence_texts_are_told_from_their_neighbours(spark):
     gnu = lambda name, version, sign=";": (f"/*\n * This program is free software{sign} you can redistribute it and/or modify\n * it under the terms of the GNU {name} Public License as published by\n"
                                            f" * the Free Software Foundation; either version {version} of the License, or\n * (at your option) any later version.\n *\n * It comes without any warranty.\n */\nint x;")
