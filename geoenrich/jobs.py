@@ -87,7 +87,8 @@ def area_usage_report(spark: SparkSession, folder: str, box: BoundingBox = LONDO
     """Gate, then export the usage report as CSV; returns the exported rows."""
     t = _tables(spark, folder)
     out = storage.new_run_dir(spark, "report")
-    result = usage.generate_report(t.groups, t.devices, t.captures, out, box=box, strict=strict)
+    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    result = usage.generate_report(t.groups, t.devices, t.captures, out, box=box, strict=strict, files=files)
     return usage.read_report_rows(spark, result.rows_path)
 
 
