@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..storage import new_run_dir
-from . import backoff_scores, decontamination, id_matrices, jaccard_join, page_text, quality, slack_packing, vector_search, web_archive
+from . import (backoff_scores, decontamination, id_matrices, jaccard_join, lexical_search, page_text, quality, quality_rules, slack_packing,
+               vector_search, web_archive, whitening)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,3 +84,22 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest others of every fiftieth vector."""
     return vector_search.nearest_by_inner_product(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings along their eight strongest components, scaled to equal spread."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that best match each item of the benchmark."""
+    return lexical_search.best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def documents_by_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents stay by rules learnt from the quality labels, without those held out."""
+    documents = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
+    judged = quality_rules.judge(documents, quality_rules.train(documents, labels))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *[c for c in judged.columns if c not in first])

@@ -61,10 +61,13 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int
         start = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and each row's first word (with the word count at the end)."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and each row's first word (with the word count at the end).
+
+    `breaks` says of each byte value whether it lies between words.
+    """
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~_SPACE[data]
+    inside[:-1] = ~breaks[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     edges = offsets[offsets < len(data)]
