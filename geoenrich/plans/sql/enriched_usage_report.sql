@@ -1,23 +1,12 @@
--- The London usage report computed on the captures after one enrichment run.
+-- The London report when every pending coordinate that converts has its new position.
 WITH bng_in AS (SELECT DISTINCT easting, northing FROM gcp_captures WHERE latitude IS NULL OR longitude IS NULL),
 {bng_wgs84},
-ok AS (SELECT easting, northing, lat, lon FROM bng_out WHERE finite),
-enriched AS (
-  SELECT c.id, c.device_id,
-         CASE WHEN ok.easting IS NOT NULL THEN ok.lat ELSE c.latitude END AS latitude,
-         CASE WHEN ok.easting IS NOT NULL THEN ok.lon ELSE c.longitude END AS longitude
-  FROM gcp_captures c LEFT JOIN ok ON c.easting = ok.easting AND c.northing = ok.northing
-),
-london_groups AS (
-  SELECT DISTINCT d.group_id FROM enriched c JOIN gcp_devices d ON c.device_id = d.id
-  WHERE c.latitude BETWEEN 51.2868e0 AND 51.6919e0 AND c.longitude BETWEEN -0.5104e0 AND 0.3340e0
-),
-group_devices AS (SELECT group_id, count(*) AS n FROM gcp_devices GROUP BY group_id),
-group_captures AS (
-  SELECT d.group_id, count(*) AS n FROM enriched c JOIN gcp_devices d ON c.device_id = d.id GROUP BY d.group_id
+positioned AS (
+  SELECT old.id, old.device_id, coalesce(new.lat, old.latitude) AS latitude, coalesce(new.lon, old.longitude) AS longitude
+  FROM gcp_captures old LEFT JOIN bng_out new ON new.finite AND (new.easting, new.northing) = (old.easting, old.northing)
 )
-SELECT g.id AS group_id, g.name AS group_name, coalesce(gd.n, 0)::BIGINT AS devices,
-       coalesce(gc.n, 0)::BIGINT AS captures
-FROM gcp_groups g JOIN london_groups lg ON lg.group_id = g.id
-LEFT JOIN group_devices gd ON gd.group_id = g.id LEFT JOIN group_captures gc ON gc.group_id = g.id
-ORDER BY g.name COLLATE "binary", g.id
+SELECT g.id AS group_id, g.name AS group_name, count(DISTINCT d.id) AS devices, count(c.id) AS captures
+FROM gcp_groups g JOIN gcp_devices d ON d.group_id = g.id LEFT JOIN positioned c ON c.device_id = d.id
+GROUP BY ALL
+HAVING bool_or(c.latitude BETWEEN 51.2868e0 AND 51.6919e0 AND c.longitude BETWEEN -0.5104e0 AND 0.3340e0)
+ORDER BY group_name COLLATE "binary", group_id

@@ -19,10 +19,10 @@ def _rows(df):
 
 def test_merge_conflicts_name_what_differs_per_delivery(spark):
     uploads = spark.createDataFrame([
-        (101, 61, 541210, 179050, EARLY, EARLY),   # as stored
+        (101, 64, 541210, 179050, EARLY, EARLY),   # as stored
         (104, 61, 541395, 179480, EARLY, EARLY),   # another device
         (104, 61, 541395, 179480, EARLY, EARLY),   # the same delivery again
-        (104, 62, 541395, None, EARLY, LATER),      # a later one without its northing
+        (104, 64, 541395, None, EARLY, LATER),      # a later one without its northing
         (106, 65, 411871, 587341, EARLY, EARLY),   # everything differs
         (999, 61, 1, 1, EARLY, EARLY),             # not stored
     ], "capture_id bigint, device_id bigint, easting bigint, northing bigint, captured_at timestamp, received_at timestamp")
@@ -41,7 +41,7 @@ def test_orphan_captures_name_the_first_broken_link(spark):
 def test_hot_coordinates_rank_ties_by_place(spark):
     top = audits.hot_coordinates(fx.captures(spark), top=3).orderBy("rank")
     assert [tuple(r) for r in top.collect()] == [
-        (1, 541210, 179050, 3, 1, 3), (2, 462730, 305910, 2, 1, 2), (3, 541395, 179480, 2, 2, 2)]
+        (1, 541210, 179050, 3, 3, 3), (2, 411870, 587340, 2, 2, 2), (3, 462730, 305910, 2, 1, 2)]
 
 
 def test_position_drift_is_the_distance_to_a_fresh_conversion(spark):
@@ -57,8 +57,8 @@ def test_area_reports_count_each_area_alone(spark):
     areas = spark.createDataFrame([(1, "east", 51.55, 51.4, 0.0, 0.1), (2, "all", 90.0, -90.0, -180.0, 180.0), (3, "flat", 51.0, 51.0, 0.0, 1.0)],
                                   "area_id bigint, name string, north double, south double, west double, east double")
     report = usage.multi_area_usage_report(areas, fx.groups(spark), fx.devices(spark), fx.stub_positioned(spark))
-    dock, moor, road = (21, "Dockside survey", 3, 5), (22, "Moor quarry", 1, 2), (23, "Orbital road", 2, 4)
-    assert _rows(report) == [(1, "east", *dock), (2, "all", *dock), (2, "all", *moor), (2, "all", *road)]
+    road, crane, bank, arches = (21, "Quarry haul road", 1, 1), (23, "tower crane bases", 1, 3), (25, "Flood bank", 2, 5), (28, "Riverside arches", 2, 3)
+    assert _rows(report) == [(1, "east", *crane), (1, "east", *arches), (2, "all", *road), (2, "all", *crane), (2, "all", *bank), (2, "all", *arches)]
 
 
 def test_reconversion_replaces_positions_and_shows_who_enters_or_leaves(spark, scratch):
@@ -69,14 +69,14 @@ def test_reconversion_replaces_positions_and_shows_who_enters_or_leaves(spark, s
     done = reconversion.reconvert(stored, ArithmeticConverter(), f"{scratch}/new", f"{scratch}/work")
     after = spark.read.schema(reconversion.RECONVERTED_SCHEMA).parquet(done.output_path)
     refused = {k for k in fx.STUB_POSITIONS if sum(k) % 11 == 0}
-    assert done.coords_failed == len(refused) and done.coords_processed == 7 - len(refused)
+    assert done.coords_failed == len(refused) == 2 and done.coords_processed == 7
     for r in after.collect():
         key = (r.easting, r.northing)
         assert (r.previous_latitude, r.previous_longitude) == fx.STUB_POSITIONS[key]
         assert (r.latitude, r.longitude) == (fx.STUB_POSITIONS[key] if key in refused else (key[0] / 1e6, key[1] / 1e6))
-    kept = {g: sum((e, n) in refused for _, d, e, n in fx.CAPTURES if dict(fx.DEVICES)[d] == g) for g in (21, 23)}
+    kept = {g: sum((e, n) in refused for _, d, e, n in fx.CAPTURES if dict(fx.DEVICES)[d] == g) for g in (23, 28)}
     changes = {r.group_id: (r.inside_before, r.repositioned) for r in reconversion.report_changes(fx.groups(spark), fx.devices(spark), after).collect()}
-    assert changes == {21: (5, 5 - kept[21]), 23: (1, 4 - kept[23])}
+    assert changes == {23: (2, 3 - kept[23]), 28: (2, 3 - kept[28])}
 
 
 def test_lookup_metrics_follow_each_coordinate_until_it_succeeds(spark):

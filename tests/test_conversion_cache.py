@@ -31,9 +31,9 @@ def test_second_run_converts_only_what_the_cache_lacks(spark, scratch):
     cache = os.path.join(scratch, "cache")
     counting = CountingConverter(spark, failing=[(111, 222)])
     first = _run(spark, fx.captures(spark, ROWS), counting, cache, scratch, "one")
-    # Eight distinct whole coordinates are converted; the null-part key never reaches the converter.
-    assert counting.calls.value == 8
-    assert (first.from_cache, first.converted, first.added, first.result.coords_failed) == (0, 7, 7, 2)
+    # Ten distinct whole coordinates are converted; the null-part key never reaches the converter.
+    assert counting.calls.value == 10
+    assert (first.from_cache, first.converted, first.added, first.result.coords_failed) == (0, 9, 9, 2)
 
     merged = enrichment.read_enriched(spark, first.result.output_path).unionByName(fx.captures(spark, LATER))
     before = counting.calls.value
@@ -55,9 +55,9 @@ def test_adding_the_same_conversions_twice_adds_nothing(spark, scratch):
     conv = GridConverter()
     keys = fx.captures(spark).select("easting", "northing").distinct()
     done = enrichment.convert_keys(keys, conv)
-    assert add_to_cache(spark, cache, conv, done) == 7
+    assert add_to_cache(spark, cache, conv, done) == 9
     assert add_to_cache(spark, cache, conv, done) == 0
-    assert read_cache(spark, cache, conv).count() == 7
+    assert read_cache(spark, cache, conv).count() == 9
     # Another converter's cache is separate.
     assert read_cache(spark, cache, CountingConverter(spark)).count() == 0
 
@@ -69,7 +69,7 @@ def test_repeated_cache_rows_give_one_conversion_per_key(spark, scratch):
     repeated = done.select("easting", "northing", "latitude", "longitude").unionByName(
         done.select("easting", "northing", "latitude", "longitude"))
     out = CachedConverter(conv, repeated).convert(keys)
-    assert out.count() == 7
+    assert out.count() == 9
     assert sorted(out.collect()) == sorted(done.collect())
 
 

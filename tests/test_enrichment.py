@@ -55,8 +55,8 @@ def test_add_position_columns_is_idempotent(spark):
 
 def test_pending_work_list_and_missing_count(spark):
     caps = fx.captures(spark)
-    assert enrichment.pending_coordinates(caps).count() == 7
-    assert enrichment.missing_count(caps) == 11
+    assert enrichment.pending_coordinates(caps).count() == 9
+    assert enrichment.missing_count(caps) == 13
 
 
 def test_keyed_update_fills_every_row_of_a_coordinate(spark):
@@ -65,14 +65,14 @@ def test_keyed_update_fills_every_row_of_a_coordinate(spark):
                                "easting bigint, northing bigint, latitude double, longitude double")
     updated = enrichment.apply_positions(caps, ok)
     assert updated.where("__matched").count() == 3
-    assert enrichment.missing_count(updated.drop("__matched")) == 8
+    assert enrichment.missing_count(updated.drop("__matched")) == 10
 
 
 def test_full_run_then_second_run(spark, scratch):
     converter = CountingConverter(spark)
     result = _run(spark, fx.raw_captures(spark), converter, scratch, "first")
-    assert (result.coords_processed, result.captures_updated, result.coords_failed) == (7, 11, 0)
-    assert converter.calls.value == 7
+    assert (result.coords_processed, result.captures_updated, result.coords_failed) == (9, 13, 0)
+    assert converter.calls.value == 9
     out = spark.read.parquet(result.output_path)
     assert enrichment.missing_count(out) == 0
     again = CountingConverter(spark)
@@ -84,7 +84,7 @@ def test_full_run_then_second_run(spark, scratch):
 
 def test_failing_coordinate_is_isolated_and_retried_later(spark, scratch):
     result = _run(spark, fx.captures(spark), CountingConverter(spark, failing={(462730, 305910)}), scratch, "a")
-    assert (result.coords_processed, result.captures_updated, result.coords_failed) == (6, 9, 1)
+    assert (result.coords_processed, result.captures_updated, result.coords_failed) == (8, 11, 1)
     assert not result.succeeded
     out = spark.read.parquet(result.output_path)
     assert enrichment.missing_count(out) == 2
@@ -97,7 +97,7 @@ def test_failing_coordinate_is_isolated_and_retried_later(spark, scratch):
 def test_strict_run_raises_after_writing_successes(spark, scratch):
     with pytest.raises(EnrichmentFailed) as err:
         _run(spark, fx.captures(spark), CountingConverter(spark, failing={(462730, 305910)}), scratch, strict=True)
-    assert spark.read.parquet(err.value.result.output_path).where("latitude IS NOT NULL").count() == 9
+    assert spark.read.parquet(err.value.result.output_path).where("latitude IS NOT NULL").count() == 11
 
 
 def test_partial_position_is_pending_and_both_values_rewritten(spark, scratch):
@@ -160,10 +160,10 @@ def test_resume_skips_finished_batches_and_matches_one_shot(spark, scratch):
     before = first.calls.value
     rest = CountingConverter(spark)
     done = _run(spark, caps, rest, scratch, "resumed", batches=3)
-    assert before + rest.calls.value == 7
+    assert before + rest.calls.value == 9
     assert sorted(spark.read.parquet(done.output_path).collect()) == sorted(
         spark.read.parquet(one_shot.output_path).collect())
-    assert (done.coords_processed, done.captures_updated, done.coords_failed) == (7, 11, 0)
+    assert (done.coords_processed, done.captures_updated, done.coords_failed) == (9, 13, 0)
 
 
 def test_batch_count_does_not_change_the_result(spark, scratch):
@@ -208,7 +208,7 @@ def test_function_converter_plugs_any_dataframe_function(spark, scratch):
                            F.lit(None).cast("string").alias("error"))
 
     result = _run(spark, fx.captures(spark), FunctionConverter(fixed, "fixed"), scratch)
-    assert result.captures_updated == 11
+    assert result.captures_updated == 13
 
 
 def test_scan_truncates_fractional_coordinates_and_requires_columns(spark, scratch):
@@ -272,7 +272,7 @@ def test_another_process_finishes_a_stopped_run(spark, scratch):
     assert not run_enrichment(spark.read.parquet(captures), GridConverter(), out, work, batches=3, max_batches=1).finished
     done = subprocess.run([sys.executable, "-c", RESUME, captures, out, work], capture_output=True, text=True, cwd=os.getcwd(),
                           env={**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)}, timeout=300)
-    assert "'coords_processed': 7, 'captures_updated': 11, 'coords_failed': 0" in done.stdout, done.stderr[-2000:]
+    assert "'coords_processed': 9, 'captures_updated': 13, 'coords_failed': 0" in done.stdout, done.stderr[-2000:]
     assert enrichment.missing_count(spark.read.parquet(out)) == 0
 
 
