@@ -1,165 +1,52 @@
 """British National Grid (EPSG:27700) to WGS84 (EPSG:4326), as built-in Spark expressions.
 
-The conversion runs entirely inside the JVM (whole-stage code generation, no Python worker):
+The steps are those of :mod:`.transverse_mercator`, with the grid's constants as literals. The result
+ends in a generator (``inline`` of a one-element array) that the optimizer cannot push filters
+through: without it a filter on the output gets the whole expression tree substituted into it once
+per use, which grows exponentially with the number of stages.
 
-1. inverse Transverse Mercator on the Airy 1830 ellipsoid by the Krueger series to third order
-   in n (Karney 2011), giving the OSGB36 latitude and longitude;
-2. geodetic to Cartesian on Airy 1830, height 0;
-3. the position-vector Helmert shift from OSGB36 to WGS84;
-4. Cartesian to geodetic on the WGS84 ellipsoid by Bowring's closed form.
-
-Each step is one ``withColumns`` stage so no sub-expression is repeated. The result ends in a
-generator (``inline`` of a one-element array) that the optimizer cannot push filters through:
-without it a filter on the output gets the whole expression tree substituted into it once per
-use, which grows exponentially with the number of stages.
-
-A Helmert shift is good to a few metres; grid-based shifts (OSTN15) are finer and can be
-plugged in as a converter instead.
+A Helmert shift is good to a few metres; grid-based shifts are finer (see ``operators.datum_grid``).
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Airy 1830 ellipsoid, semi-major and semi-minor axes in metres.
-AIRY_A = 6377563.396
-AIRY_B = 6356256.909
-# National Grid projection: central scale factor, true origin (degrees), false origin (metres).
-SCALE_K0 = 0.9996012717
-ORIGIN_LAT_DEG = 49.0
-ORIGIN_LON_DEG = -2.0
-FALSE_EASTING = 400000.0
-FALSE_NORTHING = -100000.0
-# Position-vector Helmert shift OSGB36 -> WGS84: translations (m), rotations (arc-seconds),
-# scale change (parts per million).
-HELMERT_T = (446.448, -125.157, 542.060)
-HELMERT_R_ARCSEC = (0.150, 0.247, 0.842)
-HELMERT_S_PPM = -20.489
-# WGS84 ellipsoid: semi-major axis (m) and inverse flattening.
-WGS84_A = 6378137.0
-WGS84_INV_F = 298.257223563
-
-
-def _constants() -> dict[str, float]:
-    a, b = AIRY_A, AIRY_B
-    n = (a - b) / (a + b)
-    n2, n3, n4 = n * n, n ** 3, n ** 4
-    e2 = 1.0 - (b * b) / (a * a)
-    rect = a / (1.0 + n) * (1.0 + n2 / 4.0 + n4 / 64.0)
-    phi0 = math.radians(ORIGIN_LAT_DEG)
-    mu0 = (phi0 - (1.5 * n - 9.0 * n3 / 16.0) * math.sin(2 * phi0)
-           + (15.0 * n2 / 16.0) * math.sin(4 * phi0)
-           - (35.0 * n3 / 48.0) * math.sin(6 * phi0))
-    f = 1.0 / WGS84_INV_F
-    aw = WGS84_A
-    bw = aw * (1.0 - f)
-    ew2 = f * (2.0 - f)
-    arcsec = math.pi / (180.0 * 3600.0)
-    return {
-        "n": n, "e2": e2, "a": a, "k0A": SCALE_K0 * rect, "mu0": mu0,
-        "lam0": math.radians(ORIGIN_LON_DEG),
-        "b1": n / 2.0 - 2.0 * n2 / 3.0 + 37.0 * n3 / 96.0,
-        "b2": n2 / 48.0 + n3 / 15.0,
-        "b3": 17.0 * n3 / 480.0,
-        "d1": 2.0 * n - 2.0 * n2 / 3.0 - 2.0 * n3,
-        "d2": 7.0 * n2 / 3.0 - 8.0 * n3 / 5.0,
-        "d3": 56.0 * n3 / 15.0,
-        "tx": HELMERT_T[0], "ty": HELMERT_T[1], "tz": HELMERT_T[2],
-        "rx": HELMERT_R_ARCSEC[0] * arcsec, "ry": HELMERT_R_ARCSEC[1] * arcsec,
-        "rz": HELMERT_R_ARCSEC[2] * arcsec,
-        "m": 1.0 + HELMERT_S_PPM * 1e-6,
-        "aw": aw, "bw": bw, "ew2": ew2, "ep2": ew2 / (1.0 - ew2),
-    }
-
-
-K = _constants()
-
+from .transverse_mercator import GridSystem, literal_constants, with_geographic, with_shift
 
-def _lit(x: float) -> Column:
-    return F.lit(float(x))
+#: The National Grid on the Airy 1830 ellipsoid, with the published shift from OSGB36 to WGS84.
+NATIONAL_GRID = GridSystem(
+    epsg=27700, semi_major=6377563.396, semi_minor=6356256.909, scale=0.9996012717,
+    origin_latitude=49.0, origin_longitude=-2.0, false_easting=400000.0, false_northing=-100000.0,
+    to_wgs84=(446.448, -125.157, 542.060, 0.150, 0.247, 0.842, -20.489))
 
 
 def reproject(df: DataFrame, easting: str = "easting", northing: str = "northing",
               latitude: str = "latitude", longitude: str = "longitude",
-              finite: str | None = None, datum: str = "WGS84") -> DataFrame:
+              finite: str | None = None, datum: str = "WGS84", system: GridSystem = NATIONAL_GRID) -> DataFrame:
     """Add WGS84 ``latitude``/``longitude`` columns converted from grid ``easting``/``northing``.
 
     Null coordinates give null positions; absurd ones give NaN (there is no range check). With
     ``finite`` set, also add a boolean that is true when both results are finite numbers, and
     null the positions that are not. Existing ``latitude``/``longitude`` columns are replaced.
     ``datum="OSGB36"`` stops before the datum shift and returns OSGB36 latitude and longitude.
+    Another transverse Mercator ``system`` may take the National Grid's place.
     """
     if datum not in ("WGS84", "OSGB36"):
         raise ValueError(f"datum must be WGS84 or OSGB36, not {datum!r}")
-    p = "__bng_"
-    c = K
-    E = F.col(easting).cast("double")
-    N = F.col(northing).cast("double")
-
-    def col(name: str) -> Column:
-        return F.col(p + name)
-
-    staged = df.withColumns({
-        p + "xi": (N - _lit(FALSE_NORTHING)) / _lit(c["k0A"]) + _lit(c["mu0"]),
-        p + "eta": (E - _lit(FALSE_EASTING)) / _lit(c["k0A"]),
-    })
-    xi, eta = col("xi"), col("eta")
-    staged = staged.withColumns({
-        p + "xi1": xi
-        - _lit(c["b1"]) * F.sin(2 * xi) * F.cosh(2 * eta)
-        - _lit(c["b2"]) * F.sin(4 * xi) * F.cosh(4 * eta)
-        - _lit(c["b3"]) * F.sin(6 * xi) * F.cosh(6 * eta),
-        p + "eta1": eta
-        - _lit(c["b1"]) * F.cos(2 * xi) * F.sinh(2 * eta)
-        - _lit(c["b2"]) * F.cos(4 * xi) * F.sinh(4 * eta)
-        - _lit(c["b3"]) * F.cos(6 * xi) * F.sinh(6 * eta),
-    })
-    xi1, eta1 = col("xi1"), col("eta1")
-    staged = staged.withColumns({
-        p + "chi": F.asin(F.sin(xi1) / F.cosh(eta1)),
-        p + "lam": _lit(c["lam0"]) + F.atan2(F.sinh(eta1), F.cos(xi1)),
-    })
-    chi = col("chi")
-    staged = staged.withColumn(
-        p + "phi",
-        chi + _lit(c["d1"]) * F.sin(2 * chi) + _lit(c["d2"]) * F.sin(4 * chi)
-        + _lit(c["d3"]) * F.sin(6 * chi),
-    )
-    phi, lam = col("phi"), col("lam")
-    if datum == "OSGB36":
-        return _finish(df, staged, F.degrees(phi), F.degrees(lam), latitude, longitude, finite)
-    staged = staged.withColumn(p + "nu", _lit(c["a"]) / F.sqrt(1 - _lit(c["e2"]) * F.pow(F.sin(phi), 2)))
-    nu = col("nu")
-    staged = staged.withColumns({
-        p + "x": nu * F.cos(phi) * F.cos(lam),
-        p + "y": nu * F.cos(phi) * F.sin(lam),
-        p + "z": nu * (1 - _lit(c["e2"])) * F.sin(phi),
-    })
-    x, y, z = col("x"), col("y"), col("z")
-    m, rx, ry, rz = _lit(c["m"]), _lit(c["rx"]), _lit(c["ry"]), _lit(c["rz"])
-    staged = staged.withColumns({
-        p + "X": _lit(c["tx"]) + m * (x - rz * y + ry * z),
-        p + "Y": _lit(c["ty"]) + m * (rz * x + y - rx * z),
-        p + "Z": _lit(c["tz"]) + m * (z - ry * x + rx * y),
-    })
-    X, Y, Z = col("X"), col("Y"), col("Z")
-    staged = staged.withColumn(p + "p", F.sqrt(X * X + Y * Y))
-    pp = col("p")
-    staged = staged.withColumn(p + "th", F.atan2(Z * _lit(c["aw"]), pp * _lit(c["bw"])))
-    th = col("th")
-    lat = F.degrees(F.atan2(Z + _lit(c["ep2"] * c["bw"]) * F.pow(F.sin(th), 3),
-                            pp - _lit(c["ew2"] * c["aw"]) * F.pow(F.cos(th), 3)))
-    lon = F.degrees(F.atan2(Y, X))
-    return _finish(df, staged, lat, lon, latitude, longitude, finite)
+    c = literal_constants(system)
+    staged = with_geographic(df, F.col(easting), F.col(northing), c)
+    lat, lon = F.degrees(F.col("__tm_phi")), F.degrees(F.col("__tm_lam"))
+    if datum == "WGS84" and system.to_wgs84:
+        staged, lat, lon = with_shift(staged, c)
+    return finish(df.columns, staged, lat, lon, latitude, longitude, finite)
 
 
-def _finish(df: DataFrame, staged: DataFrame, lat: Column, lon: Column, latitude: str, longitude: str,
-            finite: str | None) -> DataFrame:
+def finish(columns: list[str], staged: DataFrame, lat: Column, lon: Column, latitude: str, longitude: str,
+           finite: str | None) -> DataFrame:
     """Project the results through the generator barrier and drop the working columns."""
-    keep = [F.col(f"`{name}`") for name in df.columns if name not in (latitude, longitude)]
+    keep = [F.col(f"`{name}`") for name in columns if name not in (latitude, longitude)]
     fields = [lat.alias(latitude), lon.alias(longitude)]
     out = staged.select(*keep, F.inline(F.array(F.struct(*fields))))
     if finite is None:

@@ -8,6 +8,8 @@ what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,13 @@ from .operators.converters import ArithmeticConverter, FunctionConverter, GridCo
 from .operators.joins import join_checked
 from .operators.remote_lookup import (HttpLookupConverter, RecordedLookupConverter, ReplaySession,
                                       keys_with_recorded_answers)
-from .plans import audits, conversion_cache, enrichment, feed, lookup, reconversion, refresh, usage
+from .plans import audits, conversion_cache, enrichment, feed, lookup, placements, reconversion, refresh, rolling_totals, usage
+from .sources import csv_report
 from .streaming import feed_stream
 from .sources.tables import TableSet
 
+log = logging.getLogger(__name__)
+
 
 def _tables(spark: SparkSession, folder: str) -> TableSet:
     return TableSet(spark, folder)
@@ -345,15 +350,46 @@ def remote_lookup_live(spark: SparkSession, folder: str) -> DataFrame:
     return enrichment.read_enriched(spark, result.output_path)
 
 
+def enrich_with_datum_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrich through a datum shift grid, which is more accurate than one shift for the whole country."""
+    t = _tables(spark, folder)
+    _, result = _enrich(spark, t.captures, build_converter("datum-grid", shifts=t.datum_shifts), "enrich-datum-grid")
+    log.info("datum grid: %s; rejects in %s", result.as_row(), result.rejects_path)
+    return enrichment.read_enriched(spark, result.output_path)
+
+
 def enrich_with_plugged_converter(spark: SparkSession, folder: str) -> DataFrame:
-    """Enrich with a conversion that the caller supplies as a function over a table of coordinates."""
-    def supplied(keys: DataFrame) -> DataFrame:
-        return GridConverter().convert(keys)
+    """Enrich with a conversion of the caller's own: the datum shift grid, and one shift for the country where it has a gap."""
+    t = _tables(spark, folder)
+    grid = build_converter("datum-grid", shifts=t.datum_shifts)
 
-    _, result = _enrich(spark, _tables(spark, folder).captures, FunctionConverter(supplied, "user-function"), "enrich-plugged")
+    def best_available(keys: DataFrame) -> DataFrame:
+        fine = grid.convert(keys).checkpoint(eager=True)
+        rest = GridConverter().convert(fine.where("error IS NOT NULL"))
+        return fine.where("error IS NULL").unionByName(rest)
+
+    _, result = _enrich(spark, t.captures, FunctionConverter(best_available, f"best-of:{grid.identity}"), "enrich-plugged")
     return enrichment.read_enriched(spark, result.output_path)
 
 
+# ---------------------------------------------------------------- places
+
+def control_point_export(spark: SparkSession, folder: str, reach: float = placements.PLACEMENT_REACH) -> DataFrame:
+    """One averaged control point for each place where a device was set up."""
+    t = _tables(spark, folder)
+    return placements.control_points(t.captures, t.devices, reach)
+
+
+def survey_site_export(spark: SparkSession, folder: str, reach: float = placements.SITE_REACH) -> DataFrame:
+    """The places where each group worked, also written as CSV."""
+    t = _tables(spark, folder)
+    run = storage.new_run_dir(spark, "survey-sites")
+    placements.survey_sites(t.groups, t.devices, t.captures, reach).write.parquet(storage.join(run, "rows"))
+    sites = spark.read.schema(placements.SITES_SCHEMA).parquet(storage.join(run, "rows"))
+    csv_report.write_csv(sites, sites.columns, ["group_name", "first_capture_id"], storage.join(run, "csv"), tuple(sites.columns))
+    return sites
+
+
 # ---------------------------------------------------------------- upload feed
 
 def dedup_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -398,6 +434,16 @@ def merge_uploads_into_captures(spark: SparkSession, folder: str) -> DataFrame:
     return enrichment.read_enriched(spark, result.output_path)
 
 
+def report_changes_after_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrich the stored captures, count them once, apply the feed to the totals, and compare both reports."""
+    t = _tables(spark, folder)
+    run, result = _enrich(spark, t.captures, GridConverter(), "rolling-totals")
+    captures, ledger = enrichment.read_enriched(spark, result.output_path), storage.join(run, "ledger")
+    rolling_totals.start(t.devices, captures, ledger)
+    rolling_totals.refresh(t.devices, captures, t.uploads, ledger)
+    return rolling_totals.report_changes(t.groups, rolling_totals.read_totals(spark, ledger, 0), rolling_totals.read_totals(spark, ledger))
+
+
 def scheduled_refresh(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     t = _tables(spark, folder)
     run = storage.new_run_dir(spark, "refresh")

@@ -13,6 +13,7 @@ check that themselves.
 * :class:`ArithmeticConverter` is a deterministic stand-in (``easting / 1e6``,
   ``northing / 1e6``) that fails on chosen keys, for testing the update and failure rules.
 
+A converter whose coordinates have further parts names them in ``key`` (see ``grid_systems``).
 Every converter has an ``identity`` string; enrichment checkpoints record it so progress made
 with one converter is never reused with another.
 """
@@ -38,6 +39,10 @@ cloudpickle.register_pickle_by_value(geoenrich)
 CONVERTED_SCHEMA = "easting bigint, northing bigint, latitude double, longitude double, error string"
 
 
+#: The columns that make a coordinate, unless a converter names others.
+COORDINATE_KEY = ["easting", "northing"]
+
+
 class Converter(Protocol):
     identity: str
 
@@ -129,9 +134,30 @@ class ArithmeticConverter(PythonConverter):
         super().__init__(lambda: ArithmeticPoint(modulus), identity=f"arithmetic-mod{modulus}")
 
 
+def _http(**options: Any) -> Converter:
+    from .remote_lookup import HttpLookupConverter  # which builds on this module
+
+    return HttpLookupConverter(**options)
+
+
+def _datum_grid(**options: Any) -> Converter:
+    from .datum_grid import DatumGridConverter
+
+    return DatumGridConverter(**options)
+
+
+def _grid_systems(**options: Any) -> Converter:
+    from .grid_systems import GridSystemsConverter
+
+    return GridSystemsConverter(**options)
+
+
 _REGISTRY: dict[str, Callable[..., Any]] = {
     "bng": GridConverter,
     "arithmetic": ArithmeticConverter,
+    "http": _http,
+    "datum-grid": _datum_grid,
+    "grid-systems": _grid_systems,
 }
 
 
@@ -156,7 +182,7 @@ def finite_or_error(converted: DataFrame) -> DataFrame:
            | (F.abs(lat) == F.lit(math.inf)) | (F.abs(lon) == F.lit(math.inf)))
     error = F.when(F.col("error").isNotNull(), F.col("error")).when(bad, F.lit("not finite"))
     return converted.select(
-        "easting", "northing",
+        *[c for c in converted.columns if c not in ("latitude", "longitude", "error")],
         F.when(error.isNull(), lat).alias("latitude"),
         F.when(error.isNull(), lon).alias("longitude"),
         error.alias("error"),

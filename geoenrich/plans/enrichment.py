@@ -25,21 +25,22 @@ import logging
 import posixpath
 import uuid
 from dataclasses import asdict, dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .. import storage
-from ..operators.converters import Converter, finite_or_error
+from ..operators.converters import COORDINATE_KEY, Converter, finite_or_error
 from ..operators.joins import DEFAULT_PIECE_ROWS, hot_keys, salted_join
 from ..sources.tables import add_position_columns, require_position_columns
 
 log = logging.getLogger(__name__)
 
-KEY = ["easting", "northing"]
+KEY = COORDINATE_KEY
 
-# Schemas of the stored work list and conversions, so empty outputs read back too.
-KEYS_SCHEMA = "easting bigint, northing bigint, pending_rows bigint"
+# Schema of the stored conversions, so empty outputs read back too.
 CONVERSIONS_SCHEMA = ("easting bigint, northing bigint, latitude double, longitude double, error string, "
                       "pending_rows bigint")
 ENRICHED_SCHEMA = ("id bigint, device_id bigint, easting bigint, northing bigint, latitude double, "
@@ -56,17 +57,22 @@ def pending_captures(captures: DataFrame) -> DataFrame:
     return captures.where(is_pending())
 
 
-def pending_coordinates(captures: DataFrame) -> DataFrame:
+def key_of(converter: Converter) -> list[str]:
+    """The capture columns that make a coordinate for ``converter``."""
+    return getattr(converter, "key", KEY)
+
+
+def pending_coordinates(captures: DataFrame, key: list[str] = KEY) -> DataFrame:
     """The work list: distinct ``(easting, northing)`` of pending rows with ``pending_rows``.
 
     A null part is a value of its own. Partial aggregation collapses repeated coordinates,
     including a stationary device's hot key, before the shuffle.
     """
-    return _coordinates(pending_captures(captures))
+    return _coordinates(pending_captures(captures), key)
 
 
-def _coordinates(captures: DataFrame) -> DataFrame:
-    return captures.groupBy(*KEY).agg(F.count(F.lit(1)).alias("pending_rows"))
+def _coordinates(captures: DataFrame, key: list[str]) -> DataFrame:
+    return captures.groupBy(*key).agg(F.count(F.lit(1)).alias("pending_rows"))
 
 
 def missing_count(captures: DataFrame) -> int:
@@ -78,23 +84,24 @@ def missing_count(captures: DataFrame) -> int:
 def convert_keys(keys: DataFrame, converter: Converter) -> DataFrame:
     """Convert distinct keys; keys with a null part fail as ``null coordinate`` unconverted.
 
-    Output: ``easting, northing, latitude, longitude, error`` plus any other key columns.
+    Output: the converter's key, ``latitude, longitude, error`` and any other columns of ``keys``.
     """
-    extra = [c for c in keys.columns if c not in KEY]
-    null_part = F.col("easting").isNull() | F.col("northing").isNull()
+    key = key_of(converter)
+    extra = [c for c in keys.columns if c not in key]
+    null_part = reduce(or_, [F.col(c).isNull() for c in key])
     whole = keys.where(~null_part)
-    converted = finite_or_error(converter.convert(whole.select(*KEY)))
+    converted = finite_or_error(converter.convert(whole.select(*key)))
     if extra:
-        converted = converted.join(whole, KEY, "inner")
+        converted = converted.join(whole, key, "inner")
     nulls = keys.where(null_part).select(
-        *KEY, F.lit(None).cast("double").alias("latitude"), F.lit(None).cast("double").alias("longitude"),
+        *key, F.lit(None).cast("double").alias("latitude"), F.lit(None).cast("double").alias("longitude"),
         F.lit("null coordinate").alias("error"), *extra)
-    return converted.select(*KEY, "latitude", "longitude", "error", *extra).unionByName(nulls)
+    return converted.select(*key, "latitude", "longitude", "error", *extra).unionByName(nulls)
 
 
 def apply_positions(captures: DataFrame, converted_ok: DataFrame,
                     matched: str = "__matched", broadcast: bool | None = None,
-                    piece_rows: int = DEFAULT_PIECE_ROWS) -> DataFrame:
+                    piece_rows: int = DEFAULT_PIECE_ROWS, key: list[str] = KEY) -> DataFrame:
     """The keyed update: rows whose coordinate converted take both new values.
 
     ``converted_ok`` must hold one row per key. Plain equality, so a null part never matches.
@@ -106,13 +113,13 @@ def apply_positions(captures: DataFrame, converted_ok: DataFrame,
     in one task.
     """
     right = converted_ok.select(
-        *KEY, F.col("latitude").alias("__new_lat"), F.col("longitude").alias("__new_lon"),
+        *key, F.col("latitude").alias("__new_lat"), F.col("longitude").alias("__new_lon"),
         F.lit(True).alias(matched))
     cols = [c for c in captures.columns]
     if broadcast is False:
-        joined = salted_join(captures, right, KEY, "left", hot_keys(captures, KEY, piece_rows))
+        joined = salted_join(captures, right, key, "left", hot_keys(captures, key, piece_rows))
     else:
-        joined = captures.join(F.broadcast(right) if broadcast else right, KEY, "left")
+        joined = captures.join(F.broadcast(right) if broadcast else right, key, "left")
     hit = F.coalesce(F.col(matched), F.lit(False))
     out = []
     for c in cols:
@@ -229,6 +236,9 @@ def run_enrichment(captures: DataFrame, converter: Converter, output_path: str,
     spark = captures.sparkSession
     _refuse_overlap(captures, output_path)
     captures, _ = add_position_columns(captures)
+    key = key_of(converter)
+    keys_schema = ", ".join(f"{c} {captures.schema[c].dataType.simpleString()}" for c in key)
+    conversions_schema = f"{keys_schema}, latitude double, longitude double, error string, pending_rows bigint"
     rejects_path = rejects_path or storage.join(work_dir, "rejects")
     resumed = _check_manifest(spark, work_dir, {
         "input": storage.fingerprint(captures), "converter": converter.identity, "batches": batches, "output": output_path,
@@ -244,8 +254,8 @@ def run_enrichment(captures: DataFrame, converter: Converter, output_path: str,
     keys_path = _finished_attempt(spark, keys_dir)
     if keys_path is None:
         keys_path = _new_attempt(keys_dir)
-        (_coordinates(captures) if afresh else pending_coordinates(captures)).write.parquet(keys_path)
-    keys = spark.read.schema(KEYS_SCHEMA).parquet(keys_path)
+        (_coordinates(captures, key) if afresh else pending_coordinates(captures, key)).write.parquet(keys_path)
+    keys = spark.read.schema(f"{keys_schema}, pending_rows bigint").parquet(keys_path)
     if batches is None:
         batches = 1 + keys.count() // COORDINATES_PER_BATCH
 
@@ -259,23 +269,23 @@ def run_enrichment(captures: DataFrame, converter: Converter, output_path: str,
                 log.info("stopping after %d new batch(es); %s resumes the rest", newly_done, work_dir)
                 return EnrichResult(0, 0, 0, finished=False)
             done = _new_attempt(batch_dir)
-            convert_keys(keys.where(F.pmod(F.xxhash64(*KEY), F.lit(batches)) == b), converter).write.parquet(done)
+            convert_keys(keys.where(F.pmod(F.xxhash64(*key), F.lit(batches)) == b), converter).write.parquet(done)
             newly_done += 1
             log.info("batch %d of %d converted", b + 1, batches)
         converted_paths.append(done)
 
-    conversions = spark.read.schema(CONVERSIONS_SCHEMA).parquet(*converted_paths)
+    conversions = spark.read.schema(conversions_schema).parquet(*converted_paths)
     counts = conversions.agg(F.count_if(F.col("error").isNull()).alias("ok"),
                              F.count_if(F.col("error").isNotNull()).alias("failed")).first()
     rejects = storage.finished_copy(spark, rejects_path)
     if rejects is None:
         rejects = storage.next_copy(spark, rejects_path)
-        (conversions.where(F.col("error").isNotNull()).select(*KEY, F.col("error").alias("reason"), "pending_rows")
+        (conversions.where(F.col("error").isNotNull()).select(*key, F.col("error").alias("reason"), "pending_rows")
          .write.parquet(rejects))
 
-    ok = conversions.where(F.col("error").isNull()).select(*KEY, "latitude", "longitude")
+    ok = conversions.where(F.col("error").isNull()).select(*key, "latitude", "longitude")
     enriched = apply_positions(captures, ok, broadcast=counts["ok"] <= max_broadcast_conversions,
-                               piece_rows=piece_rows)
+                               piece_rows=piece_rows, key=key)
     written = storage.finished_copy(spark, output_path)
     if written is None:
         written = storage.next_copy(spark, output_path)
@@ -310,14 +320,15 @@ def read_conversions(spark: SparkSession, work_dir: str) -> DataFrame:
 
 def rejected_coordinates(captures: DataFrame, converter: Converter) -> DataFrame:
     """Pending coordinates that a run would set aside, with reason and pending rows (lazy)."""
-    converted = convert_keys(pending_coordinates(captures), converter)
+    key = key_of(converter)
+    converted = convert_keys(pending_coordinates(captures, key), converter)
     return converted.where(F.col("error").isNotNull()).select(
-        *KEY, F.col("error").alias("reason"), "pending_rows")
+        *key, F.col("error").alias("reason"), "pending_rows")
 
 
-def read_enriched(spark: SparkSession, path: str) -> DataFrame:
+def read_enriched(spark: SparkSession, path: str, schema: str = ENRICHED_SCHEMA) -> DataFrame:
     """Read an enriched capture table written by :func:`run_enrichment`."""
-    return spark.read.schema(ENRICHED_SCHEMA).parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def metrics_frame(spark: SparkSession, result: EnrichResult) -> DataFrame:

@@ -68,6 +68,13 @@ AREA_SCHEMA = T.StructType([
     T.StructField("east", T.DoubleType(), True),
 ])
 
+SHIFT_SCHEMA = T.StructType([
+    T.StructField("easting", T.LongType(), False),
+    T.StructField("northing", T.LongType(), False),
+    T.StructField("shift_east", T.DoubleType(), True),
+    T.StructField("shift_north", T.DoubleType(), True),
+])
+
 POSITION_COLUMNS = ("latitude", "longitude")
 COORDINATE_COLUMNS = ("easting", "northing")
 
@@ -79,6 +86,7 @@ TABLE_FILES = {
     "uploads": "capture_uploads.parquet",
     "lookup_responses": "lookup_responses.parquet",
     "report_areas": "report_areas.parquet",
+    "datum_shifts": "datum_shifts.parquet",
 }
 
 
@@ -176,6 +184,11 @@ def read_report_areas(spark: SparkSession, path: str, fmt: str = "parquet", **op
                    AREA_SCHEMA)
 
 
+def read_datum_shifts(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
+    return conform(read_source(spark, path, fmt, SHIFT_SCHEMA if fmt != "parquet" else None, **options),
+                   SHIFT_SCHEMA)
+
+
 def add_position_columns(df: DataFrame) -> tuple[DataFrame, bool]:
     """Add ``latitude`` and ``longitude`` as null doubles where absent.
 
@@ -231,5 +244,9 @@ class TableSet:
     def report_areas(self) -> DataFrame:
         return read_report_areas(self.spark, self._path("report_areas"))
 
+    @property
+    def datum_shifts(self) -> DataFrame:
+        return read_datum_shifts(self.spark, self._path("datum_shifts"))
+
     def path(self, key: str) -> str:
         return self._path(key)
