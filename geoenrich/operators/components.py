@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..storage import stored
 from .joins import join_checked
 
 
@@ -19,18 +20,16 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``component`` is the smallest node that can be reached.
     """
-    stars = (links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("hub"))
-             .distinct().checkpoint(eager=True))
+    stars = stored(links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("hub")).distinct(), "links")
     before = None
     while (now := _content(stars)) != before:
         before = now
         ways = stars.union(stars.select("hub", "node")).toDF("node", "next")
         nearest = ways.groupBy("node").agg(F.least(F.min("next"), F.first("node")).alias("hub"))
-        hung = join_checked(ways.where("next > node"), nearest, ["node"]).select(F.col("next").alias("node"), "hub").distinct()
+        hung = stored(join_checked(ways.where("next > node"), nearest, ["node"]).select(F.col("next").alias("node"), "hub").distinct(), "links")
         lowest = hung.groupBy("node").agg(F.min("hub").alias("lowest"))
         moved = join_checked(hung, lowest, ["node"])
-        stars = (moved.select("node", F.col("lowest").alias("hub"))
-                 .union(moved.where("hub > lowest").select("hub", "lowest")).distinct().checkpoint(eager=True))
+        stars = stored(moved.select("node", F.col("lowest").alias("hub")).union(moved.where("hub > lowest").select("hub", "lowest")).distinct(), "links")
     return stars.select("node", F.col("hub").alias("component")).union(stars.select("hub", "hub").distinct())
 
 

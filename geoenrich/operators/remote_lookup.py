@@ -51,7 +51,9 @@ def recorded_outcomes(keys: DataFrame, responses: DataFrame, first_attempt: int
     the number of attempts used (window-relative) and ``error`` is null on success.
     """
     last = first_attempt + attempts - 1
-    per_attempt = judged_attempts(responses, first_attempt, attempts)
+    # Bodies are long and slow to parse, so only answers to these keys are looked at.
+    wanted = responses.join(keys.select("easting", "northing"), ["easting", "northing"], "left_semi")
+    per_attempt = judged_attempts(wanted, first_attempt, attempts)
     per_key = per_attempt.groupBy("easting", "northing").agg(
         F.min(F.when(F.col("ok"), F.struct("attempt", "latitude", "longitude"))).alias("win"),
         F.max(F.when(F.col("attempt") == last, F.col("error"))).alias("last_error"),

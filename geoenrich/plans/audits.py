@@ -134,17 +134,23 @@ def approx_pending_coordinate_count(captures: DataFrame, rsd: float = 0.01) -> D
         F.approx_count_distinct(key, rsd).cast("double").alias("estimate"))
 
 
-def approx_distinct_coordinates_per_group(groups: DataFrame, devices: DataFrame, captures: DataFrame,
-                                          rsd: float = 0.01) -> DataFrame:
-    """Per group, an estimate of its distinct grid positions (partial HLL sketches per device)."""
+#: Buckets of a coordinate sketch, as a power of two: 14 gives an error of about 0.8%.
+SKETCH_BITS = 14
+
+
+def approx_distinct_coordinates_per_group(groups: DataFrame, devices: DataFrame, captures: DataFrame) -> DataFrame:
+    """Per group, an estimate of its distinct grid positions.
+
+    Each device's coordinates are reduced to a sketch of bounded size within the tasks that read them;
+    a group's estimate comes from the union of its devices' sketches.
+    """
     with_coords = captures.where(F.col("easting").isNotNull() & F.col("northing").isNotNull())
-    # Reduce to distinct (device, coordinate) first: stationary devices repeat coordinates heavily.
-    per_device = with_coords.select("device_id", *KEY).distinct()
+    per_device = with_coords.groupBy("device_id").agg(F.hll_sketch_agg(F.xxhash64(*KEY), F.lit(SKETCH_BITS)).alias("sketch"))
     dev = devices.where(F.col("group_id").isNotNull()).join(
         groups.select(F.col("id").alias("group_id")), "group_id", "left_semi").select(
         F.col("id").alias("device_id"), "group_id")
     return (per_device.join(dev, "device_id", "inner").groupBy("group_id")
-            .agg(F.approx_count_distinct(F.xxhash64(*KEY), rsd).cast("double").alias("estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("estimate")))
 
 
 def hot_coordinates(captures: DataFrame, top: int = 20) -> DataFrame:

@@ -151,8 +151,8 @@ class ExportResult:
     rows_path: str
 
 
-def export_usage_report(report: DataFrame, output_dir: str, files: int = 1) -> ExportResult:
-    """Write the report as a new CSV version of ``files`` files under ``output_dir``; returns the row count.
+def export_usage_report(report: DataFrame, output_dir: str, files: int | None = None) -> ExportResult:
+    """Write the report as a new CSV version (of ``files`` files, see ``write_csv``) under ``output_dir``; returns the row count.
 
     The rows are stored once as Parquet (with ``group_id``) so the CSV, the count and any
     reader reuse them without reading the captures again.
@@ -177,7 +177,7 @@ def read_report_rows(spark, path: str) -> DataFrame:
 
 
 def generate_report(groups: DataFrame, devices: DataFrame, captures: DataFrame, output_dir: str,
-                    box: BoundingBox = LONDON, strict: bool = False, files: int = 1) -> ExportResult:
+                    box: BoundingBox = LONDON, strict: bool = False, files: int | None = None) -> ExportResult:
     """The report job: completeness gate first, then the export."""
     completeness_gate(captures, strict=strict)
     return export_usage_report(usage_report(groups, devices, captures, box), output_dir, files)

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from .. import storage
 
+#: Rows of a CSV file, about: longer reports are written as several files, in parallel.
+ROWS_PER_FILE = 1_000_000
+
 REPORT_HEADER = ("Group Name", "AeroPoints", "Captures")
 
 
@@ -53,16 +56,17 @@ def latest_version(spark: SparkSession, output_dir: str) -> str | None:
 
 
 def write_csv(rows: DataFrame, columns: list[str], order_by: list[str], path: str,
-              header: tuple[str, ...], files: int = 1) -> int:
+              header: tuple[str, ...], files: int | None = None) -> int:
     """Write ``columns`` of ``rows`` as CSV under ``path``, in ``order_by`` order; returns the row count.
 
     The rows are range-partitioned on the sort keys into at most ``files`` ordered part files, each
-    written and sorted by a task of its own, with the header first in the first file. One file suits
-    reports of some million rows; ask for more where the rows are more. The header is written even
+    written and sorted by a task of its own, with the header first in the first file. By default the number
+    of files follows the report's size: one for each ROWS_PER_FILE rows. The header is written even
     when ``rows`` is empty. ``order_by`` should end in a unique key so the order is total.
     """
     spark = rows.sparkSession
     n_rows = rows.count()
+    files = files or 1 + n_rows // ROWS_PER_FILE
     line = F.concat_ws(",", *[csv_field(F.col(c).cast("string")) for c in columns])
     keys = [f"__k{i}" for i in range(len(order_by))]
     body = rows.select(F.lit(1).alias("__part"), *[F.col(c).alias(k) for c, k in zip(order_by, keys)],

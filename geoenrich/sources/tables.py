@@ -127,6 +127,21 @@ def conform(df: DataFrame, schema: T.StructType, *, optional: tuple[str, ...] =
     return df.select(*cols)
 
 
+def _require_in_first_record(spark: SparkSession, path: str, names: list[str], options: dict[str, str]) -> None:
+    """Columns that are never null must stand in a JSON source's first record: a schema would read them as null.
+
+    Other columns may be absent there, as writers leave out nulls.
+    """
+    if str(options.get("multiLine", "")).lower() == "true":
+        text = spark.read.text(path, wholetext=True)
+    else:
+        text = spark.read.text(path).where("trim(value) <> ''")
+    first = text.select(F.regexp_replace("value", r"^\s*\[", "").alias("value")).first()
+    found = first and spark.range(1).select(F.json_object_keys(F.lit(first.value))).first()[0]
+    if missing := [n for n in names if n not in (found or names)]:
+        raise MissingColumns(f"source lacks required column(s): {', '.join(missing)}")
+
+
 def read_source(spark: SparkSession, path: str, fmt: str = "parquet",
                 schema: T.StructType | None = None, **options: str) -> DataFrame:
     """Read any Spark source. Text formats need ``schema``: nothing is ever inferred."""
@@ -137,6 +152,8 @@ def read_source(spark: SparkSession, path: str, fmt: str = "parquet",
         # With a schema, Spark would match columns by position. Without one it takes the header's names, as strings.
         named = reader.load(path)
         return named.select(*(F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema if f.name in named.columns))
+    if fmt == "json":
+        _require_in_first_record(spark, path, [f.name for f in schema if not f.nullable], options)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
@@ -153,7 +170,7 @@ def read_captures(spark: SparkSession, path: str, fmt: str = "parquet", **option
     if fmt in ("csv", "json"):
         # Coordinates may carry fractions in text sources; read them as doubles and truncate.
         schema = T.StructType([
-            T.StructField(f.name, T.DoubleType() if f.name in COORDINATE_COLUMNS else f.dataType, True)
+            T.StructField(f.name, T.DoubleType() if f.name in COORDINATE_COLUMNS else f.dataType, f.nullable)
             for f in CAPTURE_SCHEMA.fields
         ])
     return conform_captures(read_source(spark, path, fmt, schema, **options))

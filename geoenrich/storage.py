@@ -41,6 +41,17 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return posixpath.join(checkpoint_root(spark), "geoenrich", f"{label}-{stamp}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a fresh run folder and read it back.
+
+    For tables made round by round: unlike a checkpoint, the result carries no constraints of the plan that
+    made it, which the optimizer would combine anew in every round.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join(*parts: str) -> str:
     """Join path parts with ``/`` whatever the local OS, as Hadoop paths use."""
     return posixpath.join(*parts)

@@ -297,3 +297,11 @@ def test_a_stop_after_any_write_can_be_resumed(spark, scratch, lost):
     assert again.as_row() == done.as_row() == {"coords_processed": 1, "captures_updated": 1, "coords_failed": 1}
     assert _rows(spark, again.output_path) == _rows(spark, done.output_path)
     assert _run(spark, captures, GridConverter(), scratch) == again
+
+
+def test_json_without_its_ids_is_refused(spark, scratch):
+    fx.raw_captures(spark).drop("id").write.json(f"{scratch}/no-id")
+    with pytest.raises(MissingColumns, match="id"):
+        read_captures(spark, f"{scratch}/no-id", "json")
+    fx.captures(spark, [(7, None, None, 5, None, None), (8, 1, 6, 5, 1.0, 2.0)]).coalesce(1).write.json(f"{scratch}/fine")
+    assert sorted(tuple(r) for r in read_captures(spark, f"{scratch}/fine", "json").collect()) == [(7, None, None, 5, None, None), (8, 1, 6, 5, 1.0, 2.0)]

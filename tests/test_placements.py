@@ -10,7 +10,7 @@ import random
 import pytest
 
 from geoenrich import jobs
-from geoenrich.operators import joins, outline, proximity
+from geoenrich.operators import outline, proximity
 from geoenrich.plans import placements
 from geoenrich.sources.tables import TableSet
 
@@ -77,9 +77,7 @@ def test_control_points_equal_brute_force(spark, data_root):
         assert (r.latitude is None) == (r.longitude is None)
 
 
-def test_a_roaming_device_and_its_place_are_split(spark, monkeypatch):
-    """With tiny limits every join takes the way for hot keys."""
-    monkeypatch.setattr(joins.join_checked, "__defaults__", ("inner", 0, 5))
+def test_a_long_track_is_one_place_and_a_busy_coordinate_too(spark):
     rows = [(k, 1, 10 * (k % 300), 0, None, None) for k in range(900)] + [(5000 + k, 2, 4, 4, None, None) for k in range(50)]
     found = placements.control_points(fx.captures(spark, rows), fx.devices(spark, [(1, 21)])).collect()
     assert sorted((r.first_capture_id, r.device_id, r.group_id, r.captures, r.easting, r.scatter_m == 0) for r in found) == [
