@@ -9,6 +9,12 @@ import pyarrow as pa
 
 from .shingles import span_hashes, text_chunks, word_spans
 
+#: ASCII letters, and the signs that a tokenizer may part from them. Not among these are the apostrophe,
+#: which some tokenizers keep with letters (it's), and the signs that special tokens consist of.
+_LETTERS, _SIGNS = np.zeros(256, bool), np.zeros(256, bool)
+_LETTERS[[*range(65, 91), *range(97, 123)]] = True
+_SIGNS[list(b"!\"#$%&()*+,-./:;=?@[\\]^_`{}~")] = True
+
 #: Distinct words whose ids a worker keeps; past it the worker starts anew. This changes only the cost.
 MAX_WORDS = 2_000_000
 
@@ -18,7 +24,8 @@ _encoders: dict[str, "WordEncoder"] = {}
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins characters across ASCII white space.
 
-    Its ids of a text are then those of the text's words one after another.
+    Its ids of a text are then those of the text's words one after another. Where the tokenizer also keeps
+    letters and signs apart, or lower-cases, fewer different pieces are left to encode.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -26,6 +33,10 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self.vocabulary = self._tokenizer.get_vocab_size()
+        plain = all(x.content.startswith("<|") for x in self._tokenizer.get_added_tokens_decoder().values())
+        splitter, normalizer = self._tokenizer.pre_tokenizer, self._tokenizer.normalizer
+        self._parts = plain and splitter is not None and len(splitter.pre_tokenize_str("ab%.cd=e")) == 5
+        self._lowers = plain and normalizer is not None and normalizer.normalize_str("AZ") == "az"
         self._forget()
 
     def _forget(self) -> None:
@@ -49,11 +60,32 @@ class WordEncoder:
         self._starts = np.insert(self._starts, at, starts[order])
         self._counts = np.insert(self._counts, at, counts[order])
 
+    def _pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and end of every piece to encode, and each row's first piece."""
+        starts, ends, rows = word_spans(data, offsets)
+        if not self._parts or not len(starts):
+            return starts, ends, rows
+        letter, sign = _LETTERS[data], _SIGNS[data]
+        inside = (letter[:-1] & sign[1:]) | (sign[:-1] & letter[1:])
+        inside[offsets[(offsets > 0) & (offsets < len(data))] - 1] = False  # where a row ends, its last word does
+        cuts = np.flatnonzero(inside) + 1
+        starts, ends = np.sort(np.append(starts, cuts), kind="stable"), np.sort(np.append(ends, cuts), kind="stable")
+        return starts, ends, np.searchsorted(starts, offsets)
+
+    def _folded(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The text in lower case, if the tokenizer makes it so; pieces that may hold special tokens stay as they are."""
+        if not self._lowers:
+            return data
+        out = np.where((data >= 65) & (data < 91), data + 32, data).astype(np.uint8)
+        for at in np.unique(np.searchsorted(starts, np.flatnonzero((data[:-1] == ord("<")) & (data[1:] == ord("|"))), "right") - 1):
+            out[starts[at]:ends[at]] = data[starts[at]:ends[at]]
+        return out
+
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(first row, ids of all rows, row offsets) for runs of rows; nulls count as empty texts."""
         for start, data, offsets in text_chunks(texts):
-            starts, ends, rows = word_spans(data, offsets)
-            words, first, place = np.unique(span_hashes(data, starts, ends, lower=False), return_index=True, return_inverse=True)
+            starts, ends, rows = self._pieces(data, offsets)
+            words, first, place = np.unique(span_hashes(self._folded(data, starts, ends), starts, ends, lower=False), return_index=True, return_inverse=True)
             new = np.ones(len(words), bool)
             if len(self._known):
                 new = self._known[np.minimum(np.searchsorted(self._known, words), len(self._known) - 1)] != words
