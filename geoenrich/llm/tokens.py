@@ -17,6 +17,8 @@ _SIGNS[list(b"!\"#$%&()*+,-./:;=?@[\\]^_`{}~")] = True
 
 #: Distinct words whose ids a worker keeps; past it the worker starts anew. This changes only the cost.
 MAX_WORDS = 2_000_000
+#: New words encoded together, and bytes of text handled at once: they bound the memory besides.
+RUN_WORDS, CHUNK_BYTES = 2_000, 1_000_000
 
 _encoders: dict[str, "WordEncoder"] = {}
 
@@ -35,6 +37,10 @@ class WordEncoder:
         self.vocabulary = self._tokenizer.get_vocab_size()
         plain = all(x.content.startswith("<|") for x in self._tokenizer.get_added_tokens_decoder().values())
         splitter, normalizer = self._tokenizer.pre_tokenizer, self._tokenizer.normalizer
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(self.vocabulary, bool)
+        if suffix:
+            self._ends_word[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self._parts = plain and splitter is not None and len(splitter.pre_tokenize_str("ab%.cd=e")) == 5
         self._lowers = plain and normalizer is not None and normalizer.normalize_str("AZ") == "az"
         self._forget()
@@ -45,15 +51,35 @@ class WordEncoder:
         self._counts = np.zeros(0, np.int64)
         self._ids = np.zeros(0, np.uint32)
 
+    def _each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, one after another, and how many each has."""
+        found = [x.ids for x in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([i for x in found for i in x], np.uint32), np.array([len(x) for x in found], np.int64)
+
+    def _run_of_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words of letters only, encoded as one text, which costs half as much.
+
+        Each has one id that ends a word, if the vocabulary has such ids; otherwise they are encoded one by one.
+        """
+        ids = np.array(self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(self._ends_word[ids])
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else self._each(words)
+
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         if len(self._known) > MAX_WORDS:
             self._forget()
-        ids = []
-        for k in range(0, len(words), 2_000):  # an encoding takes far more memory than its ids
-            ids += [x.ids for x in self._tokenizer.encode_batch_fast(words[k:k + 2_000], add_special_tokens=False)]
-        counts = np.array([len(x) for x in ids], np.int64)
+        alpha = np.array([w.isalpha() for w in words], bool) & self._parts
+        hashes = np.concatenate([hashes[alpha], hashes[~alpha]])
+        ids, counts = [self._ids], []
+        for which, encoded in ((alpha, self._run_of_words), (~alpha, self._each)):
+            chosen = [words[k] for k in np.flatnonzero(which)]
+            for k in range(0, len(chosen), RUN_WORDS):  # an encoding takes far more memory than its ids
+                found = encoded(chosen[k:k + RUN_WORDS])
+                ids.append(found[0])
+                counts.append(found[1])
+        counts = np.concatenate(counts)
         starts = len(self._ids) + np.cumsum(counts) - counts
-        self._ids = np.concatenate([self._ids, np.array([i for x in ids for i in x], np.uint32)])
+        self._ids = np.concatenate(ids)
         order = np.argsort(hashes)
         at = np.searchsorted(self._known, hashes[order])
         self._known = np.insert(self._known, at, hashes[order])
@@ -83,7 +109,7 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(first row, ids of all rows, row offsets) for runs of rows; nulls count as empty texts."""
-        for start, data, offsets in text_chunks(texts):
+        for start, data, offsets in text_chunks(texts, CHUNK_BYTES):
             starts, ends, rows = self._pieces(data, offsets)
             words, first, place = np.unique(span_hashes(self._folded(data, starts, ends), starts, ends, lower=False), return_index=True, return_inverse=True)
             new = np.ones(len(words), bool)
