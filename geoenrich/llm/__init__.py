@@ -1,8 +1 @@
 """Operators that prepare text corpora for language-model training."""
-
-from pyspark import cloudpickle
-
-import geoenrich
-
-# Tasks carry the package's own functions with them, so executors need no copy of it.
-cloudpickle.register_pickle_by_value(geoenrich)
