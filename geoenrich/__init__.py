@@ -11,4 +11,11 @@ actions and write files:
 * ``geoenrich.jobs``      one function per named job, taking ``(spark, tables_folder)``
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the package's own functions with them, so executors need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

@@ -25,17 +25,11 @@ from collections.abc import Callable, Iterator
 from typing import Any, Protocol
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-import geoenrich
-
 from ..functions.bng import reproject
 
-# Ship the package's own classes inside task closures, so Python workers need not import it.
-cloudpickle.register_pickle_by_value(geoenrich)
-
 CONVERTED_SCHEMA = "easting bigint, northing bigint, latitude double, longitude double, error string"
 
 
