@@ -118,10 +118,14 @@ def test_streamed_hourly_counts_equal_the_batch_job(spark, odd):
     assert all(not r.closed for r in streamed if r.window_start == latest)
 
 
-def test_plugged_converter_gives_a_full_enrichment(spark, odd):
-    plugged = jobs.enrich_with_plugged_converter(spark, odd)
-    assert plugged.count() == spark.read.parquet(os.path.join(odd, "gcp_captures.parquet")).count()
-    assert sorted(plugged.collect(), key=str) == sorted(jobs.enrich_captures(spark, odd).collect(), key=str)
+def test_plugged_converter_takes_the_shift_grid_and_fills_its_gaps(spark, odd):
+    """Every row is as the shift grid gives it, or where that has no shift, as the one shift for the country does."""
+    rows = lambda df: {tuple(r) for r in df.collect()}
+    fine, plain = rows(jobs.enrich_with_datum_grid(spark, odd)), rows(jobs.enrich_captures(spark, odd))
+    plugged = rows(jobs.enrich_with_plugged_converter(spark, odd))
+    assert plugged <= fine | plain and plugged - fine and plugged - plain
+    pending = lambda found: {r[0] for r in found if None in r[4:6]}
+    assert pending(plugged) == pending(plain) < pending(fine)
 
 
 def test_quality_issues_are_one_row_per_problem(spark, odd):
