@@ -126,6 +126,26 @@ def test_every_cut_benchmark_passage_above_the_threshold_is_found(spark):
     assert {(r.doc_id, r.item_id, r.first_word, round(r.similarity, 6)) for r in found.collect()} == {(i, i, 7, round(46 / 56, 6)) for i in range(300)}
 
 
+def test_fingerprints_find_what_the_exact_index_finds(spark):
+    rng = random.Random(9)
+    say = lambda n: [rng.choice("abcdefgh") + rng.choice("aeiou") + rng.choice("klmnprst") for _ in range(n)]
+    opening = say(6)  # shared by many items, so its shingles weigh little
+    items = [(opening if i % 3 else []) + say(rng.randint(9, 50)) for i in range(150)]
+    texts = []
+    for item in items * 3:
+        copy = list(item)
+        for _ in range(rng.randint(0, max(1, len(item) // 25))):
+            copy[rng.randrange(len(copy))] = say(1)[0]
+        keep = len(copy) - rng.randint(0, len(copy) // 8)
+        texts.append(" ".join(say(rng.randint(0, 30)) + copy[:keep] + say(rng.randint(0, 30))))
+    docs = spark.createDataFrame([(i, text, 1, "") for i, text in enumerate(texts)] + [(9999, " ".join(say(20_000)), 1, "")], DOCS)
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    by_fingerprint, by_index = (set(decontamination.contaminated(docs, benchmark, exact=exact).collect()) for exact in (False, True))
+    assert by_fingerprint == by_index
+    assert 200 < len(by_index) < 450  # some copies are changed beyond the threshold
+    assert decontamination.contaminated(docs.limit(0), benchmark).isEmpty()
+
+
 def test_files_take_their_own_licence_or_the_nearest_one_above(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/COPYING", "Some words.\nLicensed under the Apache License, Version 2.0.\nMore words."),
             ("a/x.py", "code"), ("a/b/c/d.py", None), ("a/b/own.py", "Licensed under CC BY-NC 4.0."), ("z.py", "A licence to do as you like with this and all that."),
