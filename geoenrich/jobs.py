@@ -20,7 +20,7 @@ from .operators.converters import ArithmeticConverter, FunctionConverter, GridCo
 from .operators.joins import join_checked
 from .operators.remote_lookup import (HttpLookupConverter, RecordedLookupConverter, ReplaySession,
                                       keys_with_recorded_answers)
-from .plans import audits, conversion_cache, enrichment, feed, lookup, placements, reconversion, refresh, rolling_totals, usage
+from .plans import audits, conversion_cache, enrichment, feed, lookup, placements, reconversion, refresh, rolling_totals, timeline, usage
 from .sources import csv_report
 from .streaming import feed_stream
 from .sources.tables import TableSet
@@ -379,6 +379,12 @@ def control_point_export(spark: SparkSession, folder: str, reach: float = placem
     return placements.control_points(t.captures, t.devices, reach)
 
 
+def control_point_timeline(spark: SparkSession, folder: str, reach: float = placements.PLACEMENT_REACH) -> DataFrame:
+    """When and where each device stood, stay by stay."""
+    t = _tables(spark, folder)
+    return timeline.control_point_timeline(t.uploads, t.devices, reach)
+
+
 def survey_site_export(spark: SparkSession, folder: str, reach: float = placements.SITE_REACH) -> DataFrame:
     """The places where each group worked, also written as CSV."""
     t = _tables(spark, folder)

@@ -3,12 +3,12 @@
 The feed is read as a file stream, in arrival order, in micro-batches of any size. Each query
 keeps two durable records under its folders:
 
-* Spark's checkpoint (offsets and commits), so a restarted query goes on from the last
-  committed micro-batch;
+* Spark's checkpoint: offsets, commits, and the state of every capture seen so far, keyed by
+  capture. A restarted query goes on from the last committed micro-batch, and no micro-batch reads
+  earlier output to find out which captures are new;
 * its own output, one folder per micro-batch id, written through ``foreachBatch``. A batch whose
-  folder is complete is skipped when Spark replays it after a failure, so a replay never adds a
-  row twice. The set of capture ids seen so far is the output itself, so it survives restarts
-  and needs no separate state store.
+  folder is complete is not written again when Spark replays it after a failure, so a replay never
+  adds a row twice.
 
 Because the feed arrives in order of ``received_at``, the earliest-received delivery of a
 capture is in the first micro-batch that holds the capture; inside a batch the earliest is
@@ -29,7 +29,7 @@ from .. import storage
 from ..functions.bbox import LONDON, BoundingBox
 from ..functions.bng import reproject
 from ..operators.joins import DEFAULT_MAX_BROADCAST_ROWS, hot_keys, rows_with_key_in, salted_join
-from ..plans.feed import first_deliveries
+from ..plans.feed import FEED_FIELDS
 from ..sources.tables import UPLOAD_SCHEMA, conform
 
 log = logging.getLogger(__name__)
@@ -81,11 +81,42 @@ def _batch_done(spark: SparkSession, folder: str, batch_id: int) -> bool:
     return _finished(spark, storage.join(folder, f"batch={batch_id}")) is not None
 
 
-def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint_dir: str,
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+#: Keeps state on the executors' disks, so it may outgrow their memory.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def delivered_captures(feed: DataFrame) -> DataFrame:
+    """The captures that each micro-batch delivers: first delivery, and ``is_new`` where no earlier batch had them.
+
+    ``latest_captured_at`` is the latest reading time of all the capture's deliveries so far. All rows of a
+    micro-batch have the same current time, so a capture whose first and last batch times agree is new.
+    """
+    state = (feed.withColumn("__batch", F.current_timestamp()).groupBy("capture_id")
+             .agg(F.min_by(F.struct(*FEED_FIELDS), "received_at").alias("f"), F.max("captured_at").alias("latest_captured_at"),
+                  F.min("__batch").alias("__first"), F.max("__batch").alias("__last")))
+    return state.select("capture_id", *[F.col(f"f.{c}").alias(c) for c in FEED_FIELDS], "latest_captured_at",
+                        (F.col("__first") == F.col("__last")).alias("is_new"))
+
+
+def _run(feed: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint_dir: str,
          available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
+    """Starts a query that hands every micro-batch's :func:`delivered_captures` to ``handler``."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # Stored first: every further use of the batch would update the state again.
+        handler(batch.checkpoint(eager=True), batch_id)
+
+    writer = (delivered_captures(feed).writeStream.outputMode("update").foreachBatch(handle)
+              .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    # A query takes its state store from the session when it starts, and keeps it over restarts.
+    conf = feed.sparkSession.conf
+    earlier = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        conf.unset(STATE_STORE) if earlier is None else conf.set(STATE_STORE, earlier)
 
 
 CAPTURE_ROW_SCHEMA = ("id bigint, device_id bigint, easting bigint, northing bigint, latitude double, "
@@ -107,9 +138,8 @@ def stream_merge_uploads(spark: SparkSession, feed_path: str, captures: DataFram
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _batch_done(spark, appended_dir, batch_id):
             return
-        first = first_deliveries(batch)
-        known = stored_ids.unionByName(read_batches(spark, appended_dir, CAPTURE_ROW_SCHEMA).select("id"))
-        seen = rows_with_key_in(known, "id", first, "capture_id")
+        first = batch.where("is_new")
+        seen = rows_with_key_in(stored_ids, "id", first, "capture_id")
         fresh = first.join(seen.select(F.col("id").alias("capture_id")), "capture_id", "left_anti")
         rows = fresh.select(F.col("capture_id").alias("id"), "device_id", "easting", "northing",
                             F.lit(None).cast("double").alias("latitude"),
@@ -142,12 +172,7 @@ def stream_enrich_uploads(spark: SparkSession, feed_path: str, output_dir: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _batch_done(spark, rejects_dir, batch_id):
             return
-        first = first_deliveries(batch)
-        known = (read_batches(spark, positioned_dir, ENRICHED_UPLOAD_SCHEMA).select("capture_id")
-                 .unionByName(read_batches(spark, rejects_dir, ENRICHED_UPLOAD_SCHEMA).select("capture_id")))
-        seen = rows_with_key_in(known, "capture_id", first, "capture_id")
-        fresh = first.join(seen.select("capture_id"), "capture_id", "left_anti")
-        converted = reproject(fresh.select("capture_id", "device_id", "easting", "northing", "captured_at"),
+        converted = reproject(batch.where("is_new").select("capture_id", "device_id", "easting", "northing", "captured_at"),
                               finite="finite").checkpoint(eager=True)
         cols = ["capture_id", "device_id", "easting", "northing", "captured_at", "latitude", "longitude"]
         # Positioned rows first: the rejects folder is the batch's completion mark.
@@ -182,8 +207,8 @@ def stream_hourly_box_activity(spark: SparkSession, feed_path: str, devices: Dat
 
     The watermark is the latest reading time seen in earlier micro-batches minus
     ``lateness_s``; a reading older than it no longer changes its hour and goes to
-    ``output_dir/late`` instead (:func:`late_readings`). Every other new capture is remembered in
-    ``output_dir/accepted``, inside the box or not, so that a later delivery of it never counts.
+    ``output_dir/late`` instead (:func:`late_readings`). Every other new capture goes to
+    ``output_dir/accepted``, inside the box or not; a later delivery of it never counts.
     Each batch recounts exactly the hours it touched and appends them to ``output_dir/hours``,
     then records its progress (latest reading, late readings), which also marks the batch complete.
     :func:`hourly_activity` gives the latest count of every hour and whether it is closed.
@@ -204,15 +229,10 @@ def stream_hourly_box_activity(spark: SparkSession, feed_path: str, devices: Dat
             return
         earlier = (read_batches(spark, progress_dir, PROGRESS_SCHEMA).where(F.col("batch_id") < batch_id)
                    .agg(F.max("max_captured_at").alias("m")).first()["m"])
-        first = first_deliveries(batch)
-        known = (read_batches(spark, accepted_dir, ACCEPTED_SCHEMA).select("capture_id")
-                 .unionByName(read_batches(spark, late_dir, LATE_SCHEMA).select("capture_id")))
-        seen = rows_with_key_in(known, "capture_id", first, "capture_id")
         is_late = F.lit(False)
         if earlier is not None:
             is_late = F.col("captured_at") < F.lit(earlier) - F.expr(f"INTERVAL {int(lateness_s)} SECONDS")
-        fresh = (first.join(seen.select("capture_id"), "capture_id", "left_anti")
-                 .withColumn("__late", is_late).checkpoint(eager=True))
+        fresh = batch.where("is_new").withColumn("__late", is_late)
         if not _batch_done(spark, late_dir, batch_id):
             _write_batch(fresh.where("__late").select("capture_id", "device_id", "easting", "northing", "captured_at",
                                                       "received_at"), late_dir, batch_id)
@@ -235,7 +255,7 @@ def stream_hourly_box_activity(spark: SparkSession, feed_path: str, devices: Dat
                        F.count_distinct("group_id").alias("groups")))
         if not _batch_done(spark, hours_dir, batch_id):
             _write_batch(counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")), hours_dir, batch_id)
-        latest = batch.agg(F.max("captured_at").alias("m")).first()["m"]
+        latest = batch.agg(F.max("latest_captured_at").alias("m")).first()["m"]
         late = spark.read.schema(LATE_SCHEMA).parquet(_finished(spark, storage.join(late_dir, f"batch={batch_id}"))).count()
         progress = spark.createDataFrame([(batch_id, latest, late)], PROGRESS_SCHEMA)
         _write_batch(progress, progress_dir, batch_id)

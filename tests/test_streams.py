@@ -44,6 +44,7 @@ def test_merge_stream_over_many_batches_with_a_restart(spark, data_root, scratch
     for f in files[3:]:
         os.link(f, os.path.join(landing, os.path.basename(f)))
     feed_stream.stream_merge_uploads(spark, landing, t.captures, out, ckpt, max_files_per_trigger=2).awaitTermination()
+    assert os.listdir(os.path.join(ckpt, "state"))  # what was seen is kept here, not looked up in the output
     streamed = feed_stream.merged_captures(spark, t.captures, out)
     expected = t.captures.unionByName(new_captures(t.captures, t.uploads))
     assert sorted(streamed.collect()) == sorted(expected.collect())
