@@ -20,7 +20,7 @@ from .operators.converters import ArithmeticConverter, FunctionConverter, GridCo
 from .operators.joins import join_checked
 from .operators.remote_lookup import (HttpLookupConverter, RecordedLookupConverter, ReplaySession,
                                       keys_with_recorded_answers)
-from .plans import audits, conversion_cache, enrichment, feed, lookup, placements, reconversion, refresh, rolling_totals, timeline, usage
+from .plans import audits, conversion_cache, enrichment, feed, lookup, placements, position_layout, reconversion, refresh, rolling_totals, timeline, usage
 from .sources import csv_report
 from .streaming import feed_stream
 from .sources.tables import TableSet
@@ -51,6 +51,14 @@ def captures_in_box(spark: SparkSession, folder: str, box: BoundingBox = LONDON)
     return _tables(spark, folder).captures.where(box.contains())
 
 
+def captures_in_box_by_position(spark: SparkSession, folder: str, box: BoundingBox = LONDON) -> DataFrame:
+    """The captures in a box, read from a copy that is stored by position, whose other files are skipped."""
+    captures = _tables(spark, folder).captures
+    path = storage.new_run_dir(spark, "captures-by-position")
+    position_layout.write_by_position(captures, path)
+    return spark.read.schema(captures.schema).parquet(path).where(box.contains())
+
+
 def captures_with_group(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     links = t.devices.select(F.col("id").alias("device_id"), "group_id")
