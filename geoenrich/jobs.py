@@ -20,7 +20,7 @@ from .operators.converters import ArithmeticConverter, FunctionConverter, GridCo
 from .operators.joins import join_checked
 from .operators.remote_lookup import (HttpLookupConverter, RecordedLookupConverter, ReplaySession,
                                       keys_with_recorded_answers)
-from .plans import audits, conversion_cache, enrichment, feed, lookup, placements, position_layout, reconversion, refresh, rolling_totals, timeline, usage
+from .plans import audits, conversion_cache, enrichment, feed, lookup, neighbours, placements, position_layout, reconversion, refresh, rolling_totals, timeline, usage
 from .sources import csv_report
 from .streaming import feed_stream
 from .sources.tables import TableSet
@@ -393,6 +393,12 @@ def control_point_timeline(spark: SparkSession, folder: str, reach: float = plac
     return timeline.control_point_timeline(t.uploads, t.devices, reach)
 
 
+def neighbouring_surveys(spark: SparkSession, folder: str, reach: float = placements.SITE_REACH) -> DataFrame:
+    """Groups that worked close to one another, with the devices that came near the other group."""
+    t = _tables(spark, folder)
+    return neighbours.neighbouring_surveys(t.groups, t.devices, t.captures, reach)
+
+
 def survey_site_export(spark: SparkSession, folder: str, reach: float = placements.SITE_REACH) -> DataFrame:
     """The places where each group worked, also written as CSV."""
     t = _tables(spark, folder)
