@@ -5,8 +5,8 @@ An index over blocks of the fingerprints' bits finds every item within a Hamming
 The share of common word shingles, weighted by their rarity, then decides.
 
 A fingerprint only estimates similarity. The radius lies nearly five standard deviations beyond the
-distance expected at a similarity of 0.8, so that about one match in a million at that very threshold
-is lost. Where even this is too much, ``exact`` takes candidates from an index of the items' rarest
+distance expected where four fifths of the words agree, so that about one such match in a million should
+be lost. Where even this is too much, ``exact`` takes candidates from an index of the items' rarest
 shingles instead: a window that shares none of them can't reach the threshold with the others.
 
 Only windows that line up with an item at one common shingle at least are compared. Everything runs
