@@ -18,8 +18,7 @@ from .functions.bbox import LONDON, BoundingBox
 from .functions.bng import reproject
 from .operators.converters import ArithmeticConverter, FunctionConverter, GridConverter, build_converter
 from .operators.joins import join_checked
-from .operators.remote_lookup import (HttpLookupConverter, RecordedLookupConverter, ReplaySession,
-                                      keys_with_recorded_answers)
+from .operators.remote_lookup import HttpLookupConverter, RecordedLookupConverter, ReplayedLookupConverter, ReplaySession
 from .plans import audits, conversion_cache, enrichment, feed, lookup, neighbours, placements, position_layout, reconversion, refresh, rolling_totals, timeline, usage
 from .sources import csv_report
 from .streaming import feed_stream
@@ -350,10 +349,7 @@ def remote_lookup_live(spark: SparkSession, folder: str) -> DataFrame:
     client = HttpLookupConverter("replay://recorded", max_retries=3, pause_s=0.0,
                                  sleep=lambda s: None, session_for_batch=ReplaySession.from_batch,
                                  concurrency=int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ask = FunctionConverter(
-        lambda keys: client.lookup(keys_with_recorded_answers(keys, t.lookup_responses, 3)).drop("attempts"),
-        identity=f"{client.identity}:{storage.fingerprint(t.lookup_responses)}")
-    _, result = _enrich(spark, t.captures, ask, "remote-lookup")
+    _, result = _enrich(spark, t.captures, ReplayedLookupConverter(client, t.lookup_responses), "remote-lookup")
     return enrichment.read_enriched(spark, result.output_path)
 
 

@@ -13,6 +13,8 @@ check that themselves.
 * :class:`ArithmeticConverter` is a deterministic stand-in (``easting / 1e6``,
   ``northing / 1e6``) that fails on chosen keys, for testing the update and failure rules.
 
+A converter that looks coordinates up in a table may have ``narrowed(part)``: the same converter with only
+the table's rows for which the condition holds. Enrichment calls it for each batch of coordinates.
 A converter whose coordinates have further parts names them in ``key`` (see ``grid_systems``).
 Every converter has an ``identity`` string; enrichment checkpoints record it so progress made
 with one converter is never reused with another.

@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.lookup_response import judge_answers, judge_response
@@ -231,9 +231,25 @@ class ReplaySession:
 
 def keys_with_recorded_answers(keys: DataFrame, responses: DataFrame, attempts: int) -> DataFrame:
     """Attach to each key its recorded answers for attempts 1..``attempts`` (at most that many)."""
-    first = (responses.where(F.col("attempt").between(1, attempts))
+    # Dealt out by coordinate once, so that the long bodies aren't moved again for each grouping.
+    first = (responses.where(F.col("attempt").between(1, attempts)).repartition("easting", "northing")
              .groupBy("easting", "northing", "attempt")
              .agg(F.min_by(F.struct("http_status", "body"), "response_id").alias("a")))
     per_key = first.groupBy("easting", "northing").agg(
         F.collect_list(F.struct("attempt", "a.http_status", "a.body")).alias("answers"))
     return keys.select("easting", "northing").join(per_key, ["easting", "northing"], "left")
+
+
+class ReplayedLookupConverter:
+    """The live client, answered from recorded answers by a :class:`ReplaySession` per batch of keys."""
+
+    def __init__(self, client: HttpLookupConverter, responses: DataFrame, identity: str | None = None) -> None:
+        self.client = client
+        self.responses = responses
+        self.identity = identity or f"{client.identity}:{fingerprint(responses)}"
+
+    def narrowed(self, part: Column) -> ReplayedLookupConverter:
+        return ReplayedLookupConverter(self.client, self.responses.where(part), self.identity)
+
+    def convert(self, keys: DataFrame) -> DataFrame:
+        return self.client.convert(keys_with_recorded_answers(keys, self.responses, self.client.max_retries))

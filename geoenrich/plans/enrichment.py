@@ -81,6 +81,11 @@ def missing_count(captures: DataFrame) -> int:
     return captures.agg(F.count_if(is_pending()).alias("n")).first()["n"]
 
 
+def narrowed(converter: Converter, part: Column) -> Converter:
+    """``converter`` with only the rows of its own tables that ``part``, a condition on the coordinate, holds for."""
+    return converter.narrowed(part) if hasattr(converter, "narrowed") else converter
+
+
 def convert_keys(keys: DataFrame, converter: Converter) -> DataFrame:
     """Convert distinct keys; keys with a null part fail as ``null coordinate`` unconverted.
 
@@ -269,7 +274,9 @@ def run_enrichment(captures: DataFrame, converter: Converter, output_path: str,
                 log.info("stopping after %d new batch(es); %s resumes the rest", newly_done, work_dir)
                 return EnrichResult(0, 0, 0, finished=False)
             done = _new_attempt(batch_dir)
-            convert_keys(keys.where(F.pmod(F.xxhash64(*key), F.lit(batches)) == b), converter).write.parquet(done)
+            # A converter's tables may be as large as the captures: no batch may shuffle the others' rows again.
+            part = F.pmod(F.xxhash64(*[F.col(c).cast(captures.schema[c].dataType) for c in key]), F.lit(batches)) == b
+            convert_keys(keys.where(part), narrowed(converter, part)).write.parquet(done)
             newly_done += 1
             log.info("batch %d of %d converted", b + 1, batches)
         converted_paths.append(done)
