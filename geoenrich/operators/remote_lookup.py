@@ -87,6 +87,9 @@ class RecordedLookupConverter:
         """Names the answers too, so a run's progress is not reused with others."""
         return self._identity or f"recorded-lookup:{self.first_attempt}+{self.attempts}:{fingerprint(self.responses)}"
 
+    def narrowed(self, part: Column) -> RecordedLookupConverter:
+        return RecordedLookupConverter(self.responses.where(part), self.first_attempt, self.attempts, self._identity)
+
     def convert(self, keys: DataFrame) -> DataFrame:
         out = recorded_outcomes(keys, self.responses, self.first_attempt, self.attempts)
         return out.drop("attempts")
