@@ -19,7 +19,7 @@ import hashlib
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .. import storage
@@ -58,6 +58,9 @@ class CachedConverter:
         # The same results as the inner converter, so progress made with either is interchangeable.
         self.identity = inner.identity
 
+    def narrowed(self, part: Column) -> CachedConverter:
+        return CachedConverter(enrichment.narrowed(self.inner, part), self.cache.where(part))
+
     def convert(self, keys: DataFrame) -> DataFrame:
         wanted = keys.select(*KEY)
         hits = (self.cache.join(wanted, KEY, "left_semi").dropDuplicates(KEY)

@@ -25,7 +25,7 @@ def _converter(spark, kind):
     return conversion_cache.CachedConverter(GridConverter(), cache)
 
 
-@pytest.mark.parametrize("kind", ["recorded", "replayed"])
+@pytest.mark.parametrize("kind", ["recorded", "replayed", "cached"])
 def test_each_batch_looks_at_its_own_rows_only(spark, scratch, monkeypatch, kind):
     converter, looked_at = _converter(spark, kind), []
     convert = type(converter).convert
