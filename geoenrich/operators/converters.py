@@ -52,9 +52,12 @@ class GridConverter:
     identity = "bng-helmert-v1"
 
     def convert(self, keys: DataFrame) -> DataFrame:
-        out = reproject(keys.select("easting", "northing"), finite="__finite")
-        return out.select(
-            "easting", "northing", "latitude", "longitude",
+        return self.convert_rows(keys.select("easting", "northing"))
+
+    def convert_rows(self, rows: DataFrame) -> DataFrame:
+        """As :meth:`convert`, keeping the rows' other columns, so that none has to be joined again."""
+        return reproject(rows, finite="__finite").select(
+            *rows.columns, "latitude", "longitude",
             F.when(~F.col("__finite"), F.lit("not finite")).alias("error"),
         )
 

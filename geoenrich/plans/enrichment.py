@@ -95,9 +95,12 @@ def convert_keys(keys: DataFrame, converter: Converter) -> DataFrame:
     extra = [c for c in keys.columns if c not in key]
     null_part = reduce(or_, [F.col(c).isNull() for c in key])
     whole = keys.where(~null_part)
-    converted = finite_or_error(converter.convert(whole.select(*key)))
-    if extra:
-        converted = converted.join(whole, key, "inner")
+    if hasattr(converter, "convert_rows"):
+        converted = finite_or_error(converter.convert_rows(whole))
+    else:
+        converted = finite_or_error(converter.convert(whole.select(*key)))
+        if extra:
+            converted = converted.join(whole, key, "inner")
     nulls = keys.where(null_part).select(
         *key, F.lit(None).cast("double").alias("latitude"), F.lit(None).cast("double").alias("longitude"),
         F.lit("null coordinate").alias("error"), *extra)

@@ -39,3 +39,10 @@ def test_each_batch_looks_at_its_own_rows_only(spark, scratch, monkeypatch, kind
     result = enrichment.run_enrichment(captures, converter, storage.join(scratch, "out"), storage.join(scratch, "work"), batches=3)
     assert len(looked_at) == 3 and sum(looked_at) == ROWS
     assert sorted((r.id, r.latitude) for r in enrichment.read_enriched(spark, result.output_path).collect()) == [(i, float(i)) for i in range(ROWS)]
+
+
+def test_the_grid_conversion_moves_no_rows(spark):
+    keys = spark.createDataFrame([(530000, 180000, 3), (None, 1, 2)], "easting bigint, northing bigint, pending_rows bigint")
+    found = enrichment.convert_keys(keys, GridConverter())
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.pending_rows, r.error) for r in found.collect()) == [(2, "null coordinate"), (3, None)]
